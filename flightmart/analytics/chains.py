@@ -6,13 +6,12 @@ it leaves late itself. A chain is a longest run of two or more such legs.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.clock import is_clock_time
 from flightmart.functions.dates import parse_flight_date
 from flightmart.functions.flags import ON_TIME_MINUTES
-from flightmart.sources.scratch import materialize
 
 # What the feed puts where it does not know the aircraft.
 UNKNOWN_TAILS = ["", "NOTAIL"]
@@ -20,28 +19,43 @@ UNKNOWN_TAILS = ["", "NOTAIL"]
 _DAY = ["tailnum", "flightdate"]
 _LEG_ORDER = ["crsdeptime", "originairportcode", "destairportcode", "depdelay", "arrdelay"]
 _SLOT = _LEG_ORDER[:2]
+_BUCKETS = 2**16
 
 
 def delay_chains(staging: DataFrame, legs_per_task: int = 200_000) -> DataFrame:
     """One row per chain: the number and origin of its first leg, its length, and its later legs' delay.
 
     A real aircraft flies a handful of legs a day, but a placeholder tail number can gather
-    millions. Days with more than ``legs_per_task`` are worked on in pieces, with the same result.
+    millions. Such crowded days are worked on in pieces, with the same result.
     """
     legs = (
         staging.where(~F.col("cancelled").eqNullSafe(True) & ~F.col("tailnum").isin(UNKNOWN_TAILS))
-        .where(is_clock_time(F.col("crsdeptime")))
-        .select("tailnum", parse_flight_date(F.col("flightdate")).alias("flightdate"), *_LEG_ORDER)
-        .dropna(subset=["flightdate", "originairportcode", "destairportcode"])
+        .where(is_clock_time(F.col("crsdeptime")) & parse_flight_date(F.col("flightdate")).isNotNull())
+        .dropna(subset=["originairportcode", "destairportcode"])
+        .select(*_DAY, *_LEG_ORDER)
     )
-    crowded = legs.groupBy(*_DAY).count().where(F.col("count") > legs_per_task)
-    if crowded.isEmpty():
-        runs = _runs_by_day(legs)
+    bucket = F.pmod(F.hash(*_DAY), _BUCKETS)
+    if crowded := _crowded_buckets(legs, bucket, legs_per_task):
+        is_crowded = bucket.isin(crowded)
+        runs = _runs_by_day(legs.where(~is_crowded)).unionByName(_runs_by_slot(legs.where(is_crowded)))
     else:
-        crowded = materialize(crowded)
-        runs = _runs_by_day(legs.join(crowded, _DAY, "anti")).unionByName(_runs_by_slot(legs.join(crowded, _DAY, "semi")))
-    root = F.col("originairportcode").alias("root_airport")
-    return runs.where("legs > 1").select(*_DAY, "first_leg", root, "legs", "later_delay_minutes")
+        runs = _runs_by_day(legs)
+    return runs.where("legs > 1").select(
+        "tailnum",
+        parse_flight_date(F.col("flightdate")).alias("flightdate"),
+        "first_leg",
+        F.col("originairportcode").alias("root_airport"),
+        "legs",
+        "later_delay_minutes",
+    )
+
+
+def _crowded_buckets(legs: DataFrame, bucket: Column, legs_per_task: int) -> list[int]:
+    """The buckets with over ``legs_per_task`` legs and over twice their share; far cheaper than counting each day."""
+    fair_share = F.sum("count").over(Window.partitionBy()) / _BUCKETS
+    sizes = legs.groupBy(bucket.alias("bucket")).count().withColumn("fair_share", fair_share)
+    crowded = sizes.where(F.col("count") > legs_per_task).where("count > 2 * fair_share")
+    return [row.bucket for row in crowded.collect()]
 
 
 def _runs_by_day(legs: DataFrame) -> DataFrame:
@@ -55,7 +69,8 @@ def _runs_by_slot(legs: DataFrame) -> DataFrame:
     last = F.sum("count").over(Window.partitionBy(*_DAY).orderBy(*_SLOT)).cast("int")
     slots = legs.groupBy(*slot).count().select(*slot, (last - F.col("count")).alias("skipped"), last.alias("last"))
     first_leg = F.col("first_leg")
-    numbered = _single_legs(legs, slot).join(slots, slot).withColumn("first_leg", (first_leg + F.col("skipped")).cast("int"))
+    number_in_day = (first_leg + F.col("skipped")).cast("int")
+    numbered = _single_legs(legs, slot).join(slots, slot).withColumn("first_leg", number_in_day)
     runs = _join_runs(numbered, [*_DAY, "skipped", "last"])
     at_edge = (first_leg == F.col("skipped") + 1) | (first_leg + F.col("legs") == F.col("last") + 1)
     return _join_runs(runs.where(at_edge), _DAY).unionByName(runs.where(~at_edge).drop("skipped", "last"))

@@ -29,7 +29,7 @@ def observed_departures(staging: DataFrame) -> DataFrame:
     )
 
 
-def train(departures: DataFrame) -> LogisticRegressionModel:
+def train(departures: DataFrame, passes: int = 20) -> LogisticRegressionModel:
     """Fit the model to observed departures.
 
     Flights with equal predictors and outcome are merged into one weighted row first. Timetables
@@ -46,7 +46,7 @@ def train(departures: DataFrame) -> LogisticRegressionModel:
         weightCol="count",
         regParam=1 / (_EFFECT_SPREAD**2 * flights),
         standardization=False,
-        tol=1e-5,
+        maxIter=passes,
     ).fit(examples)
 
 

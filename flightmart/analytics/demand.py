@@ -33,7 +33,8 @@ def forecast_departures(facts: DataFrame, first_month: date) -> DataFrame:
     start = first_month.replace(day=1)
     month, flights = F.col("month"), F.col("count")
     months_on = (F.year("flightdate") - start.year) * 12 + F.month("flightdate") - start.month
-    monthly = materialize(facts.select("origairport", months_on.alias("month")).dropna().groupBy("origairport", "month").count())
+    departures = facts.select("origairport", months_on.alias("month")).dropna()
+    monthly = materialize(departures.groupBy("origairport", "month").count())
 
     network = _network_history(monthly)
     slot = F.col("slot")
@@ -70,7 +71,8 @@ def forecast_departures(facts: DataFrame, first_month: date) -> DataFrame:
 def _network_history(monthly: DataFrame) -> np.ndarray:
     """All airports' departures by past year and month, oldest first; 0 for months that the data does not cover."""
     totals = np.zeros(12 * HISTORY_YEARS)
-    for month, flights in monthly.where(F.col("month").between(-totals.size, -1)).groupBy("month").sum("count").collect():
+    past_months = monthly.where(F.col("month").between(-totals.size, -1)).groupBy("month").sum("count")
+    for month, flights in past_months.collect():
         totals[month] = flights
     if totals.any():
         totals[totals < _COVERED_SHARE * np.average(totals, weights=totals)] = 0

@@ -24,7 +24,8 @@ def delay_percentiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 99))
         .count()
     )
     whole = Window.partitionBy(*group)
-    ranked = counts.withColumns({"flights": F.sum("count").over(whole), "rank": F.sum("count").over(whole.orderBy("minutes"))})
+    so_far = whole.orderBy("minutes")
+    ranked = counts.withColumns({"flights": F.sum("count").over(whole), "rank": F.sum("count").over(so_far)})
     return ranked.groupBy(*group, "flights").agg(
         *(
             F.min(F.when(F.col("rank") * 100 >= F.col("flights") * percent, F.col("minutes"))).alias(f"p{percent}")

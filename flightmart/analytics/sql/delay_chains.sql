@@ -3,7 +3,8 @@ WITH legs AS (
     SELECT DISTINCT tailnum, day, crsdeptime, originairportcode, destairportcode, depdelay, arrdelay
     FROM cleaned_flights
     WHERE cancelled IS NOT TRUE AND originairportcode IS NOT NULL AND destairportcode IS NOT NULL
-        AND tailnum NOT IN ('', 'NOTAIL') AND day IS NOT NULL AND crsdeptime BETWEEN 0 AND 2359 AND crsdeptime % 100 < 60
+        AND tailnum NOT IN ('', 'NOTAIL') AND day IS NOT NULL
+        AND crsdeptime BETWEEN 0 AND 2359 AND crsdeptime % 100 < 60
 ), linked AS (
     SELECT *, row_number() OVER rotation AS leg,
         (originairportcode = lag(destairportcode) OVER rotation AND lag(arrdelay) OVER rotation > 15 AND depdelay > 15)

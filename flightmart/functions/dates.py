@@ -4,8 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightmart.functions.flags import flag
+from flightmart.functions.text import pick
 
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+MONTH_NAMES = "January February March April May June July August September October November December".split()
 
 
 def parse_flight_date(yyyymmdd: Column) -> Column:
@@ -38,10 +40,10 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
         "year": F.year(day),
         "quarter": F.quarter(day),
         "month": F.month(day),
-        "monthname": F.monthname(day),
+        "monthname": F.substring(full_month_name(F.month(day)), 1, 3),
         "dayofmonth": F.dayofmonth(day),
         "dayofweek": F.dayofweek(day) - 1,
-        "dayname": F.dayname(day),
+        "dayname": F.substring(full_day_name(day), 1, 3),
         "weekofyear": F.weekofyear(day),
         "isweekend": weekend_flag(day),
     }
@@ -49,12 +51,12 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
 
 def full_day_name(day: Column) -> Column:
     """'Monday' for a Monday, and so on."""
-    return F.get(F.lit(DAY_NAMES), F.weekday(day))
+    return pick(DAY_NAMES, F.weekday(day))
 
 
 def full_month_name(month: Column) -> Column:
     """'January' for 1, and so on."""
-    return F.date_format(F.make_date(F.lit(2000), month, F.lit(15)), "MMMM")
+    return pick(MONTH_NAMES, month - 1)
 
 
 def quarter_name(quarter: Column) -> Column:

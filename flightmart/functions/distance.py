@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flightmart.functions.text import pick
 from flightmart.schemas import MEASURE
 
 BIN_MILES = 100
@@ -38,4 +39,4 @@ def distance_group(raw: Column, width: int = BIN_MILES, cap: int = LAST_BIN_FROM
     labels = distance_labels(width, cap)
     miles = _number_text(raw).try_cast("decimal(38,0)").cast("double")
     position = F.width_bucket(miles, F.lit(width + 0.5), F.lit(cap + 0.5), len(labels) - 2)
-    return F.get(F.lit(labels), position.cast("int"))
+    return pick(labels, position.cast("int"))

@@ -1,7 +1,5 @@
 """Clean the airline and airport names that the feed decorates with codes, notes and places."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +23,3 @@ def extract_airline_notes(raw: Column) -> Column:
 def clean_airport_name(raw: Column) -> Column:
     """'ElmtonXY: Elmton Field' becomes 'Elmton Field'."""
     return F.trim(F.regexp_replace(raw, PLACE_PREFIX, ""))
-
-
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only, so that identifiers that differ in other letters stay apart."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

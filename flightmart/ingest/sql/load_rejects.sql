@@ -1,6 +1,7 @@
 -- uses: split_lines
 WITH typed_columns (position, column_name, digits) AS (
-    VALUES (1, 'transactionid', 9), (2, 'flightdate', 8), (6, 'flightnum', 4), (17, 'crsdeptime', 4), (18, 'deptime', 4),
+    VALUES
+        (1, 'transactionid', 9), (2, 'flightdate', 8), (6, 'flightnum', 4), (17, 'crsdeptime', 4), (18, 'deptime', 4),
         (19, 'depdelay', 4), (20, 'taxiout', 4), (21, 'wheelsoff', 4), (22, 'wheelson', 4), (23, 'taxiin', 4),
         (24, 'crsarrtime', 4), (25, 'arrtime', 4), (26, 'arrdelay', 4), (27, 'crselapsedtime', 3),
         (28, 'actualelapsedtime', 3), (29, 'cancelled', NULL), (30, 'diverted', NULL)

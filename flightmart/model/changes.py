@@ -46,11 +46,11 @@ def airline_history(staging: DataFrame) -> DataFrame:
 
 def airport_history(staging: DataFrame) -> DataFrame:
     """Every version of each airport's name, city and state. Origin spellings win, as in the dimension."""
+    sightings = (airport_sightings(staging, end, F.count("*"), per=["flightdate"]) for end in (ORIGIN, DESTINATION))
     origins, destinations = (
-        _dated(airport_sightings(staging, end, F.count("*"), per=["flightdate"])) for end in (ORIGIN, DESTINATION)
+        scd2_history(_dated(each), "airport", AIRPORT_ATTRIBUTES, "flightdate", "seen") for each in sightings
     )
-    sightings = merge_insert_missing(origins, destinations, "airport")
-    return scd2_history(sightings, "airport", AIRPORT_ATTRIBUTES, "flightdate", "seen")
+    return merge_insert_missing(origins, destinations, "airport")
 
 
 def with_historical_names(facts: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def dim_airline(staging: DataFrame) -> DataFrame:
 def dim_airport(staging: DataFrame) -> DataFrame:
     """Each distinct cleaned origin, plus the destinations whose code is never an origin."""
     origins, destinations = (airport_sightings(staging, end, F.count("*")) for end in (ORIGIN, DESTINATION))
-    return merge_insert_missing(_distinct_details(origins), _distinct_details(destinations), "airport")
+    return _distinct_details(merge_insert_missing(origins, destinations, "airport"))
 
 
 def flight_days(staging: DataFrame) -> DataFrame:

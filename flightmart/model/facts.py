@@ -42,7 +42,7 @@ def with_utc_times(facts: DataFrame, airport_zones: DataFrame) -> DataFrame:
     A time skipped by daylight saving moves forward, and a repeated one is the earlier moment. The
     UTC time is null where the hand-kept zone table lacks the airport or names no IANA zone.
     """
-    zones = airport_zones.where(_is_iana_zone(F.col("tz_name"))).select("airport", "tz_name")
+    zones = usable_zones(airport_zones)
     local_times = {
         "dep_local": at_clock(F.col("flightdate"), F.col("deptime")),
         "arr_local": at_clock(F.date_add("flightdate", "nextdayarr"), F.col("arrtime")),
@@ -60,6 +60,17 @@ def with_utc_times(facts: DataFrame, airport_zones: DataFrame) -> DataFrame:
     )
 
 
+def usable_zones(airport_zones: DataFrame) -> DataFrame:
+    """The airports whose ``tz_name`` is an IANA zone that Spark can convert with.
+
+    Spark alone would also take offsets and 'PST', and raises on a zone that is newer than its JVM.
+    """
+    name = F.col("tz_name")
+    listed = F.find_in_set(name, F.lit(",".join(sorted(zoneinfo.available_timezones())))) > 0
+    resolved = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name).isNotNull()
+    return airport_zones.where(listed & (resolved | name.isin(_FIXED_ZONES))).select("airport", "tz_name")
+
+
 @cache
 def _fact_columns() -> list[Column]:
     deptime, arrtime, depdelay, distance = map(F.col, ["deptime", "arrtime", "depdelay", "distance"])
@@ -80,10 +91,3 @@ def _fact_columns() -> list[Column]:
         "nextdayarr": next_day_arrival(deptime, arrtime),
     }
     return [column.alias(name) for name, column in columns.items()]
-
-
-def _is_iana_zone(name: Column) -> Column:
-    """Spark would also take offsets and 'PST', and raises on a zone that is newer than its JVM."""
-    listed = F.find_in_set(name, F.lit(",".join(sorted(zoneinfo.available_timezones())))) > 0
-    resolved = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name).isNotNull()
-    return listed & (resolved | name.isin(_FIXED_ZONES))

@@ -10,7 +10,8 @@ WITH numbers AS (
     FROM numbers
 )
 SELECT * EXCLUDE (miles, number, whole),
-    CASE WHEN flightdate BETWEEN 10000000 AND 99999999 THEN try_strptime(flightdate::VARCHAR, '%Y%m%d')::DATE END AS day,
+    CASE WHEN flightdate BETWEEN 10000000 AND 99999999
+        THEN try_strptime(flightdate::VARCHAR, '%Y%m%d')::DATE END AS day,
     CASE WHEN deptime BETWEEN 0 AND 2359 AND deptime % 100 < 60
         THEN printf('%02d:%02d:00', deptime // 100, deptime % 100) END AS dep_clock,
     CASE WHEN arrtime BETWEEN 0 AND 2359 AND arrtime % 100 < 60

@@ -26,9 +26,9 @@ class Star:
     calendar: DataFrame
 
     @classmethod
-    def derive(cls, staging: DataFrame) -> "Star":
-        """The star of some staged flights, not yet computed."""
-        return cls(fact_flights(staging), dim_airline(staging), dim_airport(staging), dim_date(staging))
+    def derive(cls, staging: DataFrame, *carry: str) -> "Star":
+        """The star of some staged flights, not yet computed. Its facts also hold the columns in ``carry``."""
+        return cls(fact_flights(staging, *carry), dim_airline(staging), dim_airport(staging), dim_date(staging))
 
     @classmethod
     def read(cls, store: Store) -> "Star":
@@ -39,19 +39,20 @@ class Star:
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by the names under which they are stored."""
-        return {FACT_FLIGHTS: self.facts, DIM_AIRLINE: self.airlines, DIM_AIRPORT: self.airports, DIM_DATE: self.calendar}
+        dimensions = {DIM_AIRLINE: self.airlines, DIM_AIRPORT: self.airports, DIM_DATE: self.calendar}
+        return {FACT_FLIGHTS: self.facts.select(*FACTS.names)} | dimensions
 
     def save(self, store: Store) -> "Star":
         """Create or replace the four tables together, and return them as stored."""
         with store.edit() as draft:
-            run_together(
+            airlines, airports, calendar, facts = run_together(
                 store.spark,
                 lambda: draft.replace(DIM_AIRLINE, self.airlines),
                 lambda: draft.replace(DIM_AIRPORT, self.airports),
                 lambda: draft.replace(DIM_DATE, self.calendar),
                 lambda: replace_facts(draft, self.facts),
             )
-            return Star.read(draft)
+        return Star(facts, airlines, airports, calendar)
 
     def view(self) -> DataFrame:
         """Each fact with its airline, both airports and calendar day: the 30 columns analysts use.
@@ -91,7 +92,8 @@ def by_period(facts: DataFrame) -> DataFrame:
 def replace_facts(store: Store, facts: DataFrame) -> DataFrame:
     """Create or replace the fact table. Once partitioned by period, it stays so."""
     layout = store.partitioning(FACT_FLIGHTS)
-    return store.replace(FACT_FLIGHTS, by_period(facts) if layout else facts, partition_by=layout)
+    arranged = by_period(facts) if layout else facts
+    return store.replace(FACT_FLIGHTS, arranged, columns=[*FACTS.names, *layout], partition_by=layout).drop(*PERIOD)
 
 
 def append_facts(store: Store, facts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.clock import log_time, utc_now
 from flightmart.functions.measures import percent, total
-from flightmart.functions.names import ascii_lower
+from flightmart.functions.text import ascii_lower
 from flightmart.schemas import LOAD_LOG
 
 LOAD_TARGET_PCT = 95
@@ -42,6 +42,22 @@ def daily_load_monitor(log: DataFrame, target_pct: float = LOAD_TARGET_PCT) -> D
     )
 
 
+def load_error_summary(log: DataFrame) -> DataFrame:
+    """Each table's attempts by the kind of their first error. Messages that differ only in numbers are one kind."""
+    kind = F.regexp_replace("first_error", "[0-9]+", "#")
+    return (
+        log.dropna(subset="first_error")
+        .groupBy(ascii_lower(F.col("table_name")).alias("table_name"), kind.alias("error_kind"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_distinct("file_name").alias("files"),
+            total("error_count").alias("error_count"),
+            F.min("loaded_at").alias("first_seen"),
+            F.max("loaded_at").alias("last_seen"),
+        )
+    )
+
+
 def storage_growth(log: DataFrame) -> DataFrame:
     """The rows and source bytes that each month added to each table, with running totals and the growth."""
     month_start = F.trunc(F.to_date("loaded_at"), "month").alias("month_start")

@@ -19,6 +19,11 @@ def daily_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.daily_load_monitor(read_input(spark, data_dir, "load_log"))
 
 
+def load_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the load errors by kind, to see which fault of the feed is worth fixing first."""
+    return loads.load_error_summary(read_input(spark, data_dir, "load_log"))
+
+
 def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how fast each table grows from month to month, to plan storage."""
     return loads.storage_growth(read_input(spark, data_dir, "load_log"))
@@ -37,3 +42,8 @@ def search_recent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_query_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each week's statements and point to the slowest, as a start for tuning."""
     return statements.weekly_query_review(read_input(spark, data_dir, "query_log"))
+
+
+def costly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each month's ten most time-consuming kinds of statement, which are the ones worth a stored summary."""
+    return statements.costly_statements(read_input(spark, data_dir, "query_log"))

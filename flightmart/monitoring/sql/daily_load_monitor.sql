@@ -7,4 +7,5 @@ WITH days AS (
     FROM named_loads
     GROUP BY 1, 2
 )
-SELECT *, 100 * rows_loaded / nullif(rows_parsed, 0) AS success_rate, success_rate > 95 IS TRUE AS meets_target FROM days
+SELECT *, 100 * rows_loaded / nullif(rows_parsed, 0) AS success_rate, success_rate > 95 IS TRUE AS meets_target
+FROM days

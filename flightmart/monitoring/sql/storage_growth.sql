@@ -7,6 +7,7 @@ WITH months AS (
     GROUP BY 1, 2
 )
 SELECT *, (sum(rows_added) OVER so_far)::BIGINT AS total_rows, (sum(bytes_added) OVER so_far)::BIGINT AS total_bytes,
-    100 * rows_added / nullif(sum(rows_added) OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS growth_pct
+    100 * rows_added / nullif(sum(rows_added) OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+        AS growth_pct
 FROM months
 WINDOW so_far AS (PARTITION BY table_name ORDER BY month_start)

@@ -1,13 +1,17 @@
 """Checks on the log of the statements that analysts run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.measures import total
+from flightmart.functions.text import ascii_lower
 
 # The view's name in any ASCII case, with any one character for its underscore, on any line.
 MENTIONS_VIEW = r"(?is)vw.flights"
 
+# Rewrites that leave only a statement's shape: constants, then spacing, then lists of constants.
+_SHAPING = [(r"'(?:[^']++|'')*+'|\b[0-9]+(?:\.[0-9]+)?", "?"), (r"\s+", " "), (r"\?(?: ?, ?\?)++", "?")]
+
 
 def search_recent(log: DataFrame, pattern: str = MENTIONS_VIEW, top: int = 10) -> DataFrame:
     """The newest statements whose text matches a regular expression, newest first."""
@@ -33,3 +37,22 @@ def weekly_query_review(log: DataFrame) -> DataFrame:
         F.min_by("query_id", slowest_first).alias("slowest_query_id"),
         total("bytes_scanned").alias("bytes_scanned"),
     )
+
+
+def costly_statements(log: DataFrame, top: int = 10) -> DataFrame:
+    """The statements that took most time in each month, counting those that differ only in constants as one."""
+    shape = ascii_lower(F.col("query_text"))
+    for pattern, replacement in _SHAPING:
+        shape = F.regexp_replace(shape, pattern, replacement)
+    costliest_first = Window.partitionBy("month_start").orderBy(F.desc("total_elapsed_ms"), "statement")
+    return (
+        log.dropna(subset="query_text")
+        .groupBy(F.trunc(F.to_date("start_time"), "month").alias("month_start"), F.trim(shape).alias("statement"))
+        .agg(
+            F.count("*").alias("runs"),
+            total("elapsed_ms").alias("total_elapsed_ms"),
+            total("bytes_scanned").alias("bytes_scanned"),
+        )
+        .withColumn("position", F.row_number().over(costliest_first))
+        .where(F.col("position") <= top)
+    )

@@ -10,9 +10,10 @@ from flightmart.sources.scratch import materialize
 
 _STEPS_PER_JOB = 12
 
-# The share of travellers who stay put in a step. It leaves the long-run shares as they are, and
-# stops them from swinging back and forth between hubs and spokes.
-_RESTING = 0.2
+# The shares of travellers who stay put in a step, at a node and in mid-jump. That leaves the
+# scores as they are, and stops them from swinging back and forth between hubs and spokes.
+_RESTING = 0.05
+_RESTING_IN_JUMP = 0.4
 
 
 def fewest_hops(links: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +44,7 @@ def fewest_hops(links: DataFrame, per: Sequence[str] = ()) -> DataFrame:
             return known
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 1000) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 1000) -> DataFrame:
     """The ``score`` of each ``node`` of the links (``source``, ``target``, ``weight``). Scores add up to 1.
 
     A score is the share of time spent there by a traveller who with probability ``damping`` follows
@@ -79,14 +80,14 @@ def _moves(links: DataFrame, damping: float) -> DataFrame:
     nodes = ends.groupBy("source").agg(F.sum(weight).alias("outgoing"))
     moving = 1 - _RESTING
     jumping = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
-    landing = 1 / max(nodes.count(), 1)
+    landing = (1 - _RESTING_IN_JUMP) / max(nodes.count(), 1)
     own = nodes.select(
         as_rows(
             [
                 {"source": source, "target": nowhere, "chance": moving * jumping, "resting": False},
-                {"source": nowhere, "target": source, "chance": moving * landing, "resting": False},
+                {"source": nowhere, "target": source, "chance": landing, "resting": False},
                 {"source": source, "target": source, "chance": _RESTING, "resting": True},
-                {"source": nowhere, "target": nowhere, "chance": _RESTING, "resting": True},
+                {"source": nowhere, "target": nowhere, "chance": _RESTING_IN_JUMP, "resting": True},
             ]
         )
     )

@@ -42,8 +42,9 @@ def with_overlaps(ranges: DataFrame, first_day: str, last_day: str) -> DataFrame
 
 def _running_totals(ranges: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """One row per day on which a range starts or ends, so the calendar bounds the window."""
-    ends = as_rows([{"day": F.col(first_day), "starts": 1, "ends": 0}, {"day": F.col(last_day), "starts": 0, "ends": 1}])
-    daily = ranges.select(ends).dropna().groupBy("day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    start, end = {"day": F.col(first_day), "starts": 1, "ends": 0}, {"day": F.col(last_day), "starts": 0, "ends": 1}
+    events = ranges.select(as_rows([start, end])).dropna()
+    daily = events.groupBy("day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     so_far = Window.orderBy("day")
     return daily.select(
         "day",

@@ -1,6 +1,8 @@
 """Merges by key, which plain Parquet tables have no statement for."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,14 +19,14 @@ def oldest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return _one_per_key(rows, key, order, F.min_by)
 
 
-def missing_from(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The source rows whose key the target lacks."""
-    return source.join(target.select(key), key, "left_anti")
-
-
 def merge_insert_missing(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The target plus the source rows with a new key. No target row is ever changed."""
-    return target.unionByName(missing_from(target, source, key))
+    """A dimension plus the source rows with a new key. No target row is ever changed.
+
+    Unlike an anti join and a union, this computes the target only once.
+    """
+    both = target.withColumn("is_target", F.lit(True)).unionByName(source.withColumn("is_target", F.lit(False)))
+    known = F.max("is_target").over(Window.partitionBy(key))
+    return both.withColumn("known", known).where("is_target OR NOT known").drop("is_target", "known")
 
 
 def scd1_upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -41,9 +43,9 @@ def scd1_upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
         .otherwise("updated")
     )
     applied = updates.join(before, key, "left").select(*target.columns, action.alias("action"))
-    return applied.unionByName(missing_from(updates, target, key).withColumn("action", F.lit("unchanged")))
+    return applied.unionByName(target.join(updates, key, "left_anti").withColumn("action", F.lit("unchanged")))
 
 
-def _one_per_key(rows: DataFrame, key: str, order: str, pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: str, order: str, pick: Callable[[Column, str], Column]) -> DataFrame:
     others = F.struct(*(column for column in rows.columns if column != key))
     return rows.groupBy(key).agg(pick(others, order).alias("picked")).select(key, "picked.*")

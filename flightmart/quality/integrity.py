@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from flightmart.functions.flags import ON_TIME_MINUTES
 from flightmart.functions.measures import mean, total
+from flightmart.model.facts import fact_flights, flown, usable_zones, with_utc_times
 from flightmart.model.star import Star
 from flightmart.operators.reshape import as_rows, side_by_side, union_all
 from flightmart.quality.profile import duplicate_keys, value_counts
@@ -147,6 +148,30 @@ def verify_distance_bins(view: DataFrame) -> DataFrame:
     )
 
 
+def next_day_flag_audit(staging: DataFrame, airport_zones: DataFrame) -> DataFrame:
+    """Per route, how often ``nextdayarr`` is wrong about the day on which a flight really arrived.
+
+    The flag only compares two local clocks. The real arrival follows from the departure, the
+    gate-to-gate time and both time zones; flights that lack any of these are not counted.
+    """
+    flights = with_utc_times(flown(fact_flights(staging, "actualelapsedtime")), airport_zones)
+    landed = F.col("dep_utc") + F.make_dt_interval(mins="actualelapsedtime")
+    arrival_day = F.to_date(F.convert_timezone(F.lit("UTC"), F.col("tz_name"), landed))
+    overnight, flagged = F.col("overnight"), F.col("nextdayarr") == 1
+    return (
+        flights.join(usable_zones(airport_zones).withColumnRenamed("airport", "destairport"), "destairport")
+        .withColumn("overnight", arrival_day > F.col("flightdate"))
+        .groupBy("origairport", "destairport")
+        .agg(
+            F.count(overnight).alias("flights"),
+            F.count_if(overnight).alias("overnight_flights"),
+            F.count_if(flagged & ~overnight).alias("wrongly_flagged"),
+            F.count_if(overnight & ~flagged).alias("wrongly_unflagged"),
+        )
+        .where("flights > 0")
+    )
+
+
 def inspection_samples(star: Star, view: DataFrame) -> dict[str, DataFrame]:
     """Short extracts in which a person can check the derived columns and the cleaned names by eye."""
     derived = ["distance", "distancegroup", "depdelay", "depdelaygt15", "deptime", "arrtime", "nextdayarr"]

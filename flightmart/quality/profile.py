@@ -7,8 +7,9 @@ from flightmart.functions.clock import parse_hhmm
 from flightmart.functions.dates import parse_flight_date
 from flightmart.functions.distance import distance_group, parse_distance
 from flightmart.functions.names import clean_airline_name, clean_airport_name, extract_airline_notes
-from flightmart.operators.reshape import as_rows, side_by_side, union_all
+from flightmart.operators.reshape import side_by_side, union_all
 from flightmart.quality.rules import is_missing
+from flightmart.sources.scratch import materialize
 
 # No flight leaves or arrives more than this many minutes early.
 EARLIEST_POSSIBLE_DELAY = -150
@@ -55,6 +56,18 @@ def duplicate_keys(rows: DataFrame, *key: str) -> DataFrame:
     return value_counts(rows, *key).where("row_count > 1").withColumnRenamed("row_count", "occurrences")
 
 
+def duplicate_id_versions(staging: DataFrame) -> DataFrame:
+    """Each repeated id with its ``occurrences`` and how many different ``versions`` those rows are.
+
+    The ids are found from their own column, so that only repeated flights are compared whole.
+    """
+    repeated = materialize(duplicate_keys(staging, "transactionid"))
+    versions = value_counts(staging.join(repeated, "transactionid", "left_semi"), *staging.columns)
+    return versions.groupBy("transactionid").agg(
+        F.sum("row_count").alias("occurrences"), F.count("*").alias("versions")
+    )
+
+
 def impossible_values(staging: DataFrame, floor: int = EARLIEST_POSSIBLE_DELAY) -> DataFrame:
     """The whole rows of flights with a departure or arrival delay below ``floor``."""
     return staging.where(_is_impossible(floor))
@@ -103,17 +116,11 @@ def approx_column_cardinality(rows: DataFrame) -> DataFrame:
 
     The sketches take hashes, because they would skip the empty text and refuse booleans.
     """
-
-    def distinct_values(column: str) -> Column:
-        hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-
-    return rows.agg(
-        as_rows(
-            {"column_name": column, "non_null": F.count(column), "approx_distinct": distinct_values(column)}
-            for column in rows.columns
-        )
-    )
+    hashes = rows.select(*(F.when(F.isnotnull(column), F.xxhash64(column)).alias(column) for column in rows.columns))
+    filled = F.array(*map(F.count, rows.columns))
+    different = F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS)) for column in rows.columns))
+    figures = hashes.agg(F.inline(F.arrays_zip(F.lit(rows.columns), filled, different)))
+    return figures.toDF("column_name", "non_null", "approx_distinct")
 
 
 def _is_impossible(floor: int) -> Column:

@@ -22,6 +22,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_keys(read_staging(spark, data_dir), "transactionid")
 
 
+def duplicate_id_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell repeated ids that are plain copies, and safe to drop, from those that different flights share."""
+    return profile.duplicate_id_versions(read_staging(spark, data_dir))
+
+
 def impossible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flights that claim to be more than 150 minutes early, for someone to look into."""
     return profile.impossible_values(read_staging(spark, data_dir))
@@ -98,3 +103,8 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_distance_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each distance bin's mean distance, which has to lie within its label."""
     return integrity.verify_distance_bins(read_view(spark, data_dir))
+
+
+def next_day_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which routes the next-day flag misleads, before crew plans are based on it."""
+    return integrity.next_day_flag_audit(read_staging(spark, data_dir), read_input(spark, data_dir, "airport_zones"))

@@ -31,7 +31,12 @@ def completeness_scorecard(staging: DataFrame, limits: Mapping[str, int] = MISSI
     missing, missing_pct = F.col("missing"), percent(F.col("missing"), F.col("total_rows"))
     counts = staging.agg(
         as_rows(
-            {"column_name": column, "total_rows": F.count("*"), "missing": F.count_if(is_missing(column)), "limit_pct": limit}
+            {
+                "column_name": column,
+                "total_rows": F.count("*"),
+                "missing": F.count_if(is_missing(column)),
+                "limit_pct": limit,
+            }
             for column, limit in limits.items()
         )
     )

@@ -59,7 +59,8 @@ def airport_peak_hours(facts: DataFrame) -> DataFrame:
     flights = flown(facts)
     departures = flights.select("origairport", "flightdate", clock_hour(F.col("deptime")))
     arrivals = flights.select("destairport", F.date_add("flightdate", "nextdayarr"), clock_hour(F.col("arrtime")))
-    hours = departures.union(arrivals).toDF("airport", "day", "hour").dropna().groupBy("airport", "day", "hour").count()
+    slot = ["airport", "day", "hour"]
+    hours = departures.union(arrivals).toDF(*slot).dropna().groupBy(*slot).count()
     years = hours.groupBy("airport", F.year("day").alias("year")).agg(
         F.sum("count").alias("movements"),
         F.count("*").alias("active_hours"),

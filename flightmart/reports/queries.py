@@ -112,6 +112,11 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_trend(read_view(spark, data_dir))
 
 
+def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give management each month's three key figures beside last year's, which takes the season out of them."""
+    return trends.monthly_kpis(read_view(spark, data_dir))
+
+
 def quarterly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow punctuality from quarter to quarter."""
     return trends.quarterly_on_time(read_view(spark, data_dir))

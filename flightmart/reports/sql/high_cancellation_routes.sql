@@ -5,7 +5,8 @@ WITH routes AS (
     FROM vw_flights
     GROUP BY origairport, destairport
 )
-SELECT *, (row_number() OVER (ORDER BY cancellation_rate DESC, total_flights DESC, origairport, destairport))::INT AS position
+SELECT *,
+    (row_number() OVER (ORDER BY cancellation_rate DESC, total_flights DESC, origairport, destairport))::INT AS position
 FROM routes
 WHERE total_flights >= 10
 ORDER BY position

@@ -1,5 +1,8 @@
 """The pipe-delimited format of the landing files, as column expressions.
 
+A field that starts with a quote must end at its closing quote, may hold pipes, and doubles its
+inner quotes. Nothing is trimmed, and an empty field is null.
+
 Spark's CSV reader is too forgiving for an audited load: it skips blank lines, repairs broken
 quoting and cannot say which field of which line was at fault.
 """
@@ -10,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from flightmart.functions.text import pick
 from flightmart.schemas import BOOLEAN, STAGING, STAGING_DIGITS, TEXT
 
 HEADER_LINE = 1
@@ -28,20 +32,10 @@ def split_plain(line: Column) -> Column:
     return F.split(line, r"\|")
 
 
-def split_quoted(line: Column) -> Column:
-    """The fields of a line, unquoted; null if its quoting is broken.
-
-    A field that starts with a quote must end at its closing quote, may hold pipes, and doubles
-    its inner quotes. Lines without any quote skip the pattern.
-    """
-    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_FIELD), 1)
-    unquoted = F.when(F.array_join(fields, "|") == line, F.transform(fields, _unquote))
-    return F.when(line.contains('"'), unquoted).otherwise(split_plain(line))
-
-
 def field_at(fields: Column, index: int) -> Column:
     """One field, counted from 0; null if it is empty or absent."""
-    return F.nullif(F.get(fields, index), F.lit(""))
+    text = F.get(fields, index)
+    return F.when(text != "", text)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -56,43 +50,44 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return lines.drop("fields", "fault")
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _typed(text: Column, column: StructField) -> Column:
-    """The field's value; null if it is empty or does not fit the column."""
-    if column.dataType == TEXT:
-        return F.nullif(text, F.lit(""))
-    if column.dataType == BOOLEAN:
-        return F.when(text.rlike(TRUTH_VALUE), text.try_cast(BOOLEAN))
-    whole = text.try_cast(f"decimal({STAGING_DIGITS[column.name]},0)")
-    return F.when(text.rlike(NUMBER), whole.cast(column.dataType))
-
-
 @cache
 def _parsing_steps() -> list[dict[str, Column]]:
-    """Successive projections, so that each line is split once and each field converted once."""
-    fields, fault, bad_value = F.col("fields"), F.col("fault"), F.col("bad_value")
-    texts = [F.get(fields, index) for index in range(len(STAGING))]
-    well_shaped = F.array_size(fields).eqNullSafe(len(STAGING))
-    faults = [
-        F.when(F.isnull(column.name) & (texts[index] != ""), index)
-        for index, column in enumerate(STAGING)
-        if column.dataType != TEXT
-    ]
-    booleans = [index for index, column in enumerate(STAGING) if column.dataType == BOOLEAN]
+    """Successive projections: each value is computed once, in generated code small enough for the JVM to compile."""
+    line, fields, fault, bad_value = map(F.col, ["line", "fields", "fault", "bad_value"])
+    texts = {index: column for index, column in enumerate(STAGING) if column.dataType == TEXT}
+    typed = {index: column for index, column in enumerate(STAGING) if column.dataType != TEXT}
+
+    has_quotes = line.contains('"')
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_FIELD), 1)
+    unquoted = F.when(~has_quotes, fields).when(F.array_join(fields, "|") == line, F.transform(fields, _unquote))
+    without_value = F.array(*(F.when(F.isnull(column.name), index) for index, column in typed.items()))
     reason = (
-        F.when(~well_shaped, "bad_shape")
-        .when(fault.isin(booleans), "bad_boolean")
+        F.when(fields.isNull(), "bad_shape")
+        .when(fault.isin([index for index, column in typed.items() if column.dataType == BOOLEAN]), "bad_boolean")
         .when(bad_value.rlike(NUMBER), "out_of_range")
         .when(fault.isNotNull(), "bad_number")
     )
     return [
-        {"fields": split_quoted(F.col("line"))},
-        {column.name: _typed(text, column) for text, column in zip(texts, STAGING)},
-        {"fault": F.when(well_shaped, F.coalesce(*faults))},
-        {"column_name": F.get(F.lit(STAGING.names), fault), "bad_value": F.get(fields, fault)},
+        {"fields": F.when(has_quotes, quoted_fields).otherwise(split_plain(line))},
+        {"fields": F.when(F.array_size(fields) == len(STAGING), unquoted)},
+        {column.name: _convert(F.get(fields, index), column) for index, column in typed.items()},
+        {
+            "fault": F.get(F.filter(without_value, lambda index: F.get(fields, index) != ""), 0),
+            **{column.name: field_at(fields, index) for index, column in texts.items()},
+        },
+        {"column_name": pick(STAGING.names, fault), "bad_value": F.get(fields, fault)},
         {"reason": reason},
     ]
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _convert(text: Column, column: StructField) -> Column:
+    """The field as a boolean or as a number rounded half away from zero; null if it is empty or does not fit."""
+    if column.dataType == BOOLEAN:
+        return F.when(text.rlike(TRUTH_VALUE), text.try_cast(BOOLEAN))
+    whole = text.try_cast(f"decimal({STAGING_DIGITS[column.name]},0)")
+    return F.when(text.rlike(NUMBER), whole.cast(column.dataType))

@@ -60,9 +60,9 @@ class Files:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str) -> str:
+    def make_temporary_folder(self, parent: str, prefix: str = "flightmart") -> str:
         """Create a new folder in ``parent``; only that new folder is removed when Spark exits."""
-        folder = f"{parent.rstrip('/')}/flightmart-{uuid.uuid4().hex}"
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder

@@ -95,7 +95,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         )
     )
     files = Files(lines.sparkSession, folder)
-    unfinished = f"{files.make_temporary_folder(f'{folder}/_unfinished')}/files"
+    unfinished = files.make_temporary_folder(folder, "_unfinished") + "/files"
     (
         members.repartition("file_name")
         .sortWithinPartitions("file_name", "run")

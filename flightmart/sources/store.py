@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,11 @@ class Store:
         """The table, or None if it does not exist yet."""
         return self.read(table) if table in self else None
 
+    def create(self, table: str, schema: StructType) -> None:
+        """List an empty table, unless it exists."""
+        with self.edit() as draft:
+            draft._declare(table, schema, schema.names, ())
+
     def append(
         self,
         table: str,
@@ -129,7 +135,8 @@ class Store:
         """
         with self.edit() as draft:
             files = draft.read(table).where(condition).select("_metadata.file_path").distinct()
-            affected = files.agg(F.collect_set(F.regexp_extract("file_path", f"({_FOLDER})/[^/]+$", 1))).first()[0]
+            uris = files.agg(F.collect_set(F.regexp_extract("file_path", f"({_FOLDER})/[^/]+$", 1))).first()[0]
+            affected = [unquote(uri) for uri in uris]
             rows = draft.read(table, affected)
             if affected:
                 entry = draft._entry(table)

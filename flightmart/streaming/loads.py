@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from flightmart.ingest.load import load_staging
 from flightmart.model.facts import fact_flights
 from flightmart.plans.increment import add_new_flights
+from flightmart.schemas import FACTS, LINES
 from flightmart.sources.landing import read_lines
 from flightmart.sources.store import Store
 from flightmart.streaming.sink import write_to_store
@@ -26,9 +28,11 @@ def follow_landing_files(arrivals: DataFrame, store: Store, every: str | None =
     """Load each file of a landing stream as a bulk load would, and append its facts with their file_name."""
 
     def load_files(draft: Store, batch: DataFrame) -> None:
-        paths = [file.path for file in batch.collect()]
+        # Spark repeats the files of a batch if one of their names looks like a glob pattern.
+        paths = sorted({file.path for file in batch.collect()})
         if paths:
             load = load_staging(draft, read_lines(store.spark, *paths), append=True)
             draft.append(LANDED_FACTS, fact_flights(load.rows, "file_name"))
 
+    store.create(LANDED_FACTS, StructType([*FACTS, LINES["file_name"]]))
     return write_to_store(arrivals, store, "landing_files", load_files, every)

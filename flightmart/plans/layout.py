@@ -11,6 +11,7 @@ from flightmart.model.star import PERIOD, by_period
 from flightmart.operators.intervals import with_overlaps
 from flightmart.operators.reshape import union_all
 from flightmart.schemas import FACT_FLIGHTS, FACTS
+from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
 
 FACT_ARCHIVE = "fact_flights_archive"
@@ -40,7 +41,7 @@ def clustering_report(facts: DataFrame, unit: str | Column = "_metadata.file_pat
     units = facts.groupBy(unit).agg(
         F.count("*").alias("row_count"), F.min("flightdate").alias("min_date"), F.max("flightdate").alias("max_date")
     )
-    return with_overlaps(units, "min_date", "max_date")
+    return with_overlaps(materialize(units), "min_date", "max_date")
 
 
 def partition_by_period(store: Store, facts: DataFrame) -> DataFrame:

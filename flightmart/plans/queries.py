@@ -82,7 +82,8 @@ def point_lookup(
     airlines: Sequence[str] = ("X5",),
 ) -> DataFrame:
     """Store all facts for fast equality search, then look up some flights and an airline."""
-    return layout.point_lookup(layout.store_for_search(scratch_store(spark), read_facts(spark, data_dir)), ids, airlines)
+    searchable = layout.store_for_search(scratch_store(spark), read_facts(spark, data_dir))
+    return layout.point_lookup(searchable, ids, airlines)
 
 
 def archive_old_rows(spark: SparkSession, data_dir: str, as_of: date = date(2025, 2, 1)) -> DataFrame:

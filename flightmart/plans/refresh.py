@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.model.facts import fact_flights
 from flightmart.model.star import Star
 from flightmart.operators.id_lookup import IdLookup
 from flightmart.operators.merge import newest_per_key
@@ -21,16 +20,17 @@ def merge_deliveries(staging: DataFrame, deliveries: DataFrame) -> DataFrame:
     match nothing and are left out.
     """
     newest = materialize(newest_per_key(deliveries.dropna(subset=ID), ID, "receipt_id").select(*STAGING.names))
-    delivered = IdLookup(newest, ID)
-    replaced = delivered.matching(staging.select(ID)).distinct().withColumn("action", F.lit("replaced"))
-    kept = delivered.others(staging).withColumn("action", F.lit("kept"))
-    return kept.unionByName(newest.join(replaced, ID, "left").fillna({"action": "inserted"}))
+    # Ids are matched first, so that the wide staged rows only ever meet the few ids that are corrected.
+    corrected = materialize(IdLookup(newest, ID).matching(staging.select(ID).distinct()))
+    kept = IdLookup(corrected, ID).others(staging).withColumn("action", F.lit("kept"))
+    delivered = newest.join(corrected.withColumn("action", F.lit("replaced")), ID, "left")
+    return kept.unionByName(delivered.fillna({"action": "inserted"}))
 
 
 def full_refresh(store: Store, staging: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Store the merged staging table, rebuild and publish the star, and return its facts with their ``action``."""
     with store.edit() as draft:
         merged = draft.replace(STG_FLIGHTS, merge_deliveries(staging, deliveries), columns=STAGING.names)
-        star = Star.derive(merged).save(draft)
+        star = Star.derive(merged, "action").save(draft)
     star.publish()
-    return fact_flights(merged, "action")
+    return star.facts

@@ -30,7 +30,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
     """Equal column names, types and rows, repeats counted. Doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     if not ordered:
         exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -39,7 +39,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert _same(*pair), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+                assert _same(*pair), (name, actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -17,8 +17,10 @@ from flightmart.sources.scratch import materialize
 
 HISTORY_YEARS = 6
 
-# A month with less than this share of the usual traffic is taken for a gap in the data.
-_COVERED_SHARE = 0.2
+# A month is left out as a gap or a glitch in the data if its traffic is this many times larger
+# or smaller than that of the last year's usual month, or than that of the same month in other years.
+_FREAK_FACTOR = 5
+_OUT_OF_SEASON_FACTOR = 1.5
 
 # How many standard deviations a count may stray before that is believed.
 _NOISE_DEVIATIONS = 3
@@ -69,14 +71,17 @@ def forecast_departures(facts: DataFrame, first_month: date) -> DataFrame:
 
 
 def _network_history(monthly: DataFrame) -> np.ndarray:
-    """All airports' departures by past year and month, oldest first; 0 for months that the data does not cover."""
+    """All airports' departures by past year and month, oldest first; 0 for the months that are left out."""
     totals = np.zeros(12 * HISTORY_YEARS)
     past_months = monthly.where(F.col("month").between(-totals.size, -1)).groupBy("month").sum("count")
     for month, flights in past_months.collect():
         totals[month] = flights
-    if totals.any():
-        totals[totals < _COVERED_SHARE * np.average(totals, weights=totals)] = 0
-    return totals.reshape(HISTORY_YEARS, 12)
+    logs = np.ma.log(totals.reshape(HISTORY_YEARS, 12))
+    if logs.count():
+        logs = np.ma.masked_where(abs(logs - np.median(logs.compressed()[-12:])) > np.log(_FREAK_FACTOR), logs)
+        seasonal = logs - np.ma.median(logs, axis=1, keepdims=True)
+        logs = np.ma.masked_where(abs(seasonal - np.ma.median(seasonal, axis=0)) > np.log(_OUT_OF_SEASON_FACTOR), logs)
+    return np.where(np.ma.getmaskarray(logs), 0, totals.reshape(logs.shape))
 
 
 def _project(network: np.ndarray, start: date) -> np.ndarray:

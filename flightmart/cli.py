@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import getdoc
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from flightmart.catalog import all_queries, view_reports
 from flightmart.functions.clock import utc_now
@@ -14,6 +14,7 @@ from flightmart.model.star import Star
 from flightmart.plans import build, increment, layout, materialized, publish, refresh
 from flightmart.quality import gate
 from flightmart.schemas import DELIVERIES, STG_FLIGHTS
+from flightmart.session import get_session
 from flightmart.sources.store import Store
 from flightmart.streaming import loads, monitors
 from flightmart.streaming.sources import delivery_stream, landing_stream
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:31}{getdoc(query)}")
         return
 
-    spark = SparkSession.builder.appName(f"flightmart {options.command}").getOrCreate()
+    spark = get_session(options.command)
     if options.command == "query":
         result = all_queries()[options.name](spark, options.data_dir)
     else:

@@ -34,16 +34,21 @@ def iso_year(day: Column) -> Column:
     return F.year(F.date_add(day, 3 - F.weekday(day)))
 
 
-def calendar_attributes(day: Column) -> dict[str, Column]:
-    """The calendar columns of a day. Weekdays count from 0 on Sunday, and weeks are ISO weeks."""
+def calendar_attributes(day: Column, full_names: bool = False) -> dict[str, Column]:
+    """The calendar columns of a day, with names like 'Jan' or else 'January'.
+
+    Weekdays count from 0 on Sunday, and weeks are ISO weeks.
+    """
+    names = full_month_name(F.month(day)), full_day_name(day)
+    month_name, day_name = names if full_names else (F.substring(name, 1, 3) for name in names)
     return {
         "year": F.year(day),
         "quarter": F.quarter(day),
         "month": F.month(day),
-        "monthname": F.substring(full_month_name(F.month(day)), 1, 3),
+        "monthname": month_name,
         "dayofmonth": F.dayofmonth(day),
         "dayofweek": F.dayofweek(day) - 1,
-        "dayname": F.substring(full_day_name(day), 1, 3),
+        "dayname": day_name,
         "weekofyear": F.weekofyear(day),
         "isweekend": weekend_flag(day),
     }

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, DoubleType
 
 from flightmart.functions.text import pick
 from flightmart.schemas import MEASURE
@@ -12,14 +13,13 @@ LAST_BIN_FROM = 3000
 # Everything that is no part of the number. That includes a minus sign: distances have none.
 NOT_NUMERIC = r"[^0-9.]+"
 
-
-def _number_text(raw: Column) -> Column:
-    return F.regexp_replace(raw, NOT_NUMERIC, "")
+# The feed's usual spelling, which can be read several times faster than arbitrary text.
+WHOLE_MILES = r"\A[0-9]{1,8}(?: miles)?\z"
 
 
 def parse_distance(raw: Column) -> Column:
     """Miles to two places; null if the text holds no single number or one too large to store."""
-    return _number_text(raw).try_cast(MEASURE)
+    return _number(raw, MEASURE, MEASURE)
 
 
 def distance_labels(width: int = BIN_MILES, cap: int = LAST_BIN_FROM) -> list[str]:
@@ -37,6 +37,12 @@ def distance_group(raw: Column, width: int = BIN_MILES, cap: int = LAST_BIN_FROM
     100.495 miles up a bin.
     """
     labels = distance_labels(width, cap)
-    miles = _number_text(raw).try_cast("decimal(38,0)").cast("double")
+    miles = _number(raw, DecimalType(38, 0), DoubleType())
     position = F.width_bucket(miles, F.lit(width + 0.5), F.lit(cap + 0.5), len(labels) - 2)
     return pick(labels, position.cast("int"))
+
+
+def _number(raw: Column, rounded_to: DecimalType, result: DataType) -> Column:
+    usual = F.when(raw.rlike(WHOLE_MILES), F.substring_index(raw, " ", 1).cast("int"))
+    other = F.when(raw.rlike("[0-9]"), F.regexp_replace(raw, NOT_NUMERIC, "").try_cast(rounded_to))
+    return F.coalesce(usual.cast(result), other.cast(result))

@@ -50,6 +50,14 @@ def load_staging(store: Store, lines: DataFrame, *, append: bool = False) -> Loa
     )
 
 
+def quarantine_rejects(store: Store, lines: DataFrame) -> DataFrame:
+    """Replace the quarantine with the lines that a load would reject, without loading the others."""
+    records = parse_records(lines.where(F.col("line_no") > HEADER_LINE))
+    # Spark would push a plain filter below the parser, and so repeat the parsing for every field.
+    rejects = records.select(F.inline(F.when(F.isnotnull("reason"), F.array(F.struct(*REJECT_COLUMNS)))))
+    return store.replace(QUARANTINE, rejects)
+
+
 def _audit(stored: DataFrame) -> DataFrame:
     """One load-log row per file, plus its ``first_error_line``. ``file_bytes`` is the size as text."""
     outcomes = stored.groupBy("file_name", TARGET, "reason", "column_name").agg(

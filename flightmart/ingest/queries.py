@@ -32,8 +32,8 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lines and return the quarantine: every rejected line with its place and cause."""
-    return load.load_staging(scratch_store(spark), read_input(spark, data_dir, "flight_lines")).rejects
+    """Quarantine every line that a load rejects, with its place and cause, so that it can be repaired."""
+    return load.quarantine_rejects(scratch_store(spark), read_input(spark, data_dir, "flight_lines"))
 
 
 def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,14 +69,14 @@ def flight_days(staging: DataFrame) -> DataFrame:
     return date_spine(staging, parse_flight_date(F.col("flightdate")))
 
 
-def describe_days(days: DataFrame) -> DataFrame:
+def describe_days(days: DataFrame, full_names: bool = False) -> DataFrame:
     """The calendar dimension's rows for the given dates."""
-    return days.withColumns(calendar_attributes(F.col("date")))
+    return days.withColumns(calendar_attributes(F.col("date"), full_names))
 
 
-def dim_date(staging: DataFrame) -> DataFrame:
+def dim_date(staging: DataFrame, full_names: bool = False) -> DataFrame:
     """A calendar without gaps, so that charts also show the days on which nothing flew."""
-    return describe_days(flight_days(staging))
+    return describe_days(flight_days(staging), full_names)
 
 
 def dim_date_compact(staging: DataFrame) -> DataFrame:

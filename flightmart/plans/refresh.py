@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flightmart.model.star import Star
 from flightmart.operators.id_lookup import IdLookup
-from flightmart.operators.merge import newest_per_key
 from flightmart.schemas import STAGING, STG_FLIGHTS
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
@@ -17,14 +16,14 @@ def merge_deliveries(staging: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Staging with each delivered flight in its newest version, which replaces all staged rows of its id.
 
     The added column ``action`` says 'kept', 'replaced' or 'inserted'. Deliveries without an id
-    match nothing and are left out.
+    match nothing and are left out. What becomes of each flight is settled on the id columns, so
+    the wide staged rows only ever meet the few ids that are corrected.
     """
-    newest = materialize(newest_per_key(deliveries.dropna(subset=ID), ID, "receipt_id").select(*STAGING.names))
-    # Ids are matched first, so that the wide staged rows only ever meet the few ids that are corrected.
+    newest = materialize(deliveries.dropna(subset=ID).groupBy(ID).agg(F.max("receipt_id").alias("receipt_id")))
     corrected = materialize(IdLookup(newest, ID).matching(staging.select(ID).distinct()))
-    kept = IdLookup(corrected, ID).others(staging).withColumn("action", F.lit("kept"))
-    delivered = newest.join(corrected.withColumn("action", F.lit("replaced")), ID, "left")
-    return kept.unionByName(delivered.fillna({"action": "inserted"}))
+    actions = newest.join(corrected.withColumn("action", F.lit("replaced")), ID, "left").fillna({"action": "inserted"})
+    delivered = deliveries.join(actions.drop(ID), "receipt_id").select(*STAGING.names, "action")
+    return IdLookup(corrected, ID).others(staging).withColumn("action", F.lit("kept")).unionByName(delivered)
 
 
 def full_refresh(store: Store, staging: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -56,13 +57,15 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def make_folder(self, path: str) -> None:
-        """Create a folder and its parents, unless they exist."""
-        self._system.mkdirs(self._path(path))
-
-    def make_temporary_folder(self, parent: str, prefix: str = "flightmart") -> str:
-        """Create a new folder in ``parent``; only that new folder is removed when Spark exits."""
+    def make_temporary_folder(self, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Create a new folder in ``parent``. It goes when Spark exits, or when the returned function is called."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._system.deleteOnExit(self._path(folder))
-        return folder
+        made = self._path(folder)
+        self._system.mkdirs(made)
+        self._system.deleteOnExit(made)
+
+        def remove() -> None:
+            self._system.delete(made, True)
+            self._system.cancelDeleteOnExit(made)
+
+        return folder, remove

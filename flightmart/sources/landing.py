@@ -95,18 +95,19 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         )
     )
     files = Files(lines.sparkSession, folder)
-    unfinished = files.make_temporary_folder(folder, "_unfinished") + "/files"
+    unfinished, remove_unfinished = files.make_temporary_folder(folder, "_unfinished")
     (
         members.repartition("file_name")
         .sortWithinPartitions("file_name", "run")
         .select("file_name", F.col("member").cast("string"))
         .write.partitionBy("file_name")
         .options(encoding="ISO-8859-1", maxRecordsPerFile=0)
-        .text(unfinished, compression="none", lineSep=_EMPTY_GZIP_MEMBER)
+        .text(f"{unfinished}/files", compression="none", lineSep=_EMPTY_GZIP_MEMBER)
     )
-    for path in files.matching(f"{escape_glob(unfinished)}/file_name=*/part-*"):
+    for path in files.matching(f"{escape_glob(unfinished)}/files/file_name=*/part-*"):
         name = unquote(path.split("/")[-2].removeprefix("file_name="))
         files.move(path, f"{folder}/{name}")
+    remove_unfinished()
 
 
 def _one_file_per_task(spark: SparkSession) -> SparkSession:

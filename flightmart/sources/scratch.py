@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from flightmart.sources.store import Store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
@@ -22,9 +27,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, kept until the application ends."""
+    """A new, empty folder in the shared folder, kept until the application or :func:`short_lived_scratch` ends."""
     parent = shared_folder(spark)
-    return Files(spark, parent).make_temporary_folder(parent)
+    folder, remove = Files(spark, parent).make_temporary_folder(parent, "flightmart")
+    if (cleanup := _CLEANUP.get()) is not None:
+        cleanup.callback(remove)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends.
+
+    A long-running application needs this. Results that are read from scratch cannot outlive it.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
 
 
 def scratch_store(spark: SparkSession) -> Store:

@@ -11,7 +11,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,8 +28,12 @@ TARGET = "target_table"
 _FOLDER = r"[^/]+/write=[^/]+(?:/[^/=]+=[^/]*)*"
 
 
+class ConflictError(RuntimeError):
+    """Two jobs changed the same table at once. The later one has had no effect and can be run again."""
+
+
 class Store:
-    """The tables under one root folder. Any number of jobs may read while one of them writes."""
+    """The tables under one root folder. Any number of jobs may read a table while one of them changes it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -41,19 +45,18 @@ class Store:
     def edit(self) -> Iterator["Store"]:
         """Yield a draft of the store as it is now; its changes are published together at the end.
 
-        An exception discards them, and so does the ``FileExistsError`` raised if another job has
-        published in the meantime. An edit of a draft is part of that draft.
+        An exception discards them, and so does the :class:`ConflictError` raised if another job has
+        changed one of the same tables in the meantime. An edit of a draft is part of that draft.
         """
         if self._draft is not None:
             yield self
             return
         before = self._listing()
         draft = copy.copy(self)
-        draft._draft = after = copy.deepcopy(before)
+        draft._draft = copy.deepcopy(before)
         yield draft
-        if after != before:
-            after["version"] += 1
-            self._files.create_text(f"{self.root}/_versions/{after['version']:010d}.json", json.dumps(after))
+        if draft._draft != before:
+            self._publish(before, draft._draft)
 
     def __contains__(self, table: str) -> bool:
         return table in self._listing()["tables"]
@@ -173,6 +176,16 @@ class Store:
         newest = self._files.last_matching(f"{self._pattern('_versions')}/*.json")
         return json.loads(self._files.read_text(newest)) if newest else {"version": 0, "tables": {}, "bookmarks": {}}
 
+    def _publish(self, before: dict[str, Any], after: dict[str, Any]) -> None:
+        """Save the next listing: the newest one, with whatever differs between ``before`` and ``after``."""
+        while True:
+            newest = self._listing()
+            merged = {part: _merge(before[part], after[part], newest[part]) for part in ("tables", "bookmarks")}
+            merged["version"] = newest["version"] + 1
+            with suppress(FileExistsError):
+                self._files.create_text(f"{self.root}/_versions/{merged['version']:010d}.json", json.dumps(merged))
+                return
+
     def _entry(self, table: str) -> dict[str, Any]:
         entry = self._listing()["tables"].get(table)
         if entry is None:
@@ -204,3 +217,10 @@ class Store:
     def _find(self, pattern: str) -> list[str]:
         found = self._files.matching(f"{escape_glob(self.root)}/{pattern}")
         return [re.search(f"{_FOLDER}$", path).group() for path in found]
+
+
+def _merge(before: dict[str, Any], mine: dict[str, Any], theirs: dict[str, Any]) -> dict[str, Any]:
+    changed = {name: mine.get(name) for name in before | mine if mine.get(name) != before.get(name)}
+    if clashes := [name for name in changed if theirs.get(name) != before.get(name)]:
+        raise ConflictError(f"another job has changed {', '.join(clashes)}")
+    return {name: value for name, value in (theirs | changed).items() if value is not None}

@@ -10,6 +10,7 @@ from flightmart.analytics import delay_risk, queries
 from flightmart.analytics.chains import delay_chains
 from flightmart.analytics.demand import forecast_departures
 from flightmart.inputs import read_facts, read_staging
+from flightmart.model.facts import fact_flights
 from flightmart.specs import spec_sql
 from tests.builders import flight, staged, write_tables
 from tests.compare import assert_matches_spec, assert_same_rows, assert_same_table, rows, run_sql
@@ -112,8 +113,10 @@ def test_without_history_the_risk_is_even(spark):
     assert scored.probability == pytest.approx(0.5)
 
 
-def test_the_forecast_beats_repeating_last_year(spark, sample_dir):
-    errors = queries.airport_demand_forecast(spark, sample_dir).selectExpr(
+@pytest.mark.parametrize("copies", [0, 400, 10_000])
+def test_the_forecast_beats_repeating_last_year_even_after_a_flood_of_copies(spark, sample_dir, copies):
+    flood = fact_flights(staged(spark, *[flight(flightdate=20220615)] * copies))
+    errors = forecast_departures(read_facts(spark, sample_dir).union(flood), NEW_YEAR).selectExpr(
         "sum(abs(forecast_flights - actual_flights)) / sum(abs(last_year_flights - actual_flights))"
     )
     assert errors.first()[0] < 0.9

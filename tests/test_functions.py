@@ -29,7 +29,7 @@ def evaluate(spark):
     ("raw", "name", "notes"),
     [
         ("Red Kite Air Inc.: R1", "Red Kite Air Inc.", None),
-        ("Red Kite: R1 (Merged 9/05. Stopped 10/07.)", "Red Kite", "Merged 9/05. Stopped 10/07."),
+        ("Red Kite: R1 (Summer only. Since 3/21.)", "Red Kite", "Summer only. Since 3/21."),
         ("Red Kite (1): 9E", "Red Kite", "1"),
         ("Blue (old) Sky: BS (new)", "BlueSky", "old"),
         ("Blue Sky: bs", "Blue Sky: bs", None),

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from flightmart.sources.scratch import materialize, shared_folder
-from flightmart.sources.store import TARGET, Store
+from flightmart.sources.scratch import materialize, shared_folder, short_lived_scratch
+from flightmart.sources.store import TARGET, ConflictError, Store
 from tests.compare import rows
 
 
@@ -41,11 +41,21 @@ def test_a_failed_edit_changes_nothing(spark, store):
     assert ids(store.read("numbers")) == [0, 1]
 
 
-def test_the_later_of_two_writers_is_refused(spark, store):
-    with pytest.raises(FileExistsError), store.edit() as draft:
+def test_the_later_of_two_writers_of_a_table_is_refused(spark, store):
+    with pytest.raises(ConflictError, match="numbers"), store.edit() as draft:
         draft.append("numbers", spark.range(5))
+        draft.append("other", spark.range(5))
         store.append("numbers", spark.range(1))
-    assert ids(store.read("numbers")) == [0]
+    assert (store.tables(), ids(store.read("numbers"))) == (["numbers"], [0])
+
+
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, store):
+    store.append("old", spark.range(1))
+    with store.edit() as draft:
+        draft.append("mine", spark.range(1))
+        draft.forget("old")
+        store.append("theirs", spark.range(1))
+    assert store.tables() == ["mine", "theirs"]
 
 
 def test_appended_rows_need_the_declared_columns(spark, store):
@@ -106,6 +116,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
+    def new_file():
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    earlier = new_file()
+    with short_lived_scratch():
+        inside = new_file()
+        assert inside.exists()
+    assert (earlier.exists(), inside.exists(), new_file().exists()) == (True, False, True)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.clock import is_clock_time
-from flightmart.functions.dates import parse_flight_date
+from flightmart.functions.dates import staged_date
 from flightmart.functions.flags import ON_TIME_MINUTES
 
 # What the feed puts where it does not know the aircraft.
@@ -30,7 +30,7 @@ def delay_chains(staging: DataFrame, legs_per_task: int = 200_000) -> DataFrame:
     """
     legs = (
         staging.where(~F.col("cancelled").eqNullSafe(True) & ~F.col("tailnum").isin(UNKNOWN_TAILS))
-        .where(is_clock_time(F.col("crsdeptime")) & parse_flight_date(F.col("flightdate")).isNotNull())
+        .where(is_clock_time(F.col("crsdeptime")) & staged_date().isNotNull())
         .dropna(subset=["originairportcode", "destairportcode"])
         .select(*_DAY, *_LEG_ORDER)
     )
@@ -42,7 +42,7 @@ def delay_chains(staging: DataFrame, legs_per_task: int = 200_000) -> DataFrame:
         runs = _runs_by_day(legs)
     return runs.where("legs > 1").select(
         "tailnum",
-        parse_flight_date(F.col("flightdate")).alias("flightdate"),
+        staged_date().alias("flightdate"),
         "first_leg",
         F.col("originairportcode").alias("root_airport"),
         "legs",

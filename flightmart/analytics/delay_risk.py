@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import parse_flight_date
+from flightmart.functions.dates import staged_date
 from flightmart.functions.distance import distance_group
 from flightmart.functions.flags import delay_flag
 from flightmart.sources.scratch import materialize
@@ -24,7 +24,7 @@ def observed_departures(staging: DataFrame) -> DataFrame:
     """The identified, dated, flown flights whose delay is known, with a real date and the flag ``delayed``."""
     return (
         staging.where(~F.col("cancelled").eqNullSafe(True))
-        .withColumns({"flightdate": parse_flight_date(F.col("flightdate")), "delayed": delay_flag(F.col("depdelay"))})
+        .withColumns({"flightdate": staged_date(), "delayed": delay_flag(F.col("depdelay"))})
         .dropna(subset=["transactionid", "flightdate", "depdelay"])
     )
 

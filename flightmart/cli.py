@@ -7,7 +7,7 @@ from inspect import getdoc
 
 from pyspark.sql import DataFrame
 
-from flightmart.catalog import all_queries, view_reports
+from flightmart.catalog import all_queries, all_reports
 from flightmart.functions.clock import utc_now
 from flightmart.model import changes
 from flightmart.model.star import Star
@@ -127,8 +127,8 @@ def _inventory(store: Store, options: Options) -> DataFrame:
 
 
 def _report(store: Store, options: Options) -> DataFrame:
-    """run a report on the flight view"""
-    return view_reports()[options.name](Star.read(store).view())
+    """run a report on the stored star"""
+    return all_reports()[options.name](Star.read(store))
 
 
 def _sql(store: Store, options: Options) -> DataFrame:
@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--years", type=int, default=5)
     archive.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date())
     job("inventory", _inventory)
-    job("report", _report).add_argument("name", choices=view_reports(), metavar="name")
+    job("report", _report).add_argument("name", choices=all_reports(), metavar="name")
     job("sql", _sql).add_argument("statement")
 
     commands.add_parser("list", help="list the queries that run on a data folder")

@@ -1,5 +1,7 @@
 """Flight dates and their calendar attributes."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def parse_flight_date(yyyymmdd: Column) -> Column:
     )
 
 
+@cache
+def staged_date() -> Column:
+    """The date of a staged flight, read from its ``flightdate`` number."""
+    return parse_flight_date(F.col("flightdate"))
+
+
 def weekend_flag(day: Column) -> Column:
     """1 on Saturday and Sunday."""
     return flag(F.weekday(day) >= DAY_NAMES.index("Saturday"))
@@ -34,11 +42,13 @@ def iso_year(day: Column) -> Column:
     return F.year(F.date_add(day, 3 - F.weekday(day)))
 
 
-def calendar_attributes(day: Column, full_names: bool = False) -> dict[str, Column]:
-    """The calendar columns of a day, with names like 'Jan' or else 'January'.
+@cache
+def calendar_attributes(column: str, full_names: bool = False) -> dict[str, Column]:
+    """The calendar attributes of a date column, with names like 'Jan' or else 'January'.
 
     Weekdays count from 0 on Sunday, and weeks are ISO weeks.
     """
+    day = F.col(column)
     names = full_month_name(F.month(day)), full_day_name(day)
     month_name, day_name = names if full_names else (F.substring(name, 1, 3) for name in names)
     return {

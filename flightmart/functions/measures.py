@@ -19,11 +19,6 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def percent_flagged(flag: str | Column) -> Column:
-    """The percentage of a group's rows whose 0/1 flag is set."""
-    return percent(F.sum(flag), F.count("*"))
-
-
 def percent_two_places(part: Column, whole: Column) -> Column:
     """The percentage of two counts, rounded half up once, in whole-number arithmetic."""
     hundredths = F.call_function("div", part * 20000 + whole, whole * 2)

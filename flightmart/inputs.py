@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart import schemas
 from flightmart.model.facts import fact_flights
-from flightmart.model.star import flight_view
+from flightmart.model.star import Star
 from flightmart.sources.files import escape_glob
 from flightmart.sources.landing import restore_files
 from flightmart.sources.scratch import scratch_folder
@@ -39,9 +39,9 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_flights(read_staging(spark, data_dir))
 
 
-def read_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view rows of the staged flights, joined as they are read."""
-    return flight_view(read_staging(spark, data_dir))
+def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star of the staged flights, derived as it is read."""
+    return Star.derive(read_staging(spark, data_dir))
 
 
 def restore_landing_folder(spark: SparkSession, data_dir: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
-from flightmart.functions.dates import parse_flight_date
+from flightmart.functions.dates import staged_date
 from flightmart.model.dimensions import (
     AIRLINE_ATTRIBUTES,
     AIRPORT_ATTRIBUTES,
@@ -72,4 +72,4 @@ def _upsert(store: Store, table: str, updates: DataFrame, key: str) -> DataFrame
 
 
 def _dated(sightings: DataFrame) -> DataFrame:
-    return sightings.withColumn("flightdate", parse_flight_date(F.col("flightdate"))).dropna(subset="flightdate")
+    return sightings.withColumn("flightdate", staged_date()).dropna(subset="flightdate")

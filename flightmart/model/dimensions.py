@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import calendar_attributes, full_day_name, parse_flight_date, weekend_flag
+from flightmart.functions.dates import calendar_attributes, full_day_name, staged_date, weekend_flag
 from flightmart.functions.names import clean_airline_name, clean_airport_name, extract_airline_notes
 from flightmart.operators.intervals import date_spine
 from flightmart.operators.merge import merge_insert_missing
@@ -66,12 +66,12 @@ def dim_airport(staging: DataFrame) -> DataFrame:
 
 def flight_days(staging: DataFrame) -> DataFrame:
     """Every ``date`` from the first to the last valid flight date, with or without flights."""
-    return date_spine(staging, parse_flight_date(F.col("flightdate")))
+    return date_spine(staging, staged_date())
 
 
 def describe_days(days: DataFrame, full_names: bool = False) -> DataFrame:
     """The calendar dimension's rows for the given dates."""
-    return days.withColumns(calendar_attributes(F.col("date"), full_names))
+    return days.withColumns(calendar_attributes("date", full_names))
 
 
 def dim_date(staging: DataFrame, full_names: bool = False) -> DataFrame:

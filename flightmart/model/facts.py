@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.clock import MINUTES_PER_DAY, at_clock, clock_minutes, next_day_arrival, parse_hhmm
-from flightmart.functions.dates import parse_flight_date
+from flightmart.functions.dates import staged_date
 from flightmart.functions.distance import distance_group, parse_distance
 from flightmart.functions.flags import delay_flag, flag
 from flightmart.schemas import MEASURE
@@ -76,7 +76,7 @@ def _fact_columns() -> list[Column]:
     deptime, arrtime, depdelay, distance = map(F.col, ["deptime", "arrtime", "depdelay", "distance"])
     columns = {
         "transactionid": F.col("transactionid").cast("string"),
-        "flightdate": parse_flight_date(F.col("flightdate")),
+        "flightdate": staged_date(),
         "airline": F.col("airlinecode"),
         "origairport": F.col("originairportcode"),
         "destairport": F.col("destairportcode"),

@@ -1,12 +1,12 @@
 """The four tables of the star together, and the flight view over them."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
-from flightmart.functions.dates import calendar_attributes
 from flightmart.model.dimensions import AIRPORT_ATTRIBUTES, dim_airline, dim_airport, dim_date
 from flightmart.model.facts import fact_flights
 from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_FLIGHTS, FACTS, VIEW, VW_FLIGHTS
@@ -54,13 +54,29 @@ class Star:
             )
         return Star(facts, airlines, airports, calendar)
 
+    def with_stored_dimensions(self) -> "Star":
+        """The same star with its dimensions in scratch space, so that its view knows their size."""
+        dimensions = (partial(materialize, each) for each in (self.airlines, self.airports, self.calendar))
+        return Star(self.facts, *run_together(self.facts.sparkSession, *dimensions))
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Join rows that carry the three codes of a flight to its airline, origin and destination.
+
+        There are no hints: Spark broadcasts a dimension only once it has measured it as small.
+        """
+        named = rows.join(self.airlines.select("airline", "airlinename"), "airline")
+        for end in ("orig", "dest"):
+            role = {column: end + column for column in ["airport", *AIRPORT_ATTRIBUTES]}
+            named = named.join(self.airports.withColumnsRenamed(role), role["airport"])
+        return named
+
     def view(self) -> DataFrame:
         """Each fact with its airline, both airports and calendar day: the 30 columns analysts use.
 
         A fact with an unknown key is absent, and a code with several dimension rows repeats its
         flights. The integrity checks count both.
         """
-        named = _with_names(self.facts, self.airlines, self.airports)
+        named = self.with_names(self.facts)
         return named.join(self.calendar.withColumnRenamed("date", "flightdate"), "flightdate").select(*VIEW.names)
 
     def publish(self) -> DataFrame:
@@ -70,19 +86,6 @@ class Star:
         return self.facts.sparkSession.table(VW_FLIGHTS)
 
 
-def flight_view(staging: DataFrame) -> DataFrame:
-    """The rows of :meth:`Star.view` straight from staged flights, for reports without a stored star.
-
-    The facts are never written, so a report reads and converts only the columns it uses. The
-    calendar would hold every valid flight date, so its columns are computed instead of joined.
-    """
-    airlines, airports = run_together(
-        staging.sparkSession, lambda: materialize(dim_airline(staging)), lambda: materialize(dim_airport(staging))
-    )
-    named = _with_names(fact_flights(staging).dropna(subset="flightdate"), airlines, airports)
-    return named.withColumns(calendar_attributes(F.col("flightdate"))).select(*VIEW.names)
-
-
 def by_period(facts: DataFrame) -> DataFrame:
     """Add the ``PERIOD`` columns and gather each quarter's rows; Spark splits a quarter too big for a task."""
     periods = {"year": F.year("flightdate"), "quarter": F.quarter("flightdate")}
@@ -99,12 +102,3 @@ def replace_facts(store: Store, facts: DataFrame) -> DataFrame:
 def append_facts(store: Store, facts: DataFrame) -> DataFrame:
     """Add to the fact table, in the layout it has."""
     return store.append(FACT_FLIGHTS, by_period(facts) if store.partitioning(FACT_FLIGHTS) else facts)
-
-
-def _with_names(facts: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """No hints: Spark broadcasts a stored dimension while its size is under the session's threshold."""
-    named = facts.join(airlines.select("airline", "airlinename"), "airline")
-    for end in ("orig", "dest"):
-        role = airports.withColumnsRenamed({column: end + column for column in ["airport", *AIRPORT_ATTRIBUTES]})
-        named = named.join(role, f"{end}airport")
-    return named

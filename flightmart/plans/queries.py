@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
 from flightmart.ingest.load import load_staging
-from flightmart.inputs import read_facts, read_input, read_staging, read_view, restore_landing_folder
+from flightmart.inputs import read_facts, read_input, read_staging, read_star, restore_landing_folder
 from flightmart.model.facts import fact_flights
 from flightmart.model.star import Star, append_facts, replace_facts
 from flightmart.plans import build, layout, materialized, refresh
@@ -37,7 +37,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mv_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the view's rows, so that dashboards do not pay for its joins on every read."""
-    return materialized.refresh_flights_copy(scratch_store(spark), read_view(spark, data_dir))
+    view = read_star(spark, data_dir).with_stored_dimensions().view()
+    return materialized.refresh_flights_copy(scratch_store(spark), view)
 
 
 def mv_airline_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

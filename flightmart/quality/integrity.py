@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmart.functions.flags import ON_TIME_MINUTES
-from flightmart.functions.measures import mean, total
+from flightmart.functions.measures import total
 from flightmart.model.facts import fact_flights, flown, usable_zones, with_utc_times
+from flightmart.model.figures import figures_by
 from flightmart.model.star import Star
 from flightmart.operators.reshape import as_rows, side_by_side, union_all
 from flightmart.quality.profile import duplicate_keys, value_counts
@@ -139,13 +140,10 @@ def reconcile_layers(staging: DataFrame, facts: DataFrame, view: DataFrame) -> D
     return figures.select(as_rows(rows)).withColumn("passed", F.col("expected") == F.col("actual"))
 
 
-def verify_distance_bins(view: DataFrame) -> DataFrame:
-    """Each bin's size and mean distance, shortest first. A mean outside its label betrays a wrong bin."""
-    return (
-        view.groupBy("distancegroup")
-        .agg(F.count("*").alias("flights"), mean("distance").alias("avg_distance"))
-        .orderBy(F.asc_nulls_last("avg_distance"), "distancegroup")
-    )
+def verify_distance_bins(star: Star) -> DataFrame:
+    """Each bin's flights and mean distance in the view, shortest first. A mean outside its label betrays a fault."""
+    bins = figures_by(star, "distancegroup").select("distancegroup", "flights", "avg_distance")
+    return bins.orderBy(F.asc_nulls_last("avg_distance"), "distancegroup")
 
 
 def next_day_flag_audit(staging: DataFrame, airport_zones: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.clock import parse_hhmm
-from flightmart.functions.dates import parse_flight_date
+from flightmart.functions.dates import staged_date
 from flightmart.functions.distance import distance_group, parse_distance
 from flightmart.functions.names import clean_airline_name, clean_airport_name, extract_airline_notes
 from flightmart.operators.reshape import side_by_side, union_all
@@ -75,7 +75,7 @@ def impossible_values(staging: DataFrame, floor: int = EARLIEST_POSSIBLE_DELAY)
 
 def date_format_profile(staging: DataFrame) -> DataFrame:
     """Each raw flight date, how often it occurs and what it is read as."""
-    return value_counts(staging, "flightdate").withColumn("parsed_date", parse_flight_date(F.col("flightdate")))
+    return value_counts(staging, "flightdate").withColumn("parsed_date", staged_date())
 
 
 def time_format_profile(staging: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.ingest.load import load_staging
-from flightmart.inputs import read_input, read_staging, read_view
+from flightmart.inputs import read_input, read_staging, read_star
 from flightmart.model.dimensions import dim_airline, dim_airport
-from flightmart.model.star import Star
 from flightmart.quality import gate, integrity, profile, scorecards
 from flightmart.sources.scratch import scratch_store
 
@@ -87,22 +86,22 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the star that break its declared keys, required columns and text lengths."""
-    return integrity.check_table_contract(Star.derive(read_staging(spark, data_dir)))
+    return integrity.check_table_contract(read_star(spark, data_dir))
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the facts without an airline, airport or date, which explains a view with too few rows."""
-    return integrity.orphan_counts(Star.derive(read_staging(spark, data_dir)))
+    return integrity.orphan_counts(read_star(spark, data_dir))
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes with several dimension rows, which explains a view with too many rows."""
-    return integrity.dimension_key_conflicts(Star.derive(read_staging(spark, data_dir)))
+    return integrity.dimension_key_conflicts(read_star(spark, data_dir))
 
 
 def verify_distance_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each distance bin's mean distance, which has to lie within its label."""
-    return integrity.verify_distance_bins(read_view(spark, data_dir))
+    return integrity.verify_distance_bins(read_star(spark, data_dir))
 
 
 def next_day_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightmart.functions.clock import is_clock_time
-from flightmart.functions.dates import parse_flight_date
+from flightmart.functions.dates import staged_date
 from flightmart.functions.distance import parse_distance
 from flightmart.schemas import STAGING, TEXT
 
@@ -23,7 +23,7 @@ def is_readable(column: str) -> Column:
     """Whether the value is there and survives its conversion for the fact table. Never null."""
     value = F.col(column)
     if column == "flightdate":
-        return parse_flight_date(value).isNotNull()
+        return staged_date().isNotNull()
     if column in ("deptime", "arrtime"):
         return is_clock_time(value).eqNullSafe(True)
     if column == "distance":

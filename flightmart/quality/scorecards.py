@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import parse_flight_date
+from flightmart.functions.dates import staged_date
 from flightmart.functions.distance import parse_distance
 from flightmart.functions.measures import percent, total
 from flightmart.operators.reshape import as_rows, side_by_side
@@ -58,7 +58,7 @@ def validity_scorecard(staging: DataFrame, first_day: date, last_day: date) -> D
     """
     distance = F.col("distance")
     valid = {
-        "flightdate": parse_flight_date(F.col("flightdate")).between(first_day, last_day),
+        "flightdate": staged_date().between(first_day, last_day),
         "deptime": is_readable("deptime"),
         "arrtime": is_readable("arrtime"),
         "depdelay": ~is_outlier("depdelay"),

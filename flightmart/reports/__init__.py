@@ -1,6 +1,5 @@
-"""Reports on the flight view.
+"""Reports on the flights of the view. Each takes a star, stored or derived on the fly.
 
-Each is a function of the view's rows, so it runs on the published view, on its stored copy or on
-any part of either. All of them aggregate before they shuffle; a window only ever sees that result.
 A flight is delayed if it left more than 15 minutes late, and on time if its delay is unknown.
+Windows here only ever see finished figures: one row per airline, airport, month or distance bin.
 """

@@ -4,59 +4,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.clock import clock_hour
-from flightmart.functions.measures import exact_share, mean, percent
+from flightmart.functions.measures import exact_share
 from flightmart.model.facts import flown
+from flightmart.model.figures import figures_by, regroup
+from flightmart.model.star import Star
 
 
-def airport_delay_ranking(flights: DataFrame, more_than: int = 100) -> DataFrame:
+def airport_delay_ranking(star: Star, more_than: int = 100) -> DataFrame:
     """The origins of ``more_than`` so many flown flights, ranked from least punctual; equal shares tie."""
-    count, delayed = F.col("flights"), F.col("delayed")
-    worst_first = Window.orderBy(exact_share(delayed, count).desc())
+    worst_first = Window.orderBy(exact_share(F.col("delayed"), F.col("flights")).desc())
     return (
-        flown(flights)
-        .groupBy("origairport")
-        .agg(F.count("*").alias("flights"), F.sum("depdelaygt15").alias("delayed"), mean("depdelay").alias("avg_delay"))
-        .where(count > more_than)
-        .select(
-            "origairport",
-            "flights",
-            percent(delayed, count).alias("pct_delayed"),
-            "avg_delay",
-            F.rank().over(worst_first).alias("delay_rank"),
-        )
+        figures_by(star, "origairport", flown_only=True)
+        .where(F.col("flights") > more_than)
+        .select("origairport", "flights", "pct_delayed", "avg_delay", F.rank().over(worst_first).alias("delay_rank"))
     )
 
 
-def hub_vs_spoke(flights: DataFrame, hubs: int = 10) -> DataFrame:
+def hub_vs_spoke(star: Star, hubs: int = 10) -> DataFrame:
     """The flights from the busiest origins against those from all others."""
-    origins = flights.groupBy("origairport").agg(
-        F.count("*").alias("departures"),
-        F.sum("depdelaygt15").alias("delayed"),
-        F.sum("cancelled").alias("cancelled"),
-        F.sum(F.col("depdelay").cast("double")).alias("delay_minutes"),
-        F.count("depdelay").alias("known_delays"),
-    )
-    is_hub = F.row_number().over(Window.orderBy(F.desc("departures"), "origairport")) <= hubs
-    departures = F.sum("departures")
-    return (
-        origins.withColumn("airport_class", F.when(is_hub, "hub").otherwise("spoke"))
-        .groupBy("airport_class")
-        .agg(
-            F.count("*").alias("airports"),
-            departures.alias("flights"),
-            percent(F.sum("delayed"), departures).alias("pct_delayed"),
-            F.try_divide(F.sum("delay_minutes"), F.sum("known_delays")).alias("avg_delay"),
-            percent(F.sum("cancelled"), departures).alias("pct_cancelled"),
-        )
+    is_hub = F.row_number().over(Window.orderBy(F.desc("flights"), "origairport")) <= hubs
+    origins = (
+        figures_by(star, "origairport")
+        .withColumn("airport_class", F.when(is_hub, "hub").otherwise("spoke"))
+        .withColumn("airports", F.count("*").over(Window.partitionBy("airport_class")))
     )
+    classes = regroup(origins, "airport_class", "airports")
+    return classes.select("airport_class", "airports", "flights", "pct_delayed", "avg_delay", "pct_cancelled")
 
 
-def airport_peak_hours(facts: DataFrame) -> DataFrame:
+def airport_peak_hours(star: Star) -> DataFrame:
     """Each airport's take-offs and landings per year, and the earliest of its busiest local hours.
 
-    It needs no names, so it takes the facts and also counts the flights that miss the view.
+    It needs no names, so facts that miss the view count too.
     """
-    flights = flown(facts)
+    flights = flown(star.facts)
     departures = flights.select("origairport", "flightdate", clock_hour(F.col("deptime")))
     arrivals = flights.select("destairport", F.date_add("flightdate", "nextdayarr"), clock_hour(F.col("arrtime")))
     slot = ["airport", "day", "hour"]

@@ -3,49 +3,42 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.functions.measures import mean, percent_flagged, percent_two_places
+from flightmart.functions.measures import percent_two_places
+from flightmart.model.figures import figures_by
+from flightmart.model.star import Star
 
 
-def delay_by_distance(flights: DataFrame) -> DataFrame:
+def delay_by_distance(star: Star) -> DataFrame:
     """The mean departure delay of each bin, highest first."""
-    return (
-        flights.groupBy("distancegroup")
-        .agg(mean("depdelay").alias("avg_delay"))
-        .orderBy(F.desc_nulls_first("avg_delay"), "distancegroup")
-    )
+    bins = figures_by(star, "distancegroup").select("distancegroup", "avg_delay")
+    return bins.orderBy(F.desc_nulls_first("avg_delay"), "distancegroup")
 
 
-def distance_distribution(flights: DataFrame) -> DataFrame:
+def distance_distribution(star: Star) -> DataFrame:
     """Each bin's share of all flights, from the shortest bin to the longest."""
     share = percent_two_places(F.col("flights"), F.sum("flights").over(Window.partitionBy()))
     return (
-        flights.groupBy("distancegroup")
-        .agg(F.count("*").alias("flights"), mean("distance").alias("miles"))
+        figures_by(star, "distancegroup")
         .withColumn("pct_of_total", share)
-        .orderBy(F.asc_nulls_last("miles"), "distancegroup")
-        .drop("miles")
+        .orderBy(F.asc_nulls_last("avg_distance"), "distancegroup")
+        .select("distancegroup", "flights", "pct_of_total")
     )
 
 
-def distance_segmentation(flights: DataFrame) -> DataFrame:
+def distance_segmentation(star: Star) -> DataFrame:
     """Volume, delays and cancellations of each bin, in the text order of the labels."""
     return (
-        flights.groupBy("distancegroup")
-        .agg(
-            F.count("*").alias("flights"),
-            mean("depdelay").alias("avg_delay"),
-            F.sum("cancelled").alias("cancellations"),
-            percent_flagged("depdelaygt15").alias("pct_delayed"),
-        )
+        figures_by(star, "distancegroup")
+        .select("distancegroup", "flights", "avg_delay", "cancellations", "pct_delayed")
         .orderBy(F.asc_nulls_last("distancegroup"))
     )
 
 
-def cancellation_by_distance(flights: DataFrame) -> DataFrame:
+def cancellation_by_distance(star: Star) -> DataFrame:
     """The cancellation rate of each bin, highest first."""
     return (
-        flights.groupBy("distancegroup")
-        .agg(F.count("*").alias("total_flights"), F.sum("cancelled").alias("cancelled"))
+        figures_by(star, "distancegroup")
+        .selectExpr("distancegroup", "flights AS total_flights", "cancellations AS cancelled")
         .withColumn("cancellation_rate", percent_two_places(F.col("cancelled"), F.col("total_flights")))
         .orderBy(F.desc("cancellation_rate"), "distancegroup")
     )

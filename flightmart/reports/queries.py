@@ -2,136 +2,135 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.inputs import read_facts, read_staging, read_view
-from flightmart.model.dimensions import flight_days
+from flightmart.inputs import read_star
 from flightmart.reports import airlines, airports, distances, routes, trends
 
 
 def airline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: each airline's volume, delays, cancellations and mean distance, busiest first."""
-    return airlines.airline_summary(read_view(spark, data_dir))
+    return airlines.airline_summary(read_star(spark, data_dir))
 
 
 def airline_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the airlines from most to least punctual."""
-    return airlines.airline_on_time(read_view(spark, data_dir))
+    return airlines.airline_on_time(read_star(spark, data_dir))
 
 
 def daily_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality per airline and day, as the on-time dashboard plots it."""
-    return airlines.daily_on_time(read_view(spark, data_dir))
+    return airlines.daily_on_time(read_star(spark, data_dir))
 
 
 def worst_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the least punctual airlines, leaving out those too small to judge."""
-    return airlines.worst_airlines(read_view(spark, data_dir))
+    return airlines.worst_airlines(read_star(spark, data_dir))
 
 
 def arrival_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each airline's arrivals beside its departures, to see who makes up time in the air."""
-    return airlines.arrival_on_time(read_view(spark, data_dir))
+    return airlines.arrival_on_time(read_star(spark, data_dir))
 
 
 def haul_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which airlines fly short routes and which fly long ones."""
-    return airlines.haul_mix(read_view(spark, data_dir))
+    return airlines.haul_mix(read_star(spark, data_dir))
 
 
 def airline_vs_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each airline's delay and cancellation rates against those of all flights."""
-    return airlines.airline_vs_industry(read_view(spark, data_dir))
+    return airlines.airline_vs_industry(read_star(spark, data_dir))
 
 
 def airport_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the airports by how often flights leave them late."""
-    return airports.airport_delay_ranking(read_view(spark, data_dir))
+    return airports.airport_delay_ranking(read_star(spark, data_dir))
 
 
 def hub_vs_spoke(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the ten busiest airports run better or worse than the rest."""
-    return airports.hub_vs_spoke(read_view(spark, data_dir))
+    return airports.hub_vs_spoke(read_star(spark, data_dir))
 
 
 def airport_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each airport's yearly traffic and busiest hour, which its capacity has to meet."""
-    return airports.airport_peak_hours(read_facts(spark, data_dir))
+    return airports.airport_peak_hours(read_star(spark, data_dir))
 
 
 def route_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every route with its cities, frequency, distance and cancellations, for network planning."""
-    return routes.route_analysis(read_view(spark, data_dir))
+    return routes.route_analysis(read_star(spark, data_dir))
 
 
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten routes with most flights."""
-    return routes.busiest_routes(read_view(spark, data_dir))
+    return routes.busiest_routes(read_star(spark, data_dir))
 
 
 def red_eye_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routes that keep crews flying past midnight."""
-    return routes.red_eye_routes(read_view(spark, data_dir))
+    return routes.red_eye_routes(read_star(spark, data_dir))
 
 
 def delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which routes flights leave and arrive late."""
-    return routes.delay_by_route(read_view(spark, data_dir))
+    return routes.delay_by_route(read_star(spark, data_dir))
 
 
 def high_cancellation_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the twenty routes on which a flight is most likely to be cancelled."""
-    return routes.high_cancellation_routes(read_view(spark, data_dir))
+    return routes.high_cancellation_routes(read_star(spark, data_dir))
 
 
 def delay_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which lengths of flight leave latest."""
-    return distances.delay_by_distance(read_view(spark, data_dir))
+    return distances.delay_by_distance(read_star(spark, data_dir))
 
 
 def distance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how flights spread over the distance bins."""
-    return distances.distance_distribution(read_view(spark, data_dir))
+    return distances.distance_distribution(read_star(spark, data_dir))
 
 
 def distance_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the distance bins in volume, delays and cancellations."""
-    return distances.distance_segmentation(read_view(spark, data_dir))
+    return distances.distance_segmentation(read_star(spark, data_dir))
 
 
 def cancellation_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which lengths of flight are cancelled most."""
-    return distances.cancellation_by_distance(read_view(spark, data_dir))
+    return distances.cancellation_by_distance(read_star(spark, data_dir))
 
 
 def calendar_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and mean delay for drilling down from year to quarter to month."""
-    return trends.calendar_series(read_view(spark, data_dir))
+    return trends.calendar_series(read_star(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow volume, delay and cancellations from month to month."""
-    return trends.monthly_trend(read_view(spark, data_dir))
+    return trends.monthly_trend(read_star(spark, data_dir))
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give management each month's three key figures beside last year's, which takes the season out of them."""
-    return trends.monthly_kpis(read_view(spark, data_dir))
+    return trends.monthly_kpis(read_star(spark, data_dir))
 
 
 def quarterly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow punctuality from quarter to quarter."""
-    return trends.quarterly_on_time(read_view(spark, data_dir))
+    return trends.quarterly_on_time(read_star(spark, data_dir))
 
 
 def weekly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each week's working days with its weekend."""
-    return trends.weekly_pattern(read_view(spark, data_dir))
+    return trends.weekly_pattern(read_star(spark, data_dir))
 
 
 def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how delays build up over the day."""
-    return trends.delay_by_hour(read_view(spark, data_dir))
+    return trends.delay_by_hour(read_star(spark, data_dir))
 
 
 def daily_series_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the flights of every calendar day, so that days without any stand out."""
-    return trends.daily_series_with_gaps(read_facts(spark, data_dir), flight_days(read_staging(spark, data_dir)))
+    return trends.daily_series_with_gaps(read_star(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.inputs import input_path, read_staging, restore_landing_folder
+from flightmart.inputs import input_path, read_star, restore_landing_folder
 from flightmart.model.star import Star
 from flightmart.sources.scratch import scratch_store
 from flightmart.streaming import loads, monitors
@@ -12,7 +12,7 @@ from flightmart.streaming.sources import delivery_stream, landing_stream
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, stream the feed's new flights into it, and return the view that results."""
     store = scratch_store(spark)
-    Star.derive(read_staging(spark, data_dir)).save(store)
+    read_star(spark, data_dir).save(store)
     loads.follow_deliveries(_deliveries(spark, data_dir), store).awaitTermination()
     return Star.read(store).publish()
 

@@ -65,7 +65,7 @@ def test_dates_parse_exactly_when_python_knows_them(evaluate, configure, ansi):
 
 def test_calendar_attributes_agree_with_python(evaluate):
     days = [date(2019, 12, 20) + timedelta(days=n) for n in range(400)]
-    found = evaluate(lambda day: F.struct(*dates.calendar_attributes(day).values(), dates.iso_year(day)), days, "date")
+    found = evaluate(lambda day: F.struct(*dates.calendar_attributes("c0").values(), dates.iso_year(day)), days, "date")
     for day, attributes in zip(days, found):
         iso_year, week, weekday = day.isocalendar()
         months = (day.year, (day.month + 2) // 3, day.month, f"{day:%b}", day.day)

@@ -4,11 +4,14 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from flightmart.inputs import read_star
 from flightmart.model import changes
 from flightmart.model.dimensions import dim_airline, dim_airport
 from flightmart.model.facts import fact_flights, with_duration, with_utc_times
-from flightmart.model.star import Star, flight_view
+from flightmart.model.figures import figures_by
+from flightmart.model.star import Star
 from flightmart.schemas import AIRPORT_ZONES, DIM_AIRLINE, DIM_AIRPORT, FACTS
 from tests.builders import delivered, delivery, flight, frame, staged
 from tests.compare import assert_same_rows, rows
@@ -38,7 +41,14 @@ def test_the_view_drops_orphans_and_repeats_renamed_codes(spark, store):
     )
     Star.derive(flights).save(store).publish()
     assert rows(spark.sql("SELECT transactionid FROM vw_flights")) == [("1",), ("1",), ("2",), ("2",), ("3",)]
-    assert_same_rows(flight_view(flights), spark.table("vw_flights"))
+
+
+@pytest.mark.parametrize("keys", [["origstate", "dayname"], ["airline", "destcity", "nextdayarr"]])
+def test_summing_before_the_joins_gives_the_figures_of_the_view(spark, awkward_dir, keys):
+    star = read_star(spark, awkward_dir)
+    figures = {"flights": "count(*)", "pct_delayed": "100 * avg(depdelaygt15)", "avg_distance": "avg(double(distance))"}
+    grouped_view = star.view().groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
+    assert_same_rows(figures_by(star, *keys).select(*keys, *figures), grouped_view)
 
 
 def test_durations_allow_for_midnight(spark):

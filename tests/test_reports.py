@@ -2,14 +2,14 @@
 
 import pytest
 
-from flightmart.model.star import flight_view
+from flightmart.model.star import Star
 from flightmart.reports import airlines, airports, routes
 from tests.builders import flight, staged
 from tests.compare import rows
 
 
 @pytest.fixture(scope="module")
-def view(spark):
+def star(spark):
     def departures(code, punctual, late, cancelled, distance):
         ordinary = flight(airline=code, origin=code, distance=distance)
         delayed, not_flown = ordinary | {"depdelay": 20}, ordinary | {"cancelled": True}
@@ -22,27 +22,27 @@ def view(spark):
         *departures("D", 0, 100, 25, "?"),
         *departures("E", 0, 0, 9, "?"),
     ]
-    return flight_view(staged(spark, *flights))
+    return Star.derive(staged(spark, *flights))
 
 
-def test_an_airline_needs_more_than_a_hundred_flown_flights_to_be_judged(view):
-    assert [row.airlinename for row in airlines.worst_airlines(view).collect()] == ["Kite A", "Kite B", "Kite C"]
+def test_an_airline_needs_more_than_a_hundred_flown_flights_to_be_judged(star):
+    assert [row.airlinename for row in airlines.worst_airlines(star).collect()] == ["Kite A", "Kite B", "Kite C"]
 
 
-def test_equal_shares_tie_and_leave_a_gap(view):
-    assert rows(airports.airport_delay_ranking(view), "origairport", "delay_rank") == [("A", 1), ("B", 1), ("C", 3)]
+def test_equal_shares_tie_and_leave_a_gap(star):
+    assert rows(airports.airport_delay_ranking(star), "origairport", "delay_rank") == [("A", 1), ("B", 1), ("C", 3)]
 
 
-def test_the_busier_route_wins_a_tie_and_tiny_routes_do_not_compete(view):
-    worst = routes.high_cancellation_routes(view, top=3)
+def test_the_busier_route_wins_a_tie_and_tiny_routes_do_not_compete(star):
+    worst = routes.high_cancellation_routes(star, top=3)
     assert rows(worst, "position", "origairport") == [(1, "B"), (2, "D"), (3, "C")]
 
 
-def test_the_smaller_code_wins_the_last_place_among_the_hubs(view):
-    classes = rows(airports.hub_vs_spoke(view, hubs=3), "airport_class", "airports", "pct_delayed")
+def test_the_smaller_code_wins_the_last_place_among_the_hubs(star):
+    classes = rows(airports.hub_vs_spoke(star, hubs=3), "airport_class", "airports", "pct_delayed")
     assert classes == [("hub", 3, pytest.approx(100 * 202 / 482)), ("spoke", 2, 0)]
 
 
-def test_long_haul_starts_above_fifteen_hundred_miles(view):
-    hauls = rows(airlines.haul_mix(view), "airlinename", "haul")
+def test_long_haul_starts_above_fifteen_hundred_miles(star):
+    hauls = rows(airlines.haul_mix(star), "airlinename", "haul")
     assert hauls == [("Kite A", "short"), ("Kite B", "long"), ("Kite C", "short")]

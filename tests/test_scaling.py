@@ -64,13 +64,13 @@ def test_the_view_does_not_shuffle_the_facts(star):
 
 def test_dimensions_over_the_threshold_are_not_broadcast(star, sample_dir, configure):
     configure(NOTHING_IS_SMALL)
-    report = airline_summary(star.view())
+    report = airline_summary(star)
     assert_matches_spec(report, "airline_summary", sample_dir)
     assert "Broadcast" not in plan(report)
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter(star):
-    steps = plan(daily_on_time(star.view()), "formatted")
+    steps = plan(daily_on_time(star), "formatted")
     assert "EqualTo(cancelled,0)" in steps
     assert not re.search("distance|transactionid|airportname", steps)
 

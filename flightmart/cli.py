@@ -115,6 +115,12 @@ def _cluster(store: Store, options: Options) -> DataFrame:
     return layout.clustering_report(layout.cluster_by_date(store))
 
 
+def _compact(store: Store, options: Options) -> DataFrame:
+    """merge the small files that appends have left in a table"""
+    layout.compact(store, options.table, *options.order_by)
+    return layout.table_inventory(store)
+
+
 def _archive(store: Store, options: Options) -> DataFrame:
     """move old flights from the fact table to the archive"""
     layout.archive_old_rows(store, options.as_of, options.years)
@@ -170,6 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     job("materialize", _materialize)
     job("partition", _partition)
     job("cluster", _cluster)
+    compact = job("compact", _compact)
+    compact.add_argument("table")
+    compact.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     archive = job("archive", _archive)
     archive.add_argument("--years", type=int, default=5)
     archive.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date())

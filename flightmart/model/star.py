@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.model.dimensions import AIRPORT_ATTRIBUTES, dim_airline, dim_airport, dim_date
 from flightmart.model.facts import fact_flights
-from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_FLIGHTS, FACTS, VIEW, VW_FLIGHTS
+from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_ARCHIVE, FACT_FLIGHTS, FACTS, VIEW, VW_FLIGHTS
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
 
@@ -93,10 +93,15 @@ def by_period(facts: DataFrame) -> DataFrame:
 
 
 def replace_facts(store: Store, facts: DataFrame) -> DataFrame:
-    """Create or replace the fact table. Once partitioned by period, it stays so."""
-    layout = store.partitioning(FACT_FLIGHTS)
-    arranged = by_period(facts) if layout else facts
-    return store.replace(FACT_FLIGHTS, arranged, columns=[*FACTS.names, *layout], partition_by=layout).drop(*PERIOD)
+    """Create or replace the fact table with all flights there are. Once partitioned by period, it stays so.
+
+    That includes the archived ones, so the archive starts anew and no flight is in both tables.
+    """
+    with store.edit() as draft:
+        draft.forget(FACT_ARCHIVE)
+        layout = draft.partitioning(FACT_FLIGHTS)
+        arranged = by_period(facts) if layout else facts
+        return draft.replace(FACT_FLIGHTS, arranged, columns=[*FACTS.names, *layout], partition_by=layout).drop(*PERIOD)
 
 
 def append_facts(store: Store, facts: DataFrame) -> DataFrame:

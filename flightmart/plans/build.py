@@ -9,7 +9,7 @@ from flightmart.ingest.load import load_staging
 from flightmart.model.star import Star
 from flightmart.quality.integrity import inspection_samples, reconcile_layers
 from flightmart.quality.profile import profile_staging
-from flightmart.schemas import STG_FLIGHTS
+from flightmart.schemas import FACT_ARCHIVE, STG_FLIGHTS
 from flightmart.sources.landing import read_lines
 from flightmart.sources.store import Store
 
@@ -40,7 +40,8 @@ def build_warehouse(spark: SparkSession, landing: str, warehouse: str) -> DataFr
 
 def validate_warehouse(store: Store, staging: DataFrame, star: Star, view: DataFrame) -> DataFrame:
     """Reconcile staging, facts and view; store and return the checks, and store extracts to read by eye."""
-    findings = {VALIDATION: reconcile_layers(staging, star.facts, view)} | inspection_samples(star, view)
+    archived = store.read(FACT_ARCHIVE).count() if FACT_ARCHIVE in store else 0
+    findings = {VALIDATION: reconcile_layers(staging, star.facts, view, archived)} | inspection_samples(star, view)
     with store.edit() as draft:
         run_together(store.spark, *(partial(draft.replace, table, rows) for table, rows in findings.items()))
         return draft.read(VALIDATION)

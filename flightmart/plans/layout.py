@@ -10,11 +10,10 @@ from flightmart.functions.measures import total
 from flightmart.model.star import PERIOD, by_period
 from flightmart.operators.intervals import with_overlaps
 from flightmart.operators.reshape import union_all
-from flightmart.schemas import FACT_FLIGHTS, FACTS
+from flightmart.schemas import FACT_ARCHIVE, FACT_FLIGHTS, FACTS
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
 
-FACT_ARCHIVE = "fact_flights_archive"
 FACT_SEARCH = "fact_flights_search"
 
 # A Bloom filter on the ids of each row group, sized by Parquet for up to about seven million of them.
@@ -25,12 +24,16 @@ _ID_BLOOM_FILTER = {
 }
 
 
+def compact(store: Store, table: str, *order: str) -> DataFrame:
+    """Rewrite a table that many appends have scattered as full-sized files, sorted across them by ``order``."""
+    with store.edit() as draft:
+        layout = draft.partitioning(table)
+        return draft.replace(table, _in_order(draft.read(table), *layout, *order), partition_by=layout)
+
+
 def cluster_by_date(store: Store) -> DataFrame:
     """Rewrite the fact table in date order, so that two files share at most a boundary date."""
-    with store.edit() as draft:
-        layout = draft.partitioning(FACT_FLIGHTS)
-        ordered = _in_order(draft.read(FACT_FLIGHTS), *layout, "flightdate")
-        return draft.replace(FACT_FLIGHTS, ordered, partition_by=layout)
+    return compact(store, FACT_FLIGHTS, "flightdate")
 
 
 def clustering_report(facts: DataFrame, unit: str | Column = "_metadata.file_path") -> DataFrame:

@@ -13,7 +13,7 @@ from flightmart.model.facts import fact_flights
 from flightmart.model.star import Star, append_facts, replace_facts
 from flightmart.plans import build, layout, materialized, refresh
 from flightmart.plans.increment import new_flights
-from flightmart.schemas import FACT_FLIGHTS, STG_FLIGHTS
+from flightmart.schemas import FACT_ARCHIVE, FACT_FLIGHTS, STG_FLIGHTS
 from flightmart.sources.scratch import scratch_folder, scratch_store
 
 
@@ -93,7 +93,7 @@ def archive_old_rows(spark: SparkSession, data_dir: str, as_of: date = date(2025
     replace_facts(store, read_facts(spark, data_dir))
     layout.archive_old_rows(store, as_of)
     live = store.read(FACT_FLIGHTS).withColumn("store", F.lit("live"))
-    return live.unionByName(store.read(layout.FACT_ARCHIVE).withColumn("store", F.lit("archive")))
+    return live.unionByName(store.read(FACT_ARCHIVE).withColumn("store", F.lit("archive")))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,8 +115,11 @@ def dimension_key_conflicts(star: Star) -> DataFrame:
     )
 
 
-def reconcile_layers(staging: DataFrame, facts: DataFrame, view: DataFrame) -> DataFrame:
-    """Six checks with their expected and actual figures: row counts, ids, derived flags and view columns."""
+def reconcile_layers(staging: DataFrame, facts: DataFrame, view: DataFrame, archived: int = 0) -> DataFrame:
+    """Six checks with their expected and actual figures: row counts, ids, derived flags and view columns.
+
+    ``archived`` is the number of staged flights that have left the facts on purpose.
+    """
     figures = side_by_side(
         staging.agg(F.count("*").alias("staged")),
         facts.agg(F.count("*").alias("facts"), F.count_distinct("transactionid").alias("ids")),
@@ -129,7 +132,7 @@ def reconcile_layers(staging: DataFrame, facts: DataFrame, view: DataFrame) -> D
         ),
     )
     checks = {
-        "fact_count": (F.col("staged"), F.col("facts")),
+        "fact_count": (F.col("staged") - archived, F.col("facts")),
         "view_count": (F.col("facts"), F.col("viewed")),
         "unique_ids": (F.col("facts"), F.col("ids")),
         "delay_flag": (F.col("late"), F.col("flagged_late")),

@@ -41,9 +41,9 @@ def field_at(fields: Column, index: int) -> Column:
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the typed staging columns to each line, and the reason if it does not fit them.
 
-    ``reason`` is null for a good line and 'bad_shape' for broken quoting or a wrong number of
-    fields. Otherwise it is 'bad_boolean', 'bad_number' or 'out_of_range', and ``column_name`` and
-    ``bad_value`` show the leftmost field at fault.
+    ``reason`` is null for a good line, 'bad_encoding' if it is not UTF-8, and 'bad_shape' for broken
+    quoting or a wrong number of fields. Otherwise it is 'bad_boolean', 'bad_number' or
+    'out_of_range', and ``column_name`` and ``bad_value`` show the leftmost field at fault.
     """
     for step in _parsing_steps():
         lines = lines.withColumns(step)
@@ -62,7 +62,8 @@ def _parsing_steps() -> list[dict[str, Column]]:
     unquoted = F.when(~has_quotes, fields).when(F.array_join(fields, "|") == line, F.transform(fields, _unquote))
     without_value = F.array(*(F.when(F.isnull(column.name), index) for index, column in typed.items()))
     reason = (
-        F.when(fields.isNull(), "bad_shape")
+        F.when(~F.is_valid_utf8(line), "bad_encoding")
+        .when(fields.isNull(), "bad_shape")
         .when(fault.isin([index for index, column in typed.items() if column.dataType == BOOLEAN]), "bad_boolean")
         .when(bad_value.rlike(NUMBER), "out_of_range")
         .when(fault.isNotNull(), "bad_number")
@@ -76,7 +77,7 @@ def _parsing_steps() -> list[dict[str, Column]]:
             **{column.name: field_at(fields, index) for index, column in texts.items()},
         },
         {"column_name": pick(STAGING.names, fault), "bad_value": F.get(fields, fault)},
-        {"reason": reason},
+        {"reason": reason, "line": F.make_valid_utf8(line)},
     ]
 
 

@@ -25,7 +25,10 @@ def follow_deliveries(deliveries: DataFrame, store: Store, every: str | None = N
 
 
 def follow_landing_files(arrivals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Load each file of a landing stream as a bulk load would, and append its facts with their file_name."""
+    """Load each file of a landing stream as a bulk load would, and append its facts with their file_name.
+
+    The facts go to ``LANDED_FACTS``. A star in the same store takes them over from staging when it is next rebuilt.
+    """
 
     def load_files(draft: Store, batch: DataFrame) -> None:
         # Spark repeats the files of a batch if one of their names looks like a glob pattern.

@@ -20,8 +20,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_spec(result: DataFrame, name: str, data_dir: str, ordered: bool = False) -> None:
-    assert_same_table(result.toArrow(), run_sql(spec_sql(name), data_dir), ordered)
+def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(spec_sql(name), data_dir))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

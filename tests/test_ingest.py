@@ -105,6 +105,22 @@ def test_an_outsized_file_is_spread_and_keeps_its_line_numbers(spark, tmp_path):
     assert lines.where("file_name = 'big.gz'").selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_windows_line_ends_load_but_another_encoding_does_not(spark, store, tmp_path):
+    text = "\r\n".join([HEADER, line(1), line(2, tailnum="é"), line(3)])
+    (tmp_path / "a.gz").write_bytes(gzip.compress(text.encode("latin-1")))
+    load = load_staging(store, landing.read_lines(spark, str(tmp_path / "a.gz")))
+    assert rows(load.rows, "transactionid", "distance") == [(1, "415 miles"), (3, "415 miles")]
+    assert rows(load.rejects, "reason", "line") == [("bad_encoding", line(2, tailnum="\ufffd"))]
+
+
+def test_a_truncated_file_fails_the_load_instead_of_passing_for_complete(spark, store, tmp_path):
+    whole = gzip.compress("\n".join(map(line, range(500))).encode())
+    (tmp_path / "a.gz").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(Exception, match="a.gz"):
+        load_staging(store, landing.read_lines(spark, str(tmp_path / "a.gz")))
+    assert store.tables() == []
+
+
 def test_the_listing_describes_each_restored_file(spark, awkward_dir):
     listed = queries.list_landing_files(spark, awkward_dir)
     sizes = "FROM flight_lines SELECT file_name, count() line_count, sum(strlen(line) + 1)::INT8 text_bytes GROUP BY 1"

@@ -10,7 +10,7 @@ from flightmart.model.star import PERIOD, Star, append_facts, replace_facts
 from flightmart.plans import build, layout, materialized, publish, queries
 from flightmart.plans.increment import add_new_flights
 from flightmart.plans.refresh import full_refresh
-from flightmart.schemas import DIM_AIRLINE, FACT_FLIGHTS, STG_FLIGHTS
+from flightmart.schemas import DIM_AIRLINE, FACT_ARCHIVE, FACT_FLIGHTS, STG_FLIGHTS
 from tests.builders import delivered, delivery, flight, land, line, staged
 from tests.compare import assert_same_rows, rows
 from tests.failures import stopped_before_publishing
@@ -89,14 +89,33 @@ def test_archiving_moves_each_old_flight_exactly_once(spark, store):
     recent_files = {path for path in store.read(FACT_FLIGHTS).inputFiles() if "year=2024" in path}
     with stopped_before_publishing():
         layout.archive_old_rows(store, date(2025, 2, 1))
-    assert (store.read(FACT_FLIGHTS).count(), layout.FACT_ARCHIVE in store) == (5, False)
+    assert (store.read(FACT_FLIGHTS).count(), FACT_ARCHIVE in store) == (5, False)
     for _ in range(2):
         layout.archive_old_rows(store, date(2025, 2, 1))
-        assert rows(store.read(layout.FACT_ARCHIVE), "transactionid") == [("0",), ("1",)]
+        assert rows(store.read(FACT_ARCHIVE), "transactionid") == [("0",), ("1",)]
         assert rows(store.read(FACT_FLIGHTS), "transactionid") == [("2",), ("3",), ("4",)]
     assert recent_files < set(store.read(FACT_FLIGHTS).inputFiles())
 
 
+def test_neither_a_resend_nor_a_rebuild_doubles_an_archived_flight(spark, store):
+    flights = store.replace(STG_FLIGHTS, staged(spark, flight(1, flightdate=20150101), flight(2)))
+    for _ in range(2):
+        Star.derive(flights).save(store)
+        layout.archive_old_rows(store, date(2025, 2, 1))
+    add_new_flights(store, delivered(spark, delivery(1, 1)))
+    star = Star.read(store)
+    assert (rows(store.read(FACT_ARCHIVE), "transactionid"), rows(star.facts, "transactionid")) == ([("1",)], [("2",)])
+    assert all(check.passed for check in build.validate_warehouse(store, flights, star, star.view()).collect())
+
+
+def test_compacting_merges_appended_batches(spark, store):
+    for start in (4, 0, 2):
+        store.append("numbers", spark.range(start, start + 2))
+    layout.compact(store, "numbers", "id")
+    assert len(store.read("numbers").inputFiles()) == 1
+    assert [row.id for row in store.read("numbers").collect()] == list(range(6))
+
+
 def test_a_partitioned_fact_table_stays_partitioned(spark, store):
     flights = store.replace(STG_FLIGHTS, staged(spark, flight(1)))
     layout.partition_by_period(store, fact_flights(flights))

@@ -40,6 +40,12 @@ def test_a_repaired_load_is_released_without_touching_other_days(spark, store):
     assert days(gate.VERDICTS) == [(1, 11), (2, 11), (3, 11)]
 
 
+def test_gating_a_clean_load_twice_accepts_it_once(spark, store):
+    for _ in range(2):
+        gate.quality_gate(store, delivered(spark, *load(1)))
+    assert (store.read(gate.ACCEPTED).count(), store.read(gate.HELD).count()) == (100, 0)
+
+
 def test_a_completeness_limit_is_exclusive_unless_nothing_is_missing(spark):
     flights = staged(spark, flight(flightdate=None, distance=""), *[flight(distance=" ")] * 99)
     scores = scorecards.completeness_scorecard(flights, {"transactionid": 0, "flightdate": 1, "distance": 2})

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from flightmart.catalog import all_queries, all_reports
 from flightmart.functions.clock import utc_now
+from flightmart.ingest.load import LOAD_HISTORY
 from flightmart.model import changes
 from flightmart.model.star import Star
+from flightmart.monitoring import loads as load_checks
 from flightmart.plans import build, increment, layout, materialized, publish, refresh
-from flightmart.quality import gate
+from flightmart.quality import gate, integrity, scorecards
 from flightmart.schemas import DELIVERIES, STG_FLIGHTS
 from flightmart.session import get_session
 from flightmart.sources.store import Store
@@ -29,6 +31,18 @@ STREAMS = {
     "feed-health": (delivery_stream, monitors.follow_delivery_health),
 }
 
+CHECKS: dict[str, Callable[[Store], DataFrame]] = {
+    "recent-loads": lambda store: load_checks.load_history(store.read(LOAD_HISTORY), STG_FLIGHTS),
+    "daily-loads": lambda store: load_checks.daily_load_monitor(store.read(LOAD_HISTORY)),
+    "load-errors": lambda store: load_checks.load_error_summary(store.read(LOAD_HISTORY)),
+    "growth": lambda store: load_checks.storage_growth(store.read(LOAD_HISTORY)),
+    "freshness": lambda store: load_checks.data_freshness(Star.read(store).facts),
+    "completeness": lambda store: scorecards.completeness_scorecard(store.read(STG_FLIGHTS)),
+    "constraints": lambda store: integrity.check_table_contract(Star.read(store)),
+    "orphans": lambda store: integrity.orphan_counts(Star.read(store)),
+    "key-conflicts": lambda store: integrity.dimension_key_conflicts(Star.read(store)),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result or write all of them."""
@@ -64,6 +78,11 @@ def _validate(store: Store, options: Options) -> DataFrame:
     return build.validate_warehouse(store, store.read(STG_FLIGHTS), star, star.publish())
 
 
+def _check(store: Store, options: Options) -> DataFrame:
+    """run one of the routine checks"""
+    return CHECKS[options.name](store)
+
+
 def _gate(store: Store, options: Options) -> DataFrame:
     """accept or hold each day's deliveries, and show the columns that failed"""
     return gate.quality_gate(store, _deliveries(store, options)).where("NOT column_passed")
@@ -83,6 +102,15 @@ def _update_dimensions(store: Store, options: Options) -> DataFrame:
     return airlines.unionByName(airports, allowMissingColumns=True).where("action != 'unchanged'")
 
 
+def _history(store: Store, options: Options) -> DataFrame:
+    """rebuild the version histories of airlines and airports from staging"""
+    with store.edit() as draft:
+        staging = draft.read(STG_FLIGHTS)
+        draft.replace(changes.AIRLINE_HISTORY, changes.airline_history(staging))
+        draft.replace(changes.AIRPORT_HISTORY, changes.airport_history(staging))
+    return layout.table_inventory(store)
+
+
 def _refresh(store: Store, options: Options) -> DataFrame:
     """apply the delivered corrections and rebuild the star"""
     with store.edit() as draft:
@@ -166,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
 
     job("build", _build).add_argument("landing", help="a folder of gzip landing files")
     job("validate", _validate)
+    job("check", _check).add_argument("name", choices=CHECKS)
+    job("history", _history)
     job("gate", _gate).add_argument("deliveries", help="Parquet deliveries of whole days")
     for name, run in [("append", _append), ("update-dimensions", _update_dimensions), ("refresh", _refresh)]:
         job(name, run).add_argument("deliveries", nargs="?", help="Parquet deliveries; by default the accepted ones")

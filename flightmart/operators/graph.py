@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.reshape import as_rows
+from flightmart.operators.reshape import as_rows, union_all
 from flightmart.sources.scratch import materialize
 
 _STEPS_PER_JOB = 12
@@ -25,23 +25,25 @@ def fewest_hops(links: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     pair = [*per, "source", "target"]
     distinct_ends = F.col("source") != F.col("target")
-    known = frontier = materialize(links.where(distinct_ends).select(*pair).distinct().withColumn("hops", F.lit(1)))
-    reached = 1
-    while True:
+    frontier = materialize(links.where(distinct_ends).select(*pair).distinct().withColumn("hops", F.lit(1)))
+    by_least_hops, reached = {1: frontier}, 1
+    while not frontier.isEmpty():
         stride = max(1, reached // 2)
-        onward = known.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
+        short = union_all(paths for least, paths in by_least_hops.items() if least <= stride)
+        onward = short.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
         longer = (
             frontier.select(*per, "source", F.col("target").alias("via"))
+            # Paths multiply in the join, so all cores get some however few bytes they are before it.
+            .repartition(links.sparkSession.sparkContext.defaultParallelism, *per, "source")
             .join(onward, [*per, "via"])
             .where(distinct_ends)
             .select(*pair, (F.col("hops") + reached).alias("hops"))
         )
-        shortest = longer.unionByName(known).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        found = materialize(shortest.where(F.col("hops") > reached))
+        shortest = union_all([longer, *by_least_hops.values()]).groupBy(*pair).agg(F.min("hops").alias("hops"))
+        found = by_least_hops[reached + 1] = materialize(shortest.where(F.col("hops") > reached))
         reached += stride
-        known, frontier = known.unionByName(found), found.where(F.col("hops") == reached)
-        if frontier.isEmpty():
-            return known
+        frontier = found.where(F.col("hops") == reached)
+    return union_all(by_least_hops.values())
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 1000) -> DataFrame:

@@ -36,7 +36,8 @@ def _table_sql(store: Store, table: str) -> str:
     nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {column}" for column, data_type in types.items())
     values = ", ".join(f"CAST({column} AS {data_type})" for column, data_type in types.items())
     filled = [folder for folder in store.folders(table) if not store.read(table, [folder]).isEmpty()]
-    scans = [f"SELECT {values} FROM parquet.{_quoted(escape_glob(f'{store.root}/{folder}'))}" for folder in filled]
+    root = Files(store.spark, store.root).qualified(store.root)
+    scans = [f"SELECT {values} FROM parquet.{_quoted(escape_glob(f'{root}/{folder}'))}" for folder in filled]
     return " UNION ALL ".join([f"SELECT {nulls} WHERE false", *scans])
 
 

@@ -5,12 +5,16 @@ Everything else, parsing and compressing above all, is spread over the cluster.
 """
 
 import gzip
+from contextlib import suppress
+from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.schemas import LINES
 from flightmart.sources.files import Files, escape_glob
 
 # A file of this size holds about as much text as one task normally reads.
@@ -43,13 +47,15 @@ def read_lines(spark: SparkSession, *paths: str, large_file_bytes: int = LARGE_F
     files = Files(spark, paths[0])
     input_bytes = sum(files.size(path) for path in paths)
     if input_bytes <= large_file_bytes:
-        return _numbered(text)
-
-    cores = spark.sparkContext.defaultParallelism
-    is_large = F.col("_metadata.file_size") > max(large_file_bytes, input_bytes // cores)
-    tasks = max(cores, input_bytes // LARGE_FILE_BYTES)
-    dealt_out = _numbered(text.where(is_large)).repartition(tasks, "file_name", _run_of_lines())
-    return _numbered(text.where(~is_large)).unionByName(dealt_out)
+        parts = [_numbered(text)]
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        is_large = F.col("_metadata.file_size") > max(large_file_bytes, input_bytes // cores)
+        tasks = max(cores, input_bytes // LARGE_FILE_BYTES)
+        dealt_out = _numbered(text.where(is_large)).repartition(tasks, "file_name", _run_of_lines())
+        parts = [_numbered(text.where(~is_large)), dealt_out]
+    # A union belongs to the session of its first frame, so this hands the lines back to the caller's.
+    return reduce(DataFrame.union, parts, spark.createDataFrame([], LINES).limit(0))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,18 +87,16 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     each run; it gets an empty member, which adds no text. Files appear whole, and replace none.
     """
 
-    @F.arrow_udf("binary")
-    def compress(runs: pa.Array) -> pa.Array:
-        return pa.array([gzip.compress(run.as_buffer(), compresslevel=1) for run in runs], pa.binary())
+    def compress(run: pa.Table) -> pa.Table:
+        text = "\n".join(run.sort_by("line_no")["line"].to_pylist()) + "\n"
+        member = gzip.compress(text.encode(), compresslevel=1)
+        return run.select(["file_name", "run"]).slice(0, 1).append_column("member", [[member]])
 
     members = (
-        lines.groupBy("file_name", _run_of_lines().alias("run"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines"))
-        .select(
-            _stored_name(F.col("file_name")).alias("file_name"),
-            "run",
-            compress(F.concat(F.array_join("lines", "\n"), F.lit("\n"))).alias("member"),
-        )
+        lines.withColumn("run", _run_of_lines())
+        .groupBy("file_name", "run")
+        .applyInArrow(compress, "file_name string, run bigint, member binary")
+        .withColumn("file_name", _stored_name(F.col("file_name")))
     )
     files = Files(lines.sparkSession, folder)
     unfinished, remove_unfinished = files.make_temporary_folder(folder, "_unfinished")
@@ -117,7 +121,9 @@ def _one_file_per_task(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A second getOrCreate() leaves application-wide keys in a session, which another one refuses.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     session.conf.set("spark.sql.files.maxPartitionBytes", _NEVER_SPLIT_BYTES)
     session.conf.set("spark.sql.files.openCostInBytes", _NEVER_SPLIT_BYTES)
     session.conf.unset("spark.sql.files.maxPartitionNum")

@@ -7,6 +7,7 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 
 from flightmart.ingest import explore, queries
 from flightmart.ingest.load import LOAD_HISTORY, QUARANTINE, load_staging
@@ -105,6 +106,15 @@ def test_an_outsized_file_is_spread_and_keeps_its_line_numbers(spark, tmp_path):
     assert lines.where("file_name = 'big.gz'").selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_lines_are_numbered_per_file_whatever_the_callers_settings(spark, tmp_path, configure):
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    configure({"spark.sql.files.maxPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"})
+    for number in range(20):
+        land(tmp_path, f"{number}.gz", line())
+    landing.read_lines(spark, str(tmp_path)).createOrReplaceTempView("landed")
+    assert rows(spark.sql("SELECT line_no, count(*) FROM landed GROUP BY 1")) == [(1, 20), (2, 20)]
+
+
 def test_windows_line_ends_load_but_another_encoding_does_not(spark, store, tmp_path):
     text = "\r\n".join([HEADER, line(1), line(2, tailnum="é"), line(3)])
     (tmp_path / "a.gz").write_bytes(gzip.compress(text.encode("latin-1")))

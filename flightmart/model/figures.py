@@ -29,7 +29,8 @@ def figures_by(star: Star, *keys: str, flown_only: bool = False) -> DataFrame:
 
     They are the counts ``flights``, ``delayed``, ``arrived_late``, ``cancellations`` and
     ``red_eyes``, the rates ``pct_delayed`` and ``pct_cancelled``, and the means ``avg_delay``,
-    ``avg_arr_delay`` and ``avg_distance``. Spark computes only those that a report selects.
+    ``avg_arr_delay`` and ``avg_distance``, with the ``depdelay_sum``, ``depdelay_count`` and so on
+    behind them. Spark computes only those that a report selects.
     """
     # The calendar holds the day of every dated fact, so its columns can be computed without a join.
     facts = (flown(star.facts) if flown_only else star.facts).dropna(subset="flightdate")

@@ -106,7 +106,8 @@ def table_inventory(store: Store) -> DataFrame:
     )
 
 
-def _in_order(facts: DataFrame, *columns: str) -> DataFrame:
+def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
     """Sort across files. Each row's position breaks ties, so that a hot value is cut into several files."""
-    numbered = facts.withColumn("position", F.monotonically_increasing_id())
-    return numbered.repartitionByRange(*columns, "position").sortWithinPartitions(*columns).drop("position")
+    order = [*columns, "_position"]
+    numbered = rows.withColumn("_position", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(*order).sortWithinPartitions(*order).drop("_position")

@@ -1,5 +1,4 @@
 """Reports on the flights of the view. Each takes a star, stored or derived on the fly.
 
 A flight is delayed if it left more than 15 minutes late, and on time if its delay is unknown.
-Windows here only ever see finished figures: one row per airline, airport, month or distance bin.
 """

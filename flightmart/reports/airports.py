@@ -1,35 +1,45 @@
 """Airport reports: where departures are late, how hubs compare with the rest, and when traffic peaks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.clock import clock_hour
-from flightmart.functions.measures import exact_share
+from flightmart.functions.measures import percent
 from flightmart.model.facts import flown
-from flightmart.model.figures import figures_by, regroup
+from flightmart.model.figures import figures_by
 from flightmart.model.star import Star
+from flightmart.operators.ranking import with_share_rank
+from flightmart.sources.scratch import materialize
 
 
 def airport_delay_ranking(star: Star, more_than: int = 100) -> DataFrame:
     """The origins of ``more_than`` so many flown flights, ranked from least punctual; equal shares tie."""
-    worst_first = Window.orderBy(exact_share(F.col("delayed"), F.col("flights")).desc())
-    return (
+    judged = (
         figures_by(star, "origairport", flown_only=True)
         .where(F.col("flights") > more_than)
-        .select("origairport", "flights", "pct_delayed", "avg_delay", F.rank().over(worst_first).alias("delay_rank"))
+        .select("origairport", "flights", "pct_delayed", "avg_delay", "delayed")
     )
+    return with_share_rank(materialize(judged), F.col("delayed"), F.col("flights"), "delay_rank").drop("delayed")
 
 
 def hub_vs_spoke(star: Star, hubs: int = 10) -> DataFrame:
     """The flights from the busiest origins against those from all others."""
-    is_hub = F.row_number().over(Window.orderBy(F.desc("flights"), "origairport")) <= hubs
-    origins = (
-        figures_by(star, "origairport")
-        .withColumn("airport_class", F.when(is_hub, "hub").otherwise("spoke"))
-        .withColumn("airports", F.count("*").over(Window.partitionBy("airport_class")))
+    sums = ["flights", "delayed", "cancellations", "depdelay_sum", "depdelay_count"]
+    origins = materialize(figures_by(star, "origairport").select("origairport", *sums))
+    busiest = origins.orderBy(F.desc("flights"), "origairport").limit(hubs)
+    flights, delayed, cancellations, delay_minutes, known_delays = map(F.sum, sums)
+    return (
+        origins.join(busiest.select("origairport", F.lit("hub").alias("airport_class")), "origairport", "left")
+        .fillna({"airport_class": "spoke"})
+        .groupBy("airport_class")
+        .agg(
+            F.count("*").alias("airports"),
+            flights.alias("flights"),
+            percent(delayed, flights).alias("pct_delayed"),
+            F.try_divide(delay_minutes, known_delays).alias("avg_delay"),
+            percent(cancellations, flights).alias("pct_cancelled"),
+        )
     )
-    classes = regroup(origins, "airport_class", "airports")
-    return classes.select("airport_class", "airports", "flights", "pct_delayed", "avg_delay", "pct_cancelled")
 
 
 def airport_peak_hours(star: Star) -> DataFrame:

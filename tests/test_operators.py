@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from flightmart.operators.history import index_by_month, join_as_of, scd2_histor
 from flightmart.operators.id_lookup import IdLookup
 from flightmart.operators.intervals import date_spine, with_overlaps
 from flightmart.operators.merge import merge_insert_missing, newest_per_key, oldest_per_key, scd1_upsert
+from flightmart.operators.ranking import with_share_rank
 from flightmart.operators.totals import add_totals
 from tests.builders import frame
 from tests.compare import rows
@@ -58,6 +60,14 @@ def test_one_row_per_key_keeps_its_nulls(spark):
     assert rows(oldest_per_key(versions, "key", "seen")) == [(None, 3, "x"), (1, 1, "old")]
 
 
+@few_examples
+@given(st.lists(st.tuples(st.integers(0, 4), st.sampled_from([4, 6, 10**6, 10**6 + 1])), min_size=20))
+def test_share_ranks_equal_those_found_by_counting(spark, shares):
+    ranked = with_share_rank(table(spark, "part bigint, whole bigint", shares), F.col("part"), F.col("whole"), "rank")
+    counted = [(*own, 1 + sum(Fraction(*other) > Fraction(*own) for other in shares)) for own in shares]
+    assert rows(ranked) == sorted(counted)
+
+
 def test_totals_match_null_keys(spark):
     columns = "key string, count bigint, latest int"
     changes = table(spark, columns, [(None, -1, 2), ("a", 1, 1)])

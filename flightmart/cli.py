@@ -68,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _build(store: Store, options: Options) -> DataFrame:
     """load a landing folder, build the star and check it"""
-    build.build_warehouse(store.spark, options.landing, store.root)
+    build.build_warehouse(store.spark, options.landing, store.root, options.partitioned)
     return store.read(build.VALIDATION)
 
 
@@ -162,7 +162,7 @@ def _inventory(store: Store, options: Options) -> DataFrame:
 
 def _report(store: Store, options: Options) -> DataFrame:
     """run a report on the stored star"""
-    return all_reports()[options.name](Star.read(store))
+    return all_reports()[options.name](Star.read(store, options.period))
 
 
 def _sql(store: Store, options: Options) -> DataFrame:
@@ -192,7 +192,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=run)
         return command
 
-    job("build", _build).add_argument("landing", help="a folder of gzip landing files")
+    first_build = job("build", _build)
+    first_build.add_argument("landing", help="a folder of gzip landing files")
+    first_build.add_argument("--partitioned", action="store_true", help="store the facts by year and quarter")
     job("validate", _validate)
     job("check", _check).add_argument("name", choices=CHECKS)
     job("history", _history)
@@ -213,7 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--years", type=int, default=5)
     archive.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date())
     job("inventory", _inventory)
-    job("report", _report).add_argument("name", choices=all_reports(), metavar="name")
+    report = job("report", _report)
+    report.add_argument("name", choices=all_reports(), metavar="name", help=", ".join(all_reports()))
+    report.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST_DAY", "LAST_DAY"))
     job("sql", _sql).add_argument("statement")
 
     commands.add_parser("list", help="list the queries that run on a data folder")

@@ -43,6 +43,6 @@ def distance_group(raw: Column, width: int = BIN_MILES, cap: int = LAST_BIN_FROM
 
 
 def _number(raw: Column, rounded_to: DecimalType, result: DataType) -> Column:
-    usual = F.when(raw.rlike(WHOLE_MILES), F.substring_index(raw, " ", 1).cast("int"))
+    usual = F.when(raw.rlike(WHOLE_MILES), F.substring_index(raw, " ", 1).try_cast("int"))
     other = F.when(raw.rlike("[0-9]"), F.regexp_replace(raw, NOT_NUMERIC, "").try_cast(rounded_to))
     return F.coalesce(usual.cast(result), other.cast(result))

@@ -1,6 +1,7 @@
 """The four tables of the star together, and the flight view over them."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,18 +32,23 @@ class Star:
         return cls(fact_flights(staging, *carry), dim_airline(staging), dim_airport(staging), dim_date(staging))
 
     @classmethod
-    def read(cls, store: Store) -> "Star":
-        """The stored star, with all four tables as of the same moment."""
+    def read(cls, store: Store, period: tuple[date, date] | None = None) -> "Star":
+        """The stored star, with all four tables as of the same moment.
+
+        Given a first and a last day, it has only the facts of that period, and of a partitioned
+        fact table only those quarters are opened.
+        """
         with store.edit() as now:
-            facts = now.read(FACT_FLIGHTS).select(*FACTS.names)
-            return cls(facts, now.read(DIM_AIRLINE), now.read(DIM_AIRPORT), now.read(DIM_DATE))
+            facts = now.read(FACT_FLIGHTS)
+            dimensions = [now.read(table) for table in (DIM_AIRLINE, DIM_AIRPORT, DIM_DATE)]
+        return cls((_in_period(facts, *period) if period else facts).select(*FACTS.names), *dimensions)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by the names under which they are stored."""
         dimensions = {DIM_AIRLINE: self.airlines, DIM_AIRPORT: self.airports, DIM_DATE: self.calendar}
         return {FACT_FLIGHTS: self.facts.select(*FACTS.names)} | dimensions
 
-    def save(self, store: Store) -> "Star":
+    def save(self, store: Store, partitioned: bool = False) -> "Star":
         """Create or replace the four tables together, and return them as stored."""
         with store.edit() as draft:
             airlines, airports, calendar, facts = run_together(
@@ -50,7 +56,7 @@ class Star:
                 lambda: draft.replace(DIM_AIRLINE, self.airlines),
                 lambda: draft.replace(DIM_AIRPORT, self.airports),
                 lambda: draft.replace(DIM_DATE, self.calendar),
-                lambda: replace_facts(draft, self.facts),
+                lambda: replace_facts(draft, self.facts, partitioned),
             )
         return Star(facts, airlines, airports, calendar)
 
@@ -92,14 +98,16 @@ def by_period(facts: DataFrame) -> DataFrame:
     return facts.withColumns(periods).hint("rebalance", *PERIOD)
 
 
-def replace_facts(store: Store, facts: DataFrame) -> DataFrame:
-    """Create or replace the fact table with all flights there are. Once partitioned by period, it stays so.
+def replace_facts(store: Store, facts: DataFrame, partitioned: bool = False) -> DataFrame:
+    """Create or replace the fact table with all flights there are.
 
     That includes the archived ones, so the archive starts anew and no flight is in both tables.
+    ``partitioned`` puts them in year and quarter folders, at the cost of a shuffle; a table that
+    has those keeps them anyway.
     """
     with store.edit() as draft:
         draft.forget(FACT_ARCHIVE)
-        layout = draft.partitioning(FACT_FLIGHTS)
+        layout = PERIOD if partitioned else draft.partitioning(FACT_FLIGHTS)
         arranged = by_period(facts) if layout else facts
         return draft.replace(FACT_FLIGHTS, arranged, columns=[*FACTS.names, *layout], partition_by=layout).drop(*PERIOD)
 
@@ -107,3 +115,10 @@ def replace_facts(store: Store, facts: DataFrame) -> DataFrame:
 def append_facts(store: Store, facts: DataFrame) -> DataFrame:
     """Add to the fact table, in the layout it has."""
     return store.append(FACT_FLIGHTS, by_period(facts) if store.partitioning(FACT_FLIGHTS) else facts)
+
+
+def _in_period(stored: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    if set(PERIOD) <= set(stored.columns):
+        first, last = (day.year * 4 + (day.month + 2) // 3 for day in (first_day, last_day))
+        stored = stored.where((F.col("year") * 4 + F.col("quarter")).between(first, last))
+    return stored.where(F.col("flightdate").between(first_day, last_day))

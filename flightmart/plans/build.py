@@ -17,17 +17,18 @@ STAGING_PROFILE = "staging_profile"
 VALIDATION = "validation_checks"
 
 
-def build_warehouse(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, landing: str, warehouse: str, partitioned: bool = False) -> DataFrame:
     """Load every file in ``landing``, build the star in ``warehouse``, check it and return its view.
 
     Staging and star replace those of an earlier build in one step. The checks come afterwards:
-    their findings are stored, and neither stop the build nor remove rows.
+    their findings are stored, and neither stop the build nor remove rows. ``partitioned`` stores
+    the facts by year and quarter, which pays off from some tens of millions of flights.
     """
     store = Store(spark, warehouse)
     with store.edit() as draft:
         load_staging(draft, read_lines(spark, landing))
         staging = draft.read(STG_FLIGHTS)
-        star = Star.derive(staging).save(draft)
+        star = Star.derive(staging).save(draft, partitioned)
     view = star.publish()
     with store.edit() as draft:
         run_together(

@@ -3,6 +3,8 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from flightmart.sources.delimited import parse_records
 from flightmart.sources.landing import read_lines
 from flightmart.sources.scratch import materialize, scratch_store
 from tests.builders import flight, land, line, staged
-from tests.compare import assert_matches_spec
+from tests.compare import assert_matches_spec, assert_same_rows
 
 # HotSpot interprets methods above this many bytes instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
@@ -85,10 +87,14 @@ def test_the_preview_does_not_sort_the_whole_archive(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan(preview_positional(read_input(spark, sample_dir, "flight_lines")))
 
 
-def test_one_quarter_is_read_without_the_others(store, star):
-    layout.partition_by_period(store, star.facts)
-    quarter = store.read(FACT_FLIGHTS).where("year = 2020 AND quarter = 2")
-    assert re.search(r"PartitionFilters: .*year#\d+ = 2020.*quarter#\d+ = 2", plan(quarter, "formatted"))
+def test_a_period_is_read_without_opening_other_quarters(store, star):
+    star.save(store, partitioned=True)
+    # Made-up damage: reading any file of another quarter would fail.
+    for path in Path(store.root, FACT_FLIGHTS).rglob("*.parquet"):
+        if not re.search("year=2020/quarter=4|year=2021/quarter=1", str(path)):
+            path.write_text("not Parquet")
+    winter = date(2020, 12, 21), date(2021, 3, 20)
+    assert_same_rows(Star.read(store, winter).facts, star.facts.where(F.col("flightdate").between(*winter)))
 
 
 def test_searches_reach_the_scan(store, star):

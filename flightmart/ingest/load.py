@@ -19,7 +19,7 @@ REJECT_COLUMNS = ["file_name", "line_no", "line", "reason", "column_name", "bad_
 
 @dataclass(frozen=True)
 class Load:
-    """What one load stored: its rows with their file_name, its rejected lines, and one audit row per file."""
+    """What one load stored: its rows with file_name and line_no, its rejected lines, and an audit row per file."""
 
     rows: DataFrame
     rejects: DataFrame
@@ -44,7 +44,7 @@ def load_staging(store: Store, lines: DataFrame, *, append: bool = False) -> Loa
         stored = draft.append_each(records, target, {STG_FLIGHTS: STAGING.names, QUARANTINE: REJECT_COLUMNS})
         audit = draft.append(LOAD_HISTORY, _audit(stored))
     return Load(
-        rows=stored.where(F.col(TARGET) == STG_FLIGHTS).select(*STAGING.names, "file_name"),
+        rows=stored.where(F.col(TARGET) == STG_FLIGHTS).select(*STAGING.names, "file_name", "line_no"),
         rejects=stored.where(F.col(TARGET) == QUARANTINE).select(*REJECT_COLUMNS),
         audit=audit,
     )

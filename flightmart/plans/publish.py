@@ -35,9 +35,10 @@ def _table_sql(store: Store, table: str) -> str:
     types = {_quoted(column): data_type for column, data_type in store.read(table).dtypes}
     nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {column}" for column, data_type in types.items())
     values = ", ".join(f"CAST({column} AS {data_type})" for column, data_type in types.items())
-    filled = [folder for folder in store.folders(table) if not store.read(table, [folder]).isEmpty()]
-    root = Files(store.spark, store.root).qualified(store.root)
-    scans = [f"SELECT {values} FROM parquet.{_quoted(escape_glob(f'{root}/{folder}'))}" for folder in filled]
+    files = Files(store.spark, store.root)
+    folders = [escape_glob(files.qualified(f"{store.root}/{folder}")) for folder in store.folders(table)]
+    filled = [folder for folder in folders if files.last_matching(f"{folder}/[!_]*")]
+    scans = [f"SELECT {values} FROM parquet.{_quoted(folder)}" for folder in filled]
     return " UNION ALL ".join([f"SELECT {nulls} WHERE false", *scans])
 
 

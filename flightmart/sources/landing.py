@@ -71,7 +71,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("value") + 1).alias("text_bytes"))
     )
     return stored.join(content, "file_name", "left").select(
-        _original_name(F.col("file_name")).alias("file_name"),
+        original_name(F.col("file_name")).alias("file_name"),
         F.zeroifnull("line_count").alias("line_count"),
         F.zeroifnull("text_bytes").alias("text_bytes"),
         "file_bytes",
@@ -114,6 +114,15 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     remove_unfinished()
 
 
+def original_name(listed: Column) -> Column:
+    """A file's name as its lines carry it, given the percent-encoded one in Spark's ``_metadata.file_name``."""
+    return (
+        F.when(listed.endswith(_HEX_SUFFIX), F.unhex(F.substring_index(listed, ".", 1)).cast("string"))
+        .when(listed.contains("%"), F.url_decode(F.replace(listed, F.lit("+"), F.lit("%2B"))))
+        .otherwise(listed)
+    )
+
+
 def _one_file_per_task(spark: SparkSession) -> SparkSession:
     """A copy of the session that neither splits files nor packs several into one task.
 
@@ -132,7 +141,7 @@ def _one_file_per_task(spark: SparkSession) -> SparkSession:
 
 def _numbered(text: DataFrame) -> DataFrame:
     return text.select(
-        _original_name(F.col("_metadata.file_name")).alias("file_name"),
+        original_name(F.col("_metadata.file_name")).alias("file_name"),
         (F.monotonically_increasing_id() % _ROWS_PER_TASK + 1).alias("line_no"),
         F.col("value").alias("line"),
     )
@@ -143,14 +152,5 @@ def _stored_name(name: Column) -> Column:
     return F.when(readable, name).otherwise(F.concat(F.hex(name), F.lit(_HEX_SUFFIX)))
 
 
-def _original_name(listed: Column) -> Column:
-    """Undo :func:`_stored_name` and the percent-encoding of Spark's file metadata."""
-    return (
-        F.when(listed.endswith(_HEX_SUFFIX), F.unhex(F.substring_index(listed, ".", 1)).cast("string"))
-        .when(listed.contains("%"), F.url_decode(F.replace(listed, F.lit("+"), F.lit("%2B"))))
-        .otherwise(listed)
-    )
-
-
 def _run_of_lines() -> Column:
     return F.floor(F.col("line_no") / LINES_PER_RUN)

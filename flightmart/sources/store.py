@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
@@ -165,10 +166,15 @@ class Store:
             draft._listing()["bookmarks"][job] = position
 
     def unused_folders(self) -> list[str]:
-        """Writes that were replaced or never published. Purge them only while no job is running."""
-        entries = self._listing()["tables"].values()
-        used = {"/".join(folder.split("/")[:2]) for entry in entries for folder in entry["folders"]}
-        return [f"{self.root}/{folder}" for folder in self._find("*/write=*") if folder not in used]
+        """Data folders that were replaced or never published. Purge them only while no job is running."""
+        used = {folder for entry in self._listing()["tables"].values() for folder in entry["folders"]}
+        partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+
+        def unused(pattern: str) -> Iterator[str]:
+            for folder in sorted(set(self._find(pattern)) - used):
+                yield from unused(f"{folder}/*=*") if folder in partly_used else [f"{self.root}/{folder}"]
+
+        return list(unused("*/write=*"))
 
     def _listing(self) -> dict[str, Any]:
         if self._draft is not None:

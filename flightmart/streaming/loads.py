@@ -1,13 +1,14 @@
 """Streams that add flights to the warehouse."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from flightmart.ingest.load import load_staging
+from flightmart.ingest.load import LOAD_HISTORY, load_staging
 from flightmart.model.facts import fact_flights
-from flightmart.plans.increment import add_new_flights
-from flightmart.schemas import FACTS, LINES
+from flightmart.plans.increment import add_new_flights, extend_star
+from flightmart.schemas import FACT_FLIGHTS, FACTS, LINES
 from flightmart.sources.landing import read_lines
 from flightmart.sources.store import Store
 from flightmart.streaming.sink import write_to_store
@@ -25,17 +26,23 @@ def follow_deliveries(deliveries: DataFrame, store: Store, every: str | None = N
 
 
 def follow_landing_files(arrivals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Load each file of a landing stream as a bulk load would, and append its facts with their file_name.
+    """Load each file of a landing stream as a bulk load would, unless the load log already has its name.
 
-    The facts go to ``LANDED_FACTS``. A star in the same store takes them over from staging when it is next rebuilt.
+    The facts go to ``LANDED_FACTS`` with their file_name, and also into the star if the store has
+    one. The stream can thus take over the landing folder of a build.
     """
 
-    def load_files(draft: Store, batch: DataFrame) -> None:
+    def load_files(draft: Store, files: DataFrame) -> None:
+        if LOAD_HISTORY in draft:
+            files = files.join(draft.read(LOAD_HISTORY), "file_name", "left_anti")
         # Spark repeats the files of a batch if one of their names looks like a glob pattern.
-        paths = sorted({file.path for file in batch.collect()})
-        if paths:
-            load = load_staging(draft, read_lines(store.spark, *paths), append=True)
-            draft.append(LANDED_FACTS, fact_flights(load.rows, "file_name"))
+        paths = sorted({file.path for file in files.collect()})
+        if not paths:
+            return
+        flights = load_staging(draft, read_lines(store.spark, *paths), append=True).rows
+        draft.append(LANDED_FACTS, fact_flights(flights, "file_name"))
+        if FACT_FLIGHTS in draft:
+            extend_star(draft, flights, F.struct("file_name", "line_no"))
 
     store.create(LANDED_FACTS, StructType([*FACTS, LINES["file_name"]]))
     return write_to_store(arrivals, store, "landing_files", load_files, every)

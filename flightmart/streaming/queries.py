@@ -6,14 +6,15 @@ from flightmart.inputs import input_path, read_star, restore_landing_folder
 from flightmart.model.star import Star
 from flightmart.sources.scratch import scratch_store
 from flightmart.streaming import loads, monitors
-from flightmart.streaming.sources import delivery_stream, landing_stream
+from flightmart.streaming.sources import FILES_PER_BATCH, delivery_stream, landing_stream
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, stream the feed's new flights into it, and return the view that results."""
     store = scratch_store(spark)
     read_star(spark, data_dir).save(store)
-    loads.follow_deliveries(_deliveries(spark, data_dir), store).awaitTermination()
+    # The files of an extract need not be in receipt order, so they have to form one batch.
+    loads.follow_deliveries(_deliveries(spark, data_dir, files_per_batch=None), store).awaitTermination()
     return Star.read(store).publish()
 
 
@@ -47,5 +48,5 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(monitors.DELIVERY_MONITOR)
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_stream(spark, input_path(data_dir, "flight_deliveries"))
+def _deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    return delivery_stream(spark, input_path(data_dir, "flight_deliveries"), files_per_batch)

@@ -4,30 +4,42 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 
 from flightmart.sources.files import Files
 
 
-def stopped_before_publishing(times_spared=0):
+def dying_once(rows):
+    """The same rows, but the first attempt of every task dies after it has passed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost by the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+def stopped_before_publishing():
     """The job has written all its data, but dies before that takes effect."""
-    return _stopped(times_spared, publishes=False)
+    return _stopped_once(publishes=False)
 
 
-def stopped_after_publishing(times_spared=0):
+def stopped_after_publishing():
     """The job's change takes effect, but it dies before it learns of that."""
-    return _stopped(times_spared, publishes=True)
+    return _stopped_once(publishes=True)
 
 
 @contextmanager
-def _stopped(times_spared, publishes):
-    publish, attempts = Files.create_text, []
+def _stopped_once(publishes):
+    publish, stopped = Files.create_text, False
 
     def publish_or_stop(*arguments):
-        stops = len(attempts) == times_spared
-        attempts.append(arguments)
-        if publishes or not stops:
+        nonlocal stopped
+        if publishes or stopped:
             publish(*arguments)
-        if stops:
+        if not stopped:
+            stopped = True
             raise OSError("stopped by the test")
 
     with patch.object(Files, "create_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):

@@ -17,7 +17,8 @@ from flightmart.schemas import STG_FLIGHTS
 from flightmart.sources import landing
 from flightmart.sources.delimited import parse_records
 from tests.builders import HEADER, archived, flight, land, line
-from tests.compare import assert_same_rows, assert_same_table, rows, run_sql
+from tests.compare import assert_matches_spec, assert_same_rows, assert_same_table, rows, run_sql
+from tests.failures import dying_once
 
 ACCEPTED = [
     ("tailnum", '"a|b"', "a|b"),
@@ -153,6 +154,13 @@ def test_a_second_load_replaces_the_rows_and_extends_the_log(spark, store):
     assert load_history(store.read(LOAD_HISTORY), "STG_FLIGHTS").select("load_id").distinct().count() == 6
 
 
+def test_tasks_that_die_while_writing_double_no_rows(spark, store, sample_dir, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50", "spark.sql.maxConcurrentOutputFileWriters": "4"})
+    load_staging(store, dying_once(read_input(spark, sample_dir, "flight_lines").repartition(3)))
+    assert_matches_spec(store.read(STG_FLIGHTS), "load_staging", sample_dir)
+    assert_matches_spec(store.read(QUARANTINE), "load_rejects", sample_dir)
+
+
 def test_schema_inference_by_example(spark):
     lines = archived(spark, {"a.gz": ["N|B|T|E", "-007.50|1|1|", "+1|No|x|", "too|short"], "b.gz": ["ONLY"]})
     assert rows(explore.infer_schema(lines)) == [

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -87,6 +88,9 @@ def test_extract_rewrites_only_the_partitions_it_touches(spark, store):
         assert ids(store.extract("numbers", F.col("id") < F.col("tens") + limit)) == expected
     assert ids(store.read("numbers")) == list(range(5, 30))
     assert untouched < set(store.read("numbers").inputFiles())
+    unused = {path.as_uri() for folder in store.unused_folders() for path in Path(folder).rglob("*.parquet")}
+    written = {path.as_uri() for path in Path(store.root).rglob("*.parquet")}
+    assert set(map(unquote, written - unused)) == set(store.read("numbers").inputFiles())
 
 
 def test_extract_copes_with_partition_values_that_paths_escape(spark, store):

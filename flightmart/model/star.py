@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from flightmart.sources.store import Store
 
 PERIOD = ["year", "quarter"]
 
+# Keeps two threads from leaving a session with half of each one's star.
+_PUBLISHING = Lock()
+
 
 @dataclass(frozen=True)
 class Star:
@@ -87,9 +91,11 @@ class Star:
 
     def publish(self) -> DataFrame:
         """Name the tables and the view for this session's SQL, and return the view as read by its name."""
-        for name, table in (self.tables() | {VW_FLIGHTS: self.view()}).items():
-            table.createOrReplaceTempView(name)
-        return self.facts.sparkSession.table(VW_FLIGHTS)
+        named = self.tables() | {VW_FLIGHTS: self.view()}
+        with _PUBLISHING:
+            for name, table in named.items():
+                table.createOrReplaceTempView(name)
+            return self.facts.sparkSession.table(VW_FLIGHTS)
 
 
 def by_period(facts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from flightmart.concurrency import run_together
 from flightmart.ingest.load import load_staging
 from flightmart.inputs import read_facts, read_input, read_staging, read_star, restore_landing_folder
 from flightmart.model.facts import fact_flights
-from flightmart.model.star import Star, append_facts, replace_facts
+from flightmart.model.star import PERIOD, Star, append_facts, replace_facts
 from flightmart.plans import build, layout, materialized, refresh
 from flightmart.plans.increment import new_flights
 from flightmart.schemas import FACT_ARCHIVE, FACT_FLIGHTS, STG_FLIGHTS
@@ -90,9 +90,9 @@ def point_lookup(
 def archive_old_rows(spark: SparkSession, data_dir: str, as_of: date = date(2025, 2, 1)) -> DataFrame:
     """Archive the flights over five years old on ``as_of``, and return each fact with the ``store`` it is in."""
     store = scratch_store(spark)
-    replace_facts(store, read_facts(spark, data_dir))
+    replace_facts(store, read_facts(spark, data_dir), partitioned=True)
     layout.archive_old_rows(store, as_of)
-    live = store.read(FACT_FLIGHTS).withColumn("store", F.lit("live"))
+    live = store.read(FACT_FLIGHTS).drop(*PERIOD).withColumn("store", F.lit("live"))
     return live.unionByName(store.read(FACT_ARCHIVE).withColumn("store", F.lit("archive")))
 
 

@@ -138,9 +138,9 @@ class Store:
         Only the partitions or appended batches that hold such rows are rewritten.
         """
         with self.edit() as draft:
-            files = draft.read(table).where(condition).select("_metadata.file_path").distinct()
-            uris = files.agg(F.collect_set(F.regexp_extract("file_path", f"({_FOLDER})/[^/]+$", 1))).first()[0]
-            affected = [unquote(uri) for uri in uris]
+            per_file = draft.read(table).where(condition).groupBy("_metadata.file_path").count()
+            per_folder = per_file.groupBy(F.regexp_extract("file_path", f"({_FOLDER})/[^/]+$", 1)).sum("count")
+            affected = [unquote(folder) for folder, _ in per_folder.collect()]
             rows = draft.read(table, affected)
             if affected:
                 entry = draft._entry(table)

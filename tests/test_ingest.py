@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from flightmart.ingest import explore, queries
 from flightmart.ingest.load import LOAD_HISTORY, QUARANTINE, load_staging
 from flightmart.inputs import read_input, restore_landing_folder
 from flightmart.monitoring.loads import load_history
-from flightmart.schemas import STG_FLIGHTS
+from flightmart.schemas import STAGING, STG_FLIGHTS
 from flightmart.sources import landing
 from flightmart.sources.delimited import parse_records
 from tests.builders import HEADER, archived, flight, land, line
@@ -80,6 +81,39 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, texts, quoting):
         assert (record.reason, record.tailnum, record.distance) == (None, text or None, text or None)
 
 
+def split_by_hand(text):
+    """The fields of a line, read one character at a time; None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in text:
+        if character == "|" and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state != "plain":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "closed" if state == "quoted" else "quoted"
+        elif state == "closed":
+            return None
+        else:
+            fields[-1] += character
+            state = "plain" if state == "start" else state
+    return None if state == "quoted" else fields
+
+
+def test_lines_with_stray_quotes_and_pipes_split_as_they_do_by_hand(spark):
+    chance = random.Random(11)
+    damaged = ["airlinename", "tailnum", "distance"]
+
+    def junk():
+        return "".join(chance.choices('"|a', weights=[5, 1, 3], k=chance.randrange(6)))
+
+    lines = [line(**{column: junk() for column in damaged}) for _ in range(5000)]
+    for record, text in zip(parse(spark, lines), lines, strict=True):
+        fields = split_by_hand(text)
+        if fields is None or len(fields) != len(STAGING):
+            assert record.reason == "bad_shape", text
+        else:
+            assert [record[column] or "" for column in damaged] == [fields[STAGING.names.index(c)] for c in damaged]
+
+
 def test_archived_lines_survive_the_trip_through_files(spark, awkward_dir):
     read_back = landing.read_lines(spark, restore_landing_folder(spark, awkward_dir))
     assert_same_rows(read_back, read_input(spark, awkward_dir, "flight_lines"))

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,10 +98,13 @@ def test_a_period_is_read_without_opening_other_quarters(store, star):
     assert_same_rows(Star.read(store, winter).facts, star.facts.where(F.col("flightdate").between(*winter)))
 
 
-def test_searches_reach_the_scan(store, star):
+def test_searches_reach_the_scan_and_its_bloom_filters(store, star):
     steps = plan(layout.point_lookup(layout.store_for_search(store, star.facts), ["1", "2"], ["X5"]), "formatted")
     assert "In(transactionid, [1,2])" in steps
     assert "EqualTo(airline,X5)" in steps
+    footers = f"parquet_metadata('{store.root}/{layout.FACT_SEARCH}/*/*.parquet')"
+    filtered = duckdb.sql(f"SELECT DISTINCT path_in_schema FROM {footers} WHERE bloom_filter_offset IS NOT NULL")
+    assert filtered.fetchall() == [("transactionid",)]
 
 
 def test_id_ranges_reach_the_scan(spark):

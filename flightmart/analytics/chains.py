@@ -59,8 +59,8 @@ def _crowded_buckets(legs: DataFrame, bucket: Column, legs_per_task: int) -> lis
 
 
 def _runs_by_day(legs: DataFrame) -> DataFrame:
-    """One shuffle serves the removal of repeats, the numbering and the joining."""
-    return _join_runs(_single_legs(legs.repartition(*_DAY).distinct(), _DAY), _DAY)
+    """One shuffle serves the numbering, the removal of copies and the joining."""
+    return _join_runs(_single_legs(legs, _DAY).distinct(), _DAY)
 
 
 def _runs_by_slot(legs: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def _runs_by_slot(legs: DataFrame) -> DataFrame:
 
 
 def _single_legs(legs: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Number all legs, and keep as runs of one those that are late at either end."""
-    number = F.row_number().over(Window.partitionBy(*within).orderBy(*_LEG_ORDER))
+    """Number all legs, copies alike, and keep as runs of one those that are late at either end."""
+    number = F.dense_rank().over(Window.partitionBy(*within).orderBy(*_LEG_ORDER))
     runs = legs.withColumns({"first_leg": number, "legs": F.lit(1), "later_delay_minutes": F.lit(0)})
     return runs.where(F.greatest("depdelay", "arrdelay") > ON_TIME_MINUTES)
 

@@ -196,7 +196,7 @@ def test_tasks_that_die_while_writing_double_no_rows(spark, store, sample_dir, c
 
 
 def test_schema_inference_by_example(spark):
-    lines = archived(spark, {"a.gz": ["N|B|T|E", "-007.50|1|1|", "+1|No|x|", "too|short"], "b.gz": ["ONLY"]})
+    lines = archived(spark, {"a.gz": ["N|B|T|E", "-007.50|1|1|", "+123|No|x|", "too|short"], "b.gz": ["ONLY"]})
     assert rows(explore.infer_schema(lines)) == [
         ("a.gz", 1, "N", "number", 3, 2, False),
         ("a.gz", 2, "B", "boolean", None, None, False),

@@ -56,6 +56,19 @@ def test_a_completeness_limit_is_exclusive_unless_nothing_is_missing(spark):
     ]
 
 
+def test_a_load_has_to_exceed_a_target_unless_that_is_a_hundred_percent(spark):
+    flights = staged(spark, flight(deptime=2400), *[flight()] * 19)
+    star, audit = Star.derive(flights), spark.sql("SELECT 20L AS rows_parsed")
+    metrics = scorecards.quality_metrics(audit, flights, star.airlines, star.airports)
+    assert rows(metrics.where("NOT passed"), "metric", "pct", "target_pct") == [("valid_times", 95, 95)]
+
+
+def test_a_length_limit_counts_characters_not_bytes(spark):
+    flights = staged(spark, flight(1, tailnum="é\U0001d400"), flight(2, tailnum="ab "))
+    checks = integrity.constraint_violations(flights, integrity.Constraints("transactionid", [], {"tailnum": 2}))
+    assert rows(checks, "rule", "violations") == [("max_length", 1), ("unique", 0)]
+
+
 def test_reconciliation_notices_wrong_flags_and_lost_columns(spark):
     flights = staged(spark, flight(1, depdelay=30), flight(2))
     star = Star.derive(flights)

@@ -3,7 +3,7 @@
 import pytest
 
 from flightmart.model.star import Star
-from flightmart.reports import airlines, airports, routes
+from flightmart.reports import airlines, airports, distances, routes
 from tests.builders import flight, staged
 from tests.compare import rows
 
@@ -46,3 +46,13 @@ def test_the_smaller_code_wins_the_last_place_among_the_hubs(star):
 def test_long_haul_starts_above_fifteen_hundred_miles(star):
     hauls = rows(airlines.haul_mix(star), "airlinename", "haul")
     assert hauls == [("Kite A", "short"), ("Kite B", "long"), ("Kite C", "short")]
+
+
+def test_a_route_without_a_name_loses_a_tie_among_the_busiest(spark):
+    star = Star.derive(staged(spark, flight(), flight(origin="CCC", origairportname=None)))
+    assert rows(routes.busiest_routes(star, top=1)) == [("AAA Field → BBB Field", 1)]
+
+
+def test_a_bin_of_unknown_delay_is_listed_first(spark):
+    star = Star.derive(staged(spark, flight(depdelay=90), flight(distance="999", depdelay=None)))
+    assert [row.avg_delay for row in distances.delay_by_distance(star).collect()] == [None, 90]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.dates import staged_date
 from flightmart.functions.distance import distance_group
 from flightmart.functions.flags import delay_flag
+from flightmart.operators.reshape import as_rows
 from flightmart.sources.scratch import materialize
 
 # Hashing gives the model a fixed size whatever codes occur, and an unseen code no effect.
@@ -19,6 +20,10 @@ _FEATURE_SLOTS = 2**16
 # The ridge penalty, as the spread in log-odds that an effect is expected to have.
 _EFFECT_SPREAD = 0.2
 
+# Flights with equal predictors are not independent, and may be copies. However many there are,
+# together they weigh less than this many unrelated ones.
+_HEAVIEST_CELL = 100
+
 
 def observed_departures(staging: DataFrame) -> DataFrame:
     """The identified, dated, flown flights whose delay is known, with a real date and the flag ``delayed``."""
@@ -37,14 +42,20 @@ def train(departures: DataFrame, passes: int = 20) -> LogisticRegressionModel:
     flight of each outcome keeps the fit defined when there are no real ones.
     """
     predictors = _predictors()
-    cells = departures.withColumns(predictors).groupBy(*predictors, "delayed").count()
-    imaginary = departures.sparkSession.sql("VALUES (0, 1L), (1, 1L) AS flights(delayed, count)").coalesce(1)
-    examples = materialize(_hashed(cells.unionByName(imaginary, True)).select("features", "delayed", "count"))
-    flights = examples.agg(F.sum("count")).first()[0]
+    cells = departures.withColumns(predictors).groupBy(*predictors).agg(
+        F.count("*").alias("flights"), F.sum("delayed").alias("late")
+    )
+    flights, late = F.col("flights"), F.col("late")
+    damping = _HEAVIEST_CELL / (_HEAVIEST_CELL + flights)
+    outcomes = as_rows([{"delayed": 1, "weight": late * damping}, {"delayed": 0, "weight": (flights - late) * damping}])
+    imaginary = departures.sparkSession.sql("VALUES (0, 1D), (1, 1D) AS flights(delayed, weight)").coalesce(1)
+    weighted = cells.select(*predictors, outcomes).where("weight > 0").unionByName(imaginary, allowMissingColumns=True)
+    examples = materialize(_hashed(weighted).select("features", "delayed", "weight"))
+    total_weight = examples.agg(F.sum("weight")).first()[0]
     return LogisticRegression(
         labelCol="delayed",
-        weightCol="count",
-        regParam=1 / (_EFFECT_SPREAD**2 * flights),
+        weightCol="weight",
+        regParam=1 / (_EFFECT_SPREAD**2 * total_weight),
         standardization=False,
         maxIter=passes,
     ).fit(examples)

@@ -91,8 +91,11 @@ def squared_error(scored):
     return ((scored.probability - scored.delayed) ** 2).mean()
 
 
-def test_the_risk_model_beats_airline_and_hour_averages_on_held_out_flights(spark, sample_dir):
-    model, averages = queries.delay_risk_model(spark, sample_dir).toPandas(), run_sql(HELD_OUT, sample_dir).to_pandas()
+@pytest.mark.parametrize("copies", [0, 10_000])
+def test_the_risk_model_beats_airline_and_hour_averages_even_after_a_flood_of_copies(spark, sample_dir, copies):
+    flood = staged(spark, *[flight(airline="Q1", origin="QXH", depdelay=60)] * copies)
+    model = delay_risk.backtest(read_staging(spark, sample_dir).union(flood), NEW_YEAR).toPandas()
+    averages = run_sql(HELD_OUT, sample_dir).to_pandas()
     assert len(model) == len(averages)
     assert area_under_roc(model) > area_under_roc(averages)
     assert squared_error(model) < squared_error(averages)

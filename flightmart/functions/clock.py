@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightmart.functions.flags import flag
+from flightmart.functions.text import pick
 
 MINUTES_PER_DAY = 24 * 60
 
@@ -17,8 +18,8 @@ def is_clock_time(hhmm: Column) -> Column:
 
 def parse_hhmm(hhmm: Column) -> Column:
     """830 becomes '08:30:00'; a number that is no clock time becomes null."""
-    hour, minute = (F.lpad(part.cast("string"), 2, "0") for part in ((hhmm / 100).cast("int"), hhmm % 100))
-    return F.when(is_clock_time(hhmm), F.concat_ws(":", hour, minute, F.lit("00")))
+    hours, minutes = [f"{hour:02d}:" for hour in range(24)], [f"{minute:02d}:00" for minute in range(60)]
+    return F.concat(pick(hours, (hhmm / 100).cast("int")), pick(minutes, hhmm % 100))
 
 
 def next_day_arrival(departure_hhmm: Column, arrival_hhmm: Column) -> Column:

@@ -13,7 +13,7 @@ def escape_glob(path: str) -> str:
 
 
 class Files:
-    """The file system that holds ``location``. It handles names and tiny texts, never table data."""
+    """The file system that holds ``location``. It handles names and small files, never table data."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -44,12 +44,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Make a small file appear complete or not at all; raise if it is there already."""
         unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
         stream = self._system.create(self._path(unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, path)

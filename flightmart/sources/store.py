@@ -189,7 +189,7 @@ class Store:
             merged = {part: _merge(before[part], after[part], newest[part]) for part in ("tables", "bookmarks")}
             merged["version"] = newest["version"] + 1
             with suppress(FileExistsError):
-                self._files.create_text(f"{self.root}/_versions/{merged['version']:010d}.json", json.dumps(merged))
+                self._files.create(f"{self.root}/_versions/{merged['version']:010d}.json", json.dumps(merged).encode())
                 return
 
     def _entry(self, table: str) -> dict[str, Any]:

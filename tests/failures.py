@@ -32,7 +32,7 @@ def stopped_after_publishing():
 
 @contextmanager
 def _stopped_once(publishes):
-    publish, stopped = Files.create_text, False
+    publish, stopped = Files.create, False
 
     def publish_or_stop(*arguments):
         nonlocal stopped
@@ -42,5 +42,5 @@ def _stopped_once(publishes):
             stopped = True
             raise OSError("stopped by the test")
 
-    with patch.object(Files, "create_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Files, "create", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield

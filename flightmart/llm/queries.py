@@ -11,9 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm import byte_bpe
+from flightmart.llm.decontamination import find_contamination
+from flightmart.llm.embeddings import near_duplicate_vectors
+from flightmart.llm.jaccard import near_duplicate_groups
 from flightmart.llm.language import identify_language, train_language_filter
+from flightmart.llm.licenses import catalog_examples, find_license_notices, train_license_model
 from flightmart.llm.personal_data import KINDS, find_personal_data
 from flightmart.llm.sharding import assign_shards
+from flightmart.llm.substrings import remove_repeated_substrings
 from flightmart.llm.token_files import read_token_files, write_token_files
 from flightmart.sources.files import escape_glob
 from flightmart.sources.scratch import scratch_folder
@@ -50,6 +55,27 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it copies or rewords items of the benchmark, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    matches = F.sort_array(F.collect_list(F.struct("item_id", "kind", "overlap"))).alias("matches")
+    judged = docs.select("doc_id").join(found.groupBy("doc_id").agg(matches), "doc_id", "left")
+    return judged.select("doc_id", F.isnotnull("matches").alias("contaminated"), _or_empty("matches"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every string of 100 bytes that has occurred before out of the documents, and report what is left."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a slot in one of 24 shards of nearly equal bytes."""
     docs = read_table(spark, data_dir, "documents")
@@ -58,6 +84,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(summed, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, directly or through others."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data of every document. The counts by kind are of undisguised spans."""
     found = F.col("personal_data")
@@ -78,6 +109,23 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label that have a cosine of 0.98 or more, directly or through others."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence families that every document declares, and the paragraphs that do so."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_license_notices(docs, train_license_model(catalog_examples(spark)))
+    notice = F.struct("position", "family", F.round("probability", 2).alias("probability"), "similarity")
+    declared = found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("family")).alias("licenses"), F.sort_array(F.collect_list(notice)).alias("notices")
+    )
+    judged = docs.select("doc_id").join(declared, "doc_id", "left")
+    return judged.select("doc_id", F.isnotnull("licenses").alias("has_license"), *map(_or_empty, ("licenses", "notices")))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode the ids again."""
     vocabulary = byte_bpe.Vocabulary.read(spark, vocabulary_path(BYTE_RANKS))
@@ -90,3 +138,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         "n_chars_covered",
     )
+
+
+def _or_empty(column: str) -> Column:
+    return F.coalesce(column, F.array()).alias(column)

@@ -61,7 +61,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[C
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Columns]], schema: str, pack_bytes: int = 1
 ) -> DataFrame:
-    """What ``function`` makes of the rows with one value of the integer ``key``. Callers bound the groups.
+    """What ``function`` makes of the rows with one ``key``, a serial number or a hash. Callers bound the groups.
 
     Small groups are handed over together, in key order, up to about ``pack_bytes``.
     """
@@ -82,7 +82,9 @@ def map_groups(
         if held:
             yield from packs(pa.Table.from_batches(held))
 
-    return map_tasks(rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key), run, schema)
+    tasks = task_count(rows.sparkSession)
+    dealt = rows.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+    return map_tasks(dealt.sortWithinPartitions(key), run, schema)
 
 
 def with_fields(rows: DataFrame, source: Column, function: Callable[[pa.Array], Columns], schema: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import staged_date
@@ -14,15 +15,16 @@ from flightmart.functions.flags import delay_flag
 from flightmart.operators.reshape import as_rows
 from flightmart.sources.scratch import materialize
 
-# Hashing gives the model a fixed size whatever codes occur, and an unseen code no effect.
-_FEATURE_SLOTS = 2**16
-
 # The ridge penalty, as the spread in log-odds that an effect is expected to have.
 _EFFECT_SPREAD = 0.2
 
-# Flights with equal predictors are not independent, and may be copies. However many there are,
-# together they weigh less than this many unrelated ones.
-_HEAVIEST_CELL = 100
+# A service is an airline's flights on one route in one hour. With enough flights it has an effect of its own, which
+# may be this many times larger than others. It explains a busy service's oddities, which so stay off other flights.
+_BUSY_FLIGHTS = 100
+_SERVICE_SPREAD = 10
+
+_TOLERANCE = 1e-6
+_MAX_PASSES = 2000
 
 
 def observed_departures(staging: DataFrame) -> DataFrame:
@@ -34,36 +36,42 @@ def observed_departures(staging: DataFrame) -> DataFrame:
     )
 
 
-def train(departures: DataFrame, passes: int = 20) -> LogisticRegressionModel:
-    """Fit the model to observed departures.
+def train(departures: DataFrame) -> PipelineModel:
+    """Fit the model to observed departures, each at full weight, until the loss has settled.
 
-    Flights with equal predictors and outcome are merged into one weighted row first. Timetables
-    repeat, so the optimiser's passes cost far less than passes over the flights. One imaginary
-    flight of each outcome keeps the fit defined when there are no real ones.
+    Flights with equal predictors and outcome are merged into one row, weighted by their number.
+    Timetables repeat, so the optimiser's passes cost far less than passes over the flights. One
+    imaginary flight of each outcome keeps the fit defined when there are no real ones.
     """
-    predictors = _predictors()
-    cells = departures.withColumns(predictors).groupBy(*predictors).agg(
+    cells = departures.groupBy(_traits().alias("traits"), _service().alias("service")).agg(
         F.count("*").alias("flights"), F.sum("delayed").alias("late")
     )
     flights, late = F.col("flights"), F.col("late")
-    damping = _HEAVIEST_CELL / (_HEAVIEST_CELL + flights)
-    outcomes = as_rows([{"delayed": 1, "weight": late * damping}, {"delayed": 0, "weight": (flights - late) * damping}])
-    imaginary = departures.sparkSession.sql("VALUES (0, 1D), (1, 1D) AS flights(delayed, weight)").coalesce(1)
-    weighted = cells.select(*predictors, outcomes).where("weight > 0").unionByName(imaginary, allowMissingColumns=True)
-    examples = materialize(_hashed(weighted).select("features", "delayed", "weight"))
-    total_weight = examples.agg(F.sum("weight")).first()[0]
-    return LogisticRegression(
+    is_busy = F.sum(flights).over(Window.partitionBy("service")) >= _BUSY_FLIGHTS
+    traits = F.col("traits")
+    cells = cells.withColumn("terms", F.when(is_busy, _terms(traits, F.col("service"))).otherwise(traits))
+    outcomes = as_rows([{"delayed": 1, "weight": late}, {"delayed": 0, "weight": flights - late}])
+    imaginary = departures.sparkSession.sql("VALUES (array(''), 0, 1), (array(''), 1, 1)")
+    weighted = cells.select("terms", outcomes).where("weight > 0").union(imaginary)
+    # In a fixed order, the same flights give the same rounding errors, and so the very same model.
+    examples = materialize(weighted.repartition("terms").sortWithinPartitions(*weighted.columns))
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features").fit(examples)
+    regression = LogisticRegression(
         labelCol="delayed",
         weightCol="weight",
-        regParam=1 / (_EFFECT_SPREAD**2 * total_weight),
+        regParam=1 / (_EFFECT_SPREAD**2 * examples.agg(F.sum("weight")).first()[0]),
         standardization=False,
-        maxIter=passes,
-    ).fit(examples)
+        tol=_TOLERANCE,
+        maxIter=_MAX_PASSES,
+    ).fit(vocabulary.transform(examples))
+    if regression.summary.totalIterations >= _MAX_PASSES:
+        raise RuntimeError(f"the delay risk model has not settled after {_MAX_PASSES} passes")
+    return PipelineModel([vocabulary, regression])
 
 
-def score(model: LogisticRegressionModel, flights: DataFrame) -> DataFrame:
+def score(model: PipelineModel, flights: DataFrame) -> DataFrame:
     """Add the ``probability`` of leaving late to staged flights whose flightdate is a real date."""
-    scored = model.transform(_hashed(flights.withColumns(_predictors())))
+    scored = model.transform(flights.withColumn("terms", _terms(_traits(), _service())))
     return scored.select(*flights.columns, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -75,22 +83,29 @@ def backtest(staging: DataFrame, cutoff: date) -> DataFrame:
     return scored.select("transactionid", "flightdate", "delayed", "probability")
 
 
-def _predictors() -> dict[str, Column]:
-    """Only what is known before departure, each as a category."""
-    hour = F.floor(F.col("crsdeptime") / 100)
-    return {
-        "by_airline": F.col("airlinecode"),
-        "by_hour": hour,
-        "by_airline_hour": F.concat_ws("@", "airlinecode", hour),
-        "by_origin": F.col("originairportcode"),
-        "by_destination": F.col("destairportcode"),
-        "by_month": F.month("flightdate"),
-        "by_weekday": F.weekday("flightdate"),
-        "by_distance": distance_group(F.col("distance"), width=500),
+def _traits() -> Column:
+    """Only what is known before departure, each as a category. One that training has not seen has no effect."""
+    traits = {
+        "airline": ["airlinecode"],
+        "hour": [_hour()],
+        "airline and hour": ["airlinecode", _hour()],
+        "origin": ["originairportcode"],
+        "destination": ["destairportcode"],
+        "month": [F.month("flightdate")],
+        "weekday": [F.weekday("flightdate")],
+        "distance": [distance_group(F.col("distance"), width=500)],
     }
+    return F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in traits.items()))
+
+
+def _service() -> Column:
+    return F.concat_ws("|", F.lit("service"), "airlinecode", "originairportcode", "destairportcode", _hour())
+
+
+def _hour() -> Column:
+    return F.floor(F.col("crsdeptime") / 100)
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    columns = [column for column in rows.columns if column.startswith("by_")]
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=columns, categoricalCols=columns, outputCol="features")
-    return hasher.transform(rows)
+def _terms(traits: Column, service: Column) -> Column:
+    """A repeated term gets a larger value, so the same penalty allows it a larger effect."""
+    return F.concat(traits, F.array_repeat(service, _SERVICE_SPREAD))

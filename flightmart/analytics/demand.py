@@ -1,26 +1,26 @@
 """Forecast each airport's monthly departures for the next twelve months.
 
-One airport's months are noisy, but all airports share a growth rate and a season. So the forecast
-is the network's projected traffic times the airport's long-run share of it. The airport's own
-last year and own season count only as far as they differ from that by more than chance would.
+One airport's months are noisy, but all airports share a level, a growth rate and a season. So the
+forecast is the network's projected traffic times the airport's long-run share of it. The airport's
+own last year and own season count only as far as they differ from that by more than chance would.
+Every past month is used. Medians keep a single odd month from bending the network's figures.
 """
 
-import calendar
 from datetime import date
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.measures import total
 from flightmart.sources.scratch import materialize
 
-HISTORY_YEARS = 6
-
-# A month is left out as a gap or a glitch in the data if its traffic is this many times larger
-# or smaller than that of the last year's usual month, or than that of the same month in other years.
-_FREAK_FACTOR = 5
-_OUT_OF_SEASON_FACTOR = 1.5
+# The settings among which a backtest chooses: after how many months a month counts half
+# for the level, and how much of the growth carries on from each month to the next.
+_HALF_LIVES = (24, 12, 6, 3, 1.5)
+_DAMPINGS = (1.0, 0.9, 0.5)
 
 # How many standard deviations a count may stray before that is believed.
 _NOISE_DEVIATIONS = 3
@@ -33,22 +33,27 @@ def forecast_departures(facts: DataFrame, first_month: date) -> DataFrame:
     the ``last_year_flights`` that a forecast has to beat.
     """
     start = first_month.replace(day=1)
-    month, flights = F.col("month"), F.col("count")
+    month, slot, flights = F.col("month"), F.col("slot"), F.col("count")
     months_on = (F.year("flightdate") - start.year) * 12 + F.month("flightdate") - start.month
     departures = facts.select("origairport", months_on.alias("month")).dropna()
     monthly = materialize(departures.groupBy("origairport", "month").count())
 
-    network = _network_history(monthly)
-    slot = F.col("slot")
-    in_history = F.get(F.lit(network.ravel().tolist()), month + network.size) > 0
+    past = sorted(monthly.where(month < 0).groupBy("month").sum("count").collect())
+    months, totals = np.array(past or [(-1, 1)]).T
+    usual, ahead = _network_traffic(months, totals, start)
+    # Scaled to the network's usual traffic, a month has its usual say in the shares, whatever happened in it.
+    scales = facts.sparkSession.createDataFrame(pa.table({"month": months, "scale": usual / totals}))
+    scaled = flights * F.col("scale")
     slots = (
-        monthly.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        monthly.join(scales, "month", "left")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy("origairport", "slot")
         .agg(
             F.min(month).alias("first_seen"),
             total(F.when(month == slot, flights)).alias("actual_flights"),
             total(F.when(month == slot - 12, flights)).alias("last_year_flights"),
-            total(F.when(in_history & (F.pmod(month, 12) == slot), flights)).alias("history"),
+            total(F.when(month == slot - 12, scaled)).alias("recent"),
+            total(F.when(F.pmod(month, 12) == slot, scaled)).alias("history"),
         )
         .where("first_seen < 0")
     )
@@ -57,46 +62,58 @@ def forecast_departures(facts: DataFrame, first_month: date) -> DataFrame:
         return F.get(F.lit(values.tolist()), slot)
 
     airport = Window.partitionBy("origairport")
-    share = F.sum("history").over(airport) / max(float(network.sum()), 1.0)
-    recent = F.sum(F.when(of_slot(network[-1]) > 0, F.col("last_year_flights"))).over(airport)
-    own_level = _credible_ratio(recent, share * float(network[-1].sum()))
-    own_season = _credible_ratio(F.col("history"), share * of_slot(network.sum(axis=0)))
+    share = F.sum("history").over(airport) / float(usual.sum())
+    own_level = _credible_ratio(F.sum("recent").over(airport), share * float(usual[months >= -12].sum()))
+    own_season = _credible_ratio(F.col("history"), share * of_slot(np.bincount(months % 12, usual, 12)))
     return slots.select(
         "origairport",
         F.add_months(F.lit(start), slot).alias("month_start"),
         "actual_flights",
         "last_year_flights",
-        (of_slot(_project(network, start)) * share * own_level * own_season).alias("forecast_flights"),
+        (of_slot(ahead) * share * own_level * own_season).alias("forecast_flights"),
     )
 
 
-def _network_history(monthly: DataFrame) -> np.ndarray:
-    """All airports' departures by past year and month, oldest first; 0 for the months that are left out."""
-    totals = np.zeros(12 * HISTORY_YEARS)
-    past_months = monthly.where(F.col("month").between(-totals.size, -1)).groupBy("month").sum("count")
-    for month, flights in past_months.collect():
-        totals[month] = flights
-    logs = np.ma.log(totals.reshape(HISTORY_YEARS, 12))
-    if logs.count():
-        logs = np.ma.masked_where(abs(logs - np.median(logs.compressed()[-12:])) > np.log(_FREAK_FACTOR), logs)
-        seasonal = logs - np.ma.median(logs, axis=1, keepdims=True)
-        logs = np.ma.masked_where(abs(seasonal - np.ma.median(seasonal, axis=0)) > np.log(_OUT_OF_SEASON_FACTOR), logs)
-    return np.where(np.ma.getmaskarray(logs), 0, totals.reshape(logs.shape))
-
-
-def _project(network: np.ndarray, start: date) -> np.ndarray:
-    """The network's next twelve months: each month's past flights per day, grown at the common yearly rate."""
-    covered = network > 0
-    if not covered.any():
-        return np.zeros(12)
-    months = (divmod(start.year * 12 + start.month - 1 + offset, 12) for offset in range(-network.size, 12))
-    days = np.array([calendar.monthrange(year, month + 1)[1] for year, month in months]).reshape(-1, 12)
-    log_rate = np.ma.log(network / days[:-1])
-    year = np.ma.masked_array(np.indices(network.shape)[0] - HISTORY_YEARS, ~covered)
-    spread = year - year.mean(axis=0)
-    growth = (spread * log_rate).sum() / (spread**2).sum() if spread.any() else 0.0
-    ahead = (log_rate - growth * year).mean(axis=0)
-    return np.exp(ahead.filled(ahead.mean())) * days[-1]
+def _network_traffic(months: np.ndarray, totals: np.ndarray, start: date) -> tuple[np.ndarray, np.ndarray]:
+    """The usual departures of the given past months, and those to expect in the next twelve.
+
+    The model is of the logarithm of flights per day. Growth is the median change from year to year, so a single
+    step does not pass for a trend.
+    """
+
+    def days(offsets: np.ndarray) -> np.ndarray:
+        firsts = np.datetime64(start, "M") + offsets
+        return ((firsts + 1).astype("datetime64[D]") - firsts.astype("datetime64[D]")).astype(int)
+
+    rates = np.log(totals / days(months))
+    _, later, earlier = np.intersect1d(months, months + 12, return_indices=True)
+    growth = _median(rates[later] - rates[earlier], np.minimum(totals[later], totals[earlier])) / 12
+    flat = rates - growth * months
+    around = np.array([np.median(flat[abs(months - month) <= 6]) for month in months])
+    traffic = np.exp(around + growth * months)
+    season = np.array([_median((flat - around)[own], traffic[own]) for own in months % 12 == np.arange(12)[:, None]])
+    levels = rates - season[months % 12]
+
+    def project(known: int, wanted: np.ndarray, half_life: float, damping: float) -> np.ndarray:
+        ages = months[known - 1] - months[:known]
+        level = _median(levels[:known] + growth * ages, 0.5 ** (ages / half_life))
+        steps = wanted - months[known - 1]
+        return level + growth * (steps if damping == 1 else damping * (1 - damping**steps) / (1 - damping))
+
+    def backtest_error(settings: tuple[float, float]) -> float:
+        origins = range(max(1, len(months) - 12), len(months))
+        return sum(np.mean(abs(project(known, months[known:], *settings) - levels[known:])) for known in origins)
+
+    best = min(product(_HALF_LIVES, _DAMPINGS), key=backtest_error)
+    ahead = project(len(months), months[-1] + 1 + np.arange(12), *best) + season
+    return traffic * np.exp(season[months % 12]) * days(months), np.exp(ahead) * days(np.arange(12))
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted median, interpolated between its neighbours; 0 if there are no values."""
+    order = np.argsort(values)
+    middles = np.cumsum(weights[order]) - weights[order] / 2
+    return float(np.interp(weights.sum() / 2, middles, values[order])) if len(values) else 0.0
 
 
 def _credible_ratio(seen: Column, expected: Column) -> Column:

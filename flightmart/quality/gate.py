@@ -60,20 +60,23 @@ def judge_loads(deliveries: DataFrame, limits: GateLimits = GateLimits()) -> Dat
     return counts.withColumns({"column_passed": passed, "load_held": held})
 
 
-def quality_gate(store: Store, deliveries: DataFrame, limits: GateLimits = GateLimits()) -> DataFrame:
-    """Store each day's deliveries whole, as accepted or as held, and return the stored verdicts.
+def quality_gate(
+    store: Store, deliveries: DataFrame, limits: GateLimits = GateLimits(), replace_days: bool = False
+) -> DataFrame:
+    """Store each day's deliveries whole, as accepted or as held, and return those days' verdicts.
 
-    Pass whole days. A day that was judged before is replaced, which is how a repaired load gets
-    released; other days stay as they are.
+    A day may come drop by drop. Its new rows join the stored ones, replacing any with the same
+    receipt, and the whole day is judged again. With ``replace_days`` the stored rows of the given
+    days are discarded instead, which is how a repaired load is released. Other days stay as they are.
     """
     loads = deliveries.withColumn("load_date", F.to_date("delivered_at"))
-    verdicts = judge_loads(deliveries, limits)
     with store.edit() as draft:
         if VERDICTS in draft:
-            days = loads.agg(F.collect_set("load_date")).first()[0]
-            for table in (VERDICTS, ACCEPTED, HELD):
-                draft.extract(table, F.col("load_date").isin(days))
-        verdicts = draft.append(VERDICTS, verdicts)
+            same_days = F.col("load_date").isin(loads.agg(F.collect_set("load_date")).first()[0])
+            _, accepted, held = (draft.extract(table, same_days) for table in (VERDICTS, ACCEPTED, HELD))
+            if not replace_days:
+                loads = loads.unionByName(accepted.union(held).join(loads, "receipt_id", "left_anti"))
+        verdicts = draft.append(VERDICTS, judge_loads(loads, limits))
         one_per_day = verdicts.where(F.col("column_name") == GATED_COLUMNS[0]).select("load_date", "load_held")
         target = F.when(F.col("load_held"), HELD).otherwise(ACCEPTED)
         draft.append_each(loads.join(one_per_day, "load_date"), target, {ACCEPTED: loads.columns, HELD: loads.columns})

@@ -16,36 +16,48 @@ _RESTING = 0.05
 _RESTING_IN_JUMP = 0.4
 
 
-def fewest_hops(links: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def fewest_hops(links: DataFrame, per: Sequence[str] = (), hub_links: int = 500) -> DataFrame:
     """The least ``hops`` from each ``source`` to each other ``target`` it can reach, in each graph ``per``.
 
     Breadth-first search from all nodes at once, extending only the paths found last. A step may
     add known paths of up to half the length reached, so dense, shallow graphs get cheap single
-    steps while a long chain needs only logarithmically many.
+    steps while a long chain needs only logarithmically many. A source that has reached all it
+    can takes no further part.
     """
-    pair = [*per, "source", "target"]
-    distinct_ends = F.col("source") != F.col("target")
-    frontier = materialize(links.where(distinct_ends).select(*pair).distinct().withColumn("hops", F.lit(1)))
+    start, pair = [*per, "source"], [*per, "source", "target"]
+    frontier = materialize(links.where("source != target").select(*pair).distinct().withColumn("hops", F.lit(1)))
+    hubs = materialize(frontier.groupBy(*start).count().where(F.col("count") > hub_links).toDF(*per, "via", "links"))
+    hubs = None if hubs.isEmpty() else hubs
     by_least_hops, reached = {1: frontier}, 1
     while not frontier.isEmpty():
         stride = max(1, reached // 2)
         short = union_all(paths for least, paths in by_least_hops.items() if least <= stride)
-        onward = short.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
-        longer = (
-            frontier.select(*per, "source", F.col("target").alias("via"))
-            # Paths multiply in the join, so all cores get some however few bytes they are before it.
-            .repartition(links.sparkSession.sparkContext.defaultParallelism, *per, "source")
-            .join(onward, [*per, "via"])
-            .where(distinct_ends)
-            .select(*pair, (F.col("hops") + reached).alias("hops"))
-        )
-        shortest = union_all([longer, *by_least_hops.values()]).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        found = by_least_hops[reached + 1] = materialize(shortest.where(F.col("hops") > reached))
+        longer = extend_paths(frontier, short.where(F.col("hops") <= stride), per, hubs)
+        shortest = longer.where("source != target").groupBy(*pair).agg((F.min("hops") + reached).alias("hops"))
+        known = union_all(by_least_hops.values()).join(frontier.select(*start).distinct(), start, "left_semi")
+        found = by_least_hops[reached + 1] = materialize(shortest.join(known, pair, "left_anti"))
         reached += stride
         frontier = found.where(F.col("hops") == reached)
     return union_all(by_least_hops.values())
 
 
+def extend_paths(paths: DataFrame, onward: DataFrame, per: Sequence[str], hubs: DataFrame | None) -> DataFrame:
+    """Each path's ``source`` with the ``target`` and ``hops`` of each path that leads on from its end.
+
+    Paths multiply in this join, so all cores get some however few bytes they are before it. Those that
+    end at one of the ``hubs`` are dealt to lanes by their source, and each lane gets the hub's ways on.
+    """
+    tasks = paths.sparkSession.sparkContext.defaultParallelism
+    ends, onward = paths.select(*per, "source", F.col("target").alias("via")), onward.withColumnRenamed("source", "via")
+    junction = [*per, "via"]
+    if hubs is not None:
+        lanes = F.when(F.isnull("links"), 1).otherwise(4 * tasks)
+        ends = ends.join(hubs, junction, "left").withColumn("lane", F.pmod(F.hash("source"), lanes))
+        onward = onward.join(hubs, junction, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        junction.append("lane")
+    return ends.repartition(tasks, *junction).join(onward, junction).select(*per, "source", "target", "hops")
+
+
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 1000) -> DataFrame:
     """The ``score`` of each ``node`` of the links (``source``, ``target``, ``weight``). Scores add up to 1.
 

@@ -15,6 +15,9 @@ LOAD_TARGET_PCT = 95
 FAILED_STATUSES = ["failed", "aborted"]
 STORED_STATUSES = ["loaded", "partial"]
 
+# Whatever follows a colon, such as an echoed line; a value in quotes; a number.
+_CITED_DATA = r"""(?s)(?<=: ).+|\B'[^']*'|"[^"]*"|«[^»]*»|[0-9]+"""
+
 
 def load_history(
     log: DataFrame, table: str, as_of: datetime | None = None, lookback: timedelta = timedelta(hours=1)
@@ -43,8 +46,8 @@ def daily_load_monitor(log: DataFrame, target_pct: float = LOAD_TARGET_PCT) -> D
 
 
 def load_error_summary(log: DataFrame) -> DataFrame:
-    """Each table's attempts by the kind of their first error. Messages that differ only in numbers are one kind."""
-    kind = F.regexp_replace("first_error", "[0-9]+", "#")
+    """Each table's attempts by the kind of their first error: its message without the data that it cites."""
+    kind = F.regexp_replace("first_error", _CITED_DATA, "#")
     return (
         log.dropna(subset="first_error")
         .groupBy(ascii_lower(F.col("table_name")).alias("table_name"), kind.alias("error_kind"))

@@ -59,7 +59,8 @@ def duplicate_keys(rows: DataFrame, *key: str) -> DataFrame:
 def duplicate_id_versions(staging: DataFrame) -> DataFrame:
     """Each repeated id with its ``occurrences`` and how many different ``versions`` those rows are.
 
-    The ids are found from their own column, so that only repeated flights are compared whole.
+    Rows without an id are left out: they are not versions of one flight. The ids are found from
+    their own column, so that only repeated flights are compared whole.
     """
     repeated = materialize(duplicate_keys(staging, "transactionid"))
     versions = value_counts(staging.join(repeated, "transactionid", "left_semi"), *staging.columns)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.analytics import chains, delay_risk, demand, network, percentiles
+from flightmart.analytics import chains, connections, delay_risk, demand, network, percentiles
 from flightmart.inputs import read_facts, read_staging
 
 
@@ -23,6 +23,11 @@ def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.delay_chains(read_staging(spark, data_dir))
 
 
+def connection_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each airline's connections at each airport and those that failed, to judge hubs and their schedules."""
+    return connections.connection_reliability(read_staging(spark, data_dir))
+
+
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each airline's typical, bad and worst delays of a year as the 50th, 90th and 99th percentiles."""
     return percentiles.delay_percentiles(read_facts(spark, data_dir))

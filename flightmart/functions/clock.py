@@ -22,6 +22,11 @@ def parse_hhmm(hhmm: Column) -> Column:
     return F.concat(pick(hours, (hhmm / 100).cast("int")), pick(minutes, hhmm % 100))
 
 
+def hhmm_minutes(hhmm: Column) -> Column:
+    """The minutes since midnight; null for a number that is no clock time."""
+    return F.when(is_clock_time(hhmm), (hhmm / 100).cast("int") * 60 + hhmm % 100)
+
+
 def next_day_arrival(departure_hhmm: Column, arrival_hhmm: Column) -> Column:
     """1 if both are clock times and the arrival's is the earlier. Time zones are not considered."""
     return flag(is_clock_time(departure_hhmm) & is_clock_time(arrival_hhmm) & (arrival_hhmm < departure_hhmm))

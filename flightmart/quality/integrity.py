@@ -76,25 +76,27 @@ def check_table_contract(star: Star) -> DataFrame:
 def orphan_counts(star: Star) -> DataFrame:
     """For each of the four relations, the facts that find no dimension row and so miss the view.
 
-    Facts are counted per key first, so a hot or null key enters the join as one row.
+    One pass counts the facts per key of every relation, so a hot or null key enters the join as one row.
     """
     relations = {
         "airline": ("airline", star.airlines.select("airline")),
         "origin": ("origairport", star.airports.select("airport")),
         "destination": ("destairport", star.airports.select("airport")),
-        "date": ("flightdate", star.calendar.select("date")),
+        "date": ("flightdate", star.calendar.select(F.col("date").cast("string"))),
     }
-    return union_all(
-        value_counts(star.facts, key)
-        .join(known.distinct().toDF("known"), F.col(key) == F.col("known"), "left")
-        .where(F.isnull("known"))
+    keys = as_rows({"relation": relation, "key": F.col(key).cast("string")} for relation, (key, _) in relations.items())
+    known = union_all(held.toDF("key").withColumn("relation", F.lit(name)) for name, (_, held) in relations.items())
+    used = value_counts(star.facts.select(keys), "relation", "key")
+    matched = used.join(known.withColumn("found", F.lit(True)), ["relation", "key"], "left")
+    every_relation = star.facts.sparkSession.range(1).select(F.explode(F.lit(list(relations))).alias("relation"))
+    return (
+        union_all([matched.where(F.isnull("found")), every_relation])
+        .groupBy("relation")
         .agg(
-            F.lit(relation).alias("relation"),
             total("row_count").alias("orphans"),
-            total(F.when(F.isnull(key), F.col("row_count"))).alias("null_keys"),
-            F.count(key).alias("unknown_keys"),
+            total(F.when(F.isnull("key"), F.col("row_count"))).alias("null_keys"),
+            F.count("key").alias("unknown_keys"),
         )
-        for relation, (key, known) in relations.items()
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.ingest.load import load_staging
 from flightmart.inputs import read_input, read_staging, read_star
 from flightmart.model.dimensions import dim_airline, dim_airport
-from flightmart.quality import gate, integrity, profile, scorecards
+from flightmart.quality import clocks, corrections, gate, integrity, profile, scorecards
 from flightmart.sources.scratch import scratch_store
 
 
@@ -107,3 +107,14 @@ def verify_distance_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which routes the next-day flag misleads, before crew plans are based on it."""
     return integrity.next_day_flag_audit(read_staging(spark, data_dir), read_input(spark, data_dir, "airport_zones"))
+
+
+def clock_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per airline that clocks, delays and taxi times add up, which shows whether its times are the real ones."""
+    return clocks.clock_consistency(read_staging(spark, data_dir))
+
+
+def flight_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every fact value that a delivery changes, old beside new, for review before the monthly refresh."""
+    deliveries = read_input(spark, data_dir, "flight_deliveries")
+    return corrections.flight_change_log(read_staging(spark, data_dir), deliveries)

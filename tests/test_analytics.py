@@ -3,13 +3,15 @@
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flightmart.analytics import delay_risk, queries
 from flightmart.analytics.chains import delay_chains
+from flightmart.analytics.connections import connection_reliability
 from flightmart.analytics.demand import forecast_departures
-from flightmart.inputs import read_facts, read_staging
+from flightmart.inputs import input_path, read_facts, read_staging
 from flightmart.model.facts import fact_flights
 from flightmart.specs import spec_sql
 from tests.builders import flight, staged, write_tables
@@ -91,6 +93,12 @@ def squared_error(scored):
     return ((scored.probability - scored.delayed) ** 2).mean()
 
 
+def busy_service(flightdate, copies):
+    return [
+        flight(n, airline="Q1", origin="QXH", flightdate=flightdate, depdelay=60 * (n % 10 > 0)) for n in range(copies)
+    ]
+
+
 @pytest.mark.parametrize("copies", [0, 10_000])
 def test_the_risk_model_beats_airline_and_hour_averages_even_after_a_flood_of_copies(spark, sample_dir, copies):
     flood = staged(spark, *[flight(airline="Q1", origin="QXH", depdelay=60)] * copies)
@@ -101,6 +109,16 @@ def test_the_risk_model_beats_airline_and_hour_averages_even_after_a_flood_of_co
     assert squared_error(model) < squared_error(averages)
 
 
+def test_the_risk_model_learns_a_busy_service_at_its_full_weight(spark, sample_dir, tmp_path):
+    sample = pq.read_table(input_path(sample_dir, "stg_flights")).to_pylist()
+    data_dir = write_tables(tmp_path, stg_flights=sample + busy_service(20230615, 3000) + busy_service(20240613, 1000))
+    model = delay_risk.backtest(read_staging(spark, data_dir), NEW_YEAR).toPandas()
+    averages = run_sql(HELD_OUT, data_dir).to_pandas()
+    assert model.probability[model.transactionid < 1000].mean() == pytest.approx(0.9, abs=0.01)
+    assert area_under_roc(model) > area_under_roc(averages)
+    assert squared_error(model) < squared_error(averages)
+
+
 def test_every_odd_flight_is_scored_without_a_look_at_its_outcome(spark, awkward_dir):
     staging = read_staging(spark, awkward_dir)
     scored = delay_risk.backtest(staging, NEW_YEAR)
@@ -116,13 +134,50 @@ def test_without_history_the_risk_is_even(spark):
     assert scored.probability == pytest.approx(0.5)
 
 
+def error_against_last_year(facts):
+    errors = "sum(abs(forecast_flights - actual_flights)) / sum(abs(last_year_flights - actual_flights))"
+    return forecast_departures(facts, NEW_YEAR).selectExpr(errors).first()[0]
+
+
 @pytest.mark.parametrize("copies", [0, 400, 10_000])
 def test_the_forecast_beats_repeating_last_year_even_after_a_flood_of_copies(spark, sample_dir, copies):
     flood = fact_flights(staged(spark, *[flight(flightdate=20220615)] * copies))
-    errors = forecast_departures(read_facts(spark, sample_dir).union(flood), NEW_YEAR).selectExpr(
-        "sum(abs(forecast_flights - actual_flights)) / sum(abs(last_year_flights - actual_flights))"
-    )
-    assert errors.first()[0] < 0.9
+    assert error_against_last_year(read_facts(spark, sample_dir).union(flood)) < 0.9
+
+
+@pytest.mark.parametrize("since", [date(2021, 1, 1), date(2023, 9, 1)])
+def test_the_forecast_follows_a_lasting_step_without_taking_it_for_growth(spark, sample_dir, since):
+    facts = read_facts(spark, sample_dir)
+    assert error_against_last_year(facts.union(facts.where(F.col("flightdate") >= since))) < 0.95
+
+
+def test_the_forecast_learns_from_flights_however_old(spark):
+    def forecast_for_old(first_year):
+        days = [year * 10_000 + month * 100 + 1 for year in (first_year, 2023) for month in range(1, 13)]
+        flights = [flight(flightdate=day) for day in days] + [flight(flightdate=days[0], origin="OLD")]
+        forecast = forecast_departures(fact_flights(staged(spark, *flights)), NEW_YEAR)
+        return forecast.where("origairport = 'OLD'").agg(F.sum("forecast_flights")).first()[0]
+
+    assert forecast_for_old(2005) == pytest.approx(forecast_for_old(2021), rel=0.05)
+    assert forecast_for_old(2005) > 0.1
+
+
+def test_connections_by_example(spark):
+    def leg(origin, dest, leaves, lands=1200, day=20240101, **changes):
+        return flight(origin=origin, dest=dest, crsdeptime=leaves, crsarrtime=lands, flightdate=day, **changes)
+
+    inbound = [leg("A", "HUB", 2200, 2350, 20231231, arrdelay=10), leg("B", "HUB", 2300, 10, 20231231, diverted=True)]
+    onward = [leg("HUB", "C", 19), leg("HUB", "C", 20, depdelay=9), leg("HUB", "C", 20, depdelay=10)]
+    onward += [leg("HUB", "A", 100), leg("HUB", "C", 250, cancelled=True), leg("HUB", "C", 251)]
+    found = connection_reliability(staged(spark, *inbound, *onward, leg("HUB", "C", 100, airline="K2")))
+    assert rows(found) == [("HUB", "K1", 2023, 6, 4, 1)]
+
+
+def test_connections_at_a_crowded_hub_are_counted_without_pairing_them(spark):
+    inbound = staged(spark, flight(dest="HUB", arrdelay=45))
+    onward = staged(spark, flight(origin="HUB", crsdeptime=1100, crsarrtime=1300))
+    crowd = inbound.union(onward).selectExpr("*", "explode(sequence(1, 200000))")
+    assert rows(connection_reliability(crowd)) == [("HUB", "K1", 2023, 200_000**2, 0, 200_000**2)]
 
 
 def test_the_forecast_covers_every_known_airport_and_ignores_the_future(spark, awkward_dir):

@@ -3,10 +3,11 @@
 import pytest
 
 from flightmart.model.star import Star
-from flightmart.quality import gate, integrity, queries, scorecards
+from flightmart.quality import clocks, corrections, gate, integrity, profile, queries, scorecards
 from flightmart.schemas import STAGING, VIEW
+from flightmart.sources.scratch import scratch_store
 from tests.builders import delivered, delivery, flight, staged
-from tests.compare import rows, run_sql
+from tests.compare import assert_same_rows, rows, run_sql
 
 
 def load(day, faulty=0, **fault):
@@ -37,9 +38,85 @@ def test_a_repaired_load_is_released_without_touching_other_days(spark, store):
     assert (days(gate.ACCEPTED), days(gate.HELD)) == ([(1, 100)], [(2, 100), (3, 100)])
     gate.quality_gate(store, delivered(spark, *load(2)))
     assert (days(gate.ACCEPTED), days(gate.HELD)) == ([(1, 100), (2, 100)], [(3, 100)])
+    gate.quality_gate(store, delivered(spark, *load(2)[:50]), replace_days=True)
+    assert (days(gate.ACCEPTED), days(gate.HELD)) == ([(1, 100), (2, 50)], [(3, 100)])
     assert days(gate.VERDICTS) == [(1, 11), (2, 11), (3, 11)]
 
 
+def test_gating_drop_by_drop_with_a_replay_equals_gating_whole_days(spark, store):
+    passes_in_the_end, fails_in_the_end = load(1, 4, airline=""), load(2, 5, airline="")[::-1]
+    drops = [passes_in_the_end[start : start + 50] + fails_in_the_end[start : start + 50] for start in (0, 50)]
+    for deliveries in (*drops, drops[0]):
+        gate.quality_gate(store, delivered(spark, *deliveries))
+    whole = scratch_store(spark)
+    gate.quality_gate(whole, delivered(spark, *passes_in_the_end, *fails_in_the_end))
+    assert (whole.read(gate.ACCEPTED).count(), whole.read(gate.HELD).count()) == (100, 100)
+    for table in (gate.ACCEPTED, gate.HELD, gate.VERDICTS):
+        assert_same_rows(store.read(table), whole.read(table))
+
+
+def test_clock_rules_wrap_at_midnight_and_skip_invalid_clocks(spark):
+    flights = staged(
+        spark,
+        flight(crsdeptime=2355, depdelay=10, deptime=5, wheelsoff=15, actualelapsedtime=80),
+        flight(crsdeptime=5, depdelay=-10, deptime=2355, wheelsoff=6),
+        flight(deptime=2400, taxiin=None),
+        flight(cancelled=True, depdelay=99),
+    )
+    assert rows(clocks.clock_consistency(flights), "rule", "flights", "checked", "violations") == [
+        ("arrival", 3, 3, 0),
+        ("departure", 3, 2, 0),
+        ("elapsed", 3, 3, 1),
+        ("landing", 3, 2, 0),
+        ("takeoff", 3, 2, 1),
+    ]
+
+
+def test_each_delivery_is_compared_with_the_version_before_it(spark):
+    staging = staged(spark, flight(1, arrdelay=-3), flight(1, arrdelay=-3), flight(1, arrdelay=None))
+    deliveries = [delivery(1, 1), delivery(3, 1), delivery(4, 2)]
+    deliveries += [delivery(25, 1, airline="k1"), delivery(40, 2, cancelled=True)]
+    log = corrections.flight_change_log(staging, delivered(spark, *deliveries), receipts_per_task=10)
+    assert rows(log, "receipt_id", "column_name", "old_value", "new_value") == [
+        (1, "arrdelay", None, "0.00"),
+        (1, "arrdelay", "-3.00", "0.00"),
+        (25, "airline", "K1", "k1"),
+        (40, "cancelled", "0", "1"),
+    ]
+
+
+def test_a_short_westbound_hop_is_wrongly_flagged_and_a_long_eastbound_one_missed(spark):
+    zones = spark.sql("VALUES ('AAA', 'America/New_York'), ('BBB', 'America/Chicago'), ('CCC', 'Asia/Tokyo')")
+    flights = staged(
+        spark,
+        flight(deptime=1000, arrtime=950, actualelapsedtime=50),
+        flight(deptime=2330, arrtime=30, actualelapsedtime=120),
+        flight(dest="CCC", deptime=1000, arrtime=1300, actualelapsedtime=840),
+        flight(dest="NO ZONE"),
+    )
+    audit = integrity.next_day_flag_audit(flights, zones.toDF("airport", "tz_name"))
+    assert rows(audit) == [("AAA", "BBB", 2, 1, 1, 0), ("AAA", "CCC", 1, 1, 0, 1)]
+
+
+def test_the_profiles_by_example(spark):
+    odd = {"distance": "1,100.5 mi", "airlinename": "Kite: K1 (Merged)", "origairportname": None}
+    without_id = flight(None), flight(None, distance="far")
+    flights = staged(spark, flight(1), flight(1), flight(2), flight(2, **odd), *without_id)
+    assert rows(profile.duplicate_id_versions(flights)) == [(1, 2, 1), (2, 2, 2)]
+    assert rows(profile.distance_format_profile(flights)) == [
+        ("1,100.5 mi", 1, 1100.5, "1101-1200 miles"),
+        ("415 miles", 4, 415, "401-500 miles"),
+        ("far", 1, None, None),
+    ]
+    assert rows(profile.name_cleaning_profile(flights)) == [
+        ("airlinename", "Kite K1: K1", 5, "Kite K1", None),
+        ("airlinename", "Kite: K1 (Merged)", 1, "Kite", "Merged"),
+        ("destairportname", "TownXX: BBB Field", 6, "BBB Field", None),
+        ("origairportname", None, 1, None, None),
+        ("origairportname", "TownXX: AAA Field", 5, "AAA Field", None),
+    ]
+
+
 def test_gating_a_clean_load_twice_accepts_it_once(spark, store):
     for _ in range(2):
         gate.quality_gate(store, delivered(spark, *load(1)))

@@ -1,9 +1,11 @@
 """Thresholds and ties of the reports, which generated data rarely hits."""
 
+from datetime import date
+
 import pytest
 
 from flightmart.model.star import Star
-from flightmart.reports import airlines, airports, distances, routes
+from flightmart.reports import airlines, airports, distances, routes, trends
 from tests.builders import flight, staged
 from tests.compare import rows
 
@@ -56,3 +58,23 @@ def test_a_route_without_a_name_loses_a_tie_among_the_busiest(spark):
 def test_a_bin_of_unknown_delay_is_listed_first(spark):
     star = Star.derive(staged(spark, flight(depdelay=90), flight(distance="999", depdelay=None)))
     assert [row.avg_delay for row in distances.delay_by_distance(star).collect()] == [None, 90]
+
+
+def test_a_month_is_compared_only_with_the_year_right_before(spark):
+    june = [flight(flightdate=20210601), flight(flightdate=20230601, depdelay=16), flight(flightdate=20230602)]
+    kpis = trends.monthly_kpis(Star.derive(staged(spark, *june, flight(flightdate=20240601, cancelled=True))))
+    assert rows(kpis) == [
+        (2021, 6, 1, 100, 0, None, None, None),
+        (2023, 6, 2, 50, 0, None, None, None),
+        (2024, 6, 1, None, 100, 2, 50, 0),
+    ]
+
+
+def test_the_earliest_of_equal_peaks_counts_and_a_red_eye_lands_in_the_next_year(spark):
+    flights = [*(flight(deptime=clock) for clock in (900, 959, 800, 859)), flight(cancelled=True)]
+    red_eye = flight(flightdate=20231231, deptime=2330, arrtime=30)
+    assert rows(airports.airport_peak_hours(Star.derive(staged(spark, *flights, red_eye)))) == [
+        ("AAA", 2023, 5, 3, date(2023, 6, 15), 8, 2),
+        ("BBB", 2023, 4, 1, date(2023, 6, 15), 10, 4),
+        ("BBB", 2024, 1, 1, date(2024, 1, 1), 0, 1),
+    ]

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from flightmart.catalog import all_queries, all_reports
 from flightmart.functions.clock import utc_now
 from flightmart.ingest.load import LOAD_HISTORY
-from flightmart.model import changes
+from flightmart.model import changes, fact_table
 from flightmart.model.star import Star
 from flightmart.monitoring import loads as load_checks
-from flightmart.plans import build, increment, layout, materialized, publish, refresh
-from flightmart.quality import gate, integrity, scorecards
-from flightmart.schemas import DELIVERIES, STG_FLIGHTS
+from flightmart.plans import build, cycle, increment, layout, materialized, publish, refresh
+from flightmart.quality import clocks, corrections, gate, integrity, scorecards
+from flightmart.schemas import AIRPORT_ZONES, DELIVERIES, STG_FLIGHTS
 from flightmart.session import get_session
 from flightmart.sources.store import Store
-from flightmart.streaming import loads, monitors
+from flightmart.streaming import histories, loads, monitors
 from flightmart.streaming.sources import delivery_stream, landing_stream
 
 Options = argparse.Namespace
@@ -26,6 +26,7 @@ Options = argparse.Namespace
 STREAMS = {
     "new-flights": (delivery_stream, loads.follow_deliveries),
     "landing-files": (landing_stream, loads.follow_landing_files),
+    "histories": (delivery_stream, histories.follow_histories),
     "daily-stats": (delivery_stream, monitors.follow_airline_daily_stats),
     "compliance": (delivery_stream, monitors.follow_delay_compliance),
     "feed-health": (delivery_stream, monitors.follow_delivery_health),
@@ -38,6 +39,7 @@ CHECKS: dict[str, Callable[[Store], DataFrame]] = {
     "growth": lambda store: load_checks.storage_growth(store.read(LOAD_HISTORY)),
     "freshness": lambda store: load_checks.data_freshness(Star.read(store).facts),
     "completeness": lambda store: scorecards.completeness_scorecard(store.read(STG_FLIGHTS)),
+    "clocks": lambda store: clocks.clock_consistency(store.read(STG_FLIGHTS)),
     "constraints": lambda store: integrity.check_table_contract(Star.read(store)),
     "orphans": lambda store: integrity.orphan_counts(Star.read(store)),
     "key-conflicts": lambda store: integrity.dimension_key_conflicts(Star.read(store)),
@@ -85,7 +87,24 @@ def _check(store: Store, options: Options) -> DataFrame:
 
 def _gate(store: Store, options: Options) -> DataFrame:
     """accept or hold each day's deliveries, and show the columns that failed"""
-    return gate.quality_gate(store, _deliveries(store, options)).where("NOT column_passed")
+    verdicts = gate.quality_gate(store, _deliveries(store, options), replace_days=options.replace_days)
+    return verdicts.where("NOT column_passed")
+
+
+def _daily(store: Store, options: Options) -> DataFrame:
+    """gate and load every day that has not been run yet, update the dimensions weekly, and show the log"""
+    return cycle.run_daily_loads(store, _deliveries(store, options)).orderBy("load_date", ascending=False)
+
+
+def _changes(store: Store, options: Options) -> DataFrame:
+    """show what the delivered corrections change"""
+    return corrections.flight_change_log(store.read(STG_FLIGHTS), _deliveries(store, options))
+
+
+def _add_times(store: Store, options: Options) -> DataFrame:
+    """give the facts durations and UTC times, which all later loads keep up"""
+    fact_table.add_time_columns(store, store.spark.read.schema(AIRPORT_ZONES).parquet(options.zones))
+    return layout.table_inventory(store)
 
 
 def _append(store: Store, options: Options) -> DataFrame:
@@ -103,24 +122,23 @@ def _update_dimensions(store: Store, options: Options) -> DataFrame:
 
 
 def _history(store: Store, options: Options) -> DataFrame:
-    """rebuild the version histories of airlines and airports from staging"""
-    with store.edit() as draft:
-        staging = draft.read(STG_FLIGHTS)
-        draft.replace(changes.AIRLINE_HISTORY, changes.airline_history(staging))
-        draft.replace(changes.AIRPORT_HISTORY, changes.airport_history(staging))
+    """build the version histories of airlines and airports from staging, for the stream to advance"""
+    histories.start_histories(store, store.read(STG_FLIGHTS))
     return layout.table_inventory(store)
 
 
 def _refresh(store: Store, options: Options) -> DataFrame:
-    """apply the delivered corrections and rebuild the star"""
+    """apply the delivered corrections, rebuild the star and bring any archive up to date"""
     with store.edit() as draft:
-        facts = refresh.full_refresh(draft, draft.read(STG_FLIGHTS), _deliveries(draft, options))
-    return facts.groupBy("action").count()
+        facts = refresh.refresh_as_of(draft, draft.read(STG_FLIGHTS), _deliveries(draft, options), options.as_of)
+    return facts.groupBy("store", "action").count()
 
 
 def _follow(store: Store, options: Options) -> DataFrame:
     """run a stream over the files that have arrived in a folder"""
     read, start = STREAMS[options.stream]
+    if options.database and options.every:
+        publish.publish_in_catalog(store, options.database)
     start(read(store.spark, options.folder), store, options.every).awaitTermination()
     return layout.table_inventory(store)
 
@@ -188,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, run: Callable[[Store, Options], DataFrame]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[result], help=getdoc(run), description=getdoc(run))
         command.add_argument("warehouse", help="the warehouse's root folder")
-        command.add_argument("--database", help="afterwards publish the warehouse in this catalog database")
+        command.add_argument("--database", help="from now on, keep views of the warehouse in this catalog database")
         command.set_defaults(job=run)
         return command
 
@@ -198,9 +216,16 @@ def _parser() -> argparse.ArgumentParser:
     job("validate", _validate)
     job("check", _check).add_argument("name", choices=CHECKS)
     job("history", _history)
-    job("gate", _gate).add_argument("deliveries", help="Parquet deliveries of whole days")
-    for name, run in [("append", _append), ("update-dimensions", _update_dimensions), ("refresh", _refresh)]:
-        job(name, run).add_argument("deliveries", nargs="?", help="Parquet deliveries; by default the accepted ones")
+    job("add-times", _add_times).add_argument("zones", help="a Parquet table of airport and tz_name")
+    job("daily", _daily).add_argument("deliveries", help="Parquet deliveries of whole days")
+    gating = job("gate", _gate)
+    gating.add_argument("deliveries", help="Parquet deliveries; a day may come in parts")
+    gating.add_argument("--replace-days", action="store_true", help="discard what is stored of these days")
+    monthly = job("refresh", _refresh)
+    monthly.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date(), help="for the age of flights")
+    on_deliveries = [job("append", _append), job("update-dimensions", _update_dimensions), job("changes", _changes)]
+    for command in (*on_deliveries, monthly):
+        command.add_argument("deliveries", nargs="?", help="Parquet deliveries; by default the accepted ones")
     follow = job("follow", _follow)
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("folder")

@@ -1,12 +1,14 @@
 """Submit independent Spark actions at the same time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STORAGE_CALLS = 64
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side and return their results in order.
@@ -17,3 +19,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def call_storage[Item, Result](call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Make a storage call for each item, many at a time, since each mostly waits. Results keep their order."""
+    with ThreadPoolExecutor(max_workers=_STORAGE_CALLS) as pool:
+        return list(pool.map(call, items))

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.ingest import explore, load
 from flightmart.inputs import read_input, restore_landing_folder
 from flightmart.schemas import STG_FLIGHTS
-from flightmart.sources import landing
+from flightmart.sources import landing, listing
 from flightmart.sources.scratch import scratch_store
 
 
 def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm what has landed: each file's lines, size as text, size as stored and time."""
-    return landing.list_files(spark, restore_landing_folder(spark, data_dir))
+    return listing.list_files(spark, restore_landing_folder(spark, data_dir))
 
 
 def preview_positional(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star of the staged flights, derived as it is read."""
-    return Star.derive(read_staging(spark, data_dir))
+    return Star.over(read_staging(spark, data_dir))
 
 
 def restore_landing_folder(spark: SparkSession, data_dir: str) -> str:

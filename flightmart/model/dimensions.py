@@ -64,6 +64,24 @@ def dim_airport(staging: DataFrame) -> DataFrame:
     return _distinct_details(merge_insert_missing(origins, destinations, "airport"))
 
 
+def airlines_and_airports(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`dim_airline` and :func:`dim_airport`, sharing one pass over the flights if one query uses both."""
+    roles = [("nvl2(airlinename, airlinecode, NULL)", "airlinename", "NULL", "NULL"), ORIGIN, DESTINATION]
+    stacked = ", ".join(f"{number}, {', '.join(columns)}" for number, columns in enumerate(roles))
+    mentions = staging.selectExpr(f"stack({len(roles)}, {stacked}) AS (number, code, name, city, state)")
+    # The role is read from an aggregate. A filter on a key would sink below it, and so part the pass in three.
+    spellings = mentions.where("code IS NOT NULL").groupBy(*mentions.columns).agg(F.max("number").alias("role"))
+    airlines, origins, destinations = (spellings.where(f"role = {number}") for number in range(len(roles)))
+    name = F.col("name")
+    airlines = airlines.select("code", clean_airline_name(name), extract_airline_notes(name))
+    airports = merge_insert_missing(origins, destinations, "code")
+    airports = airports.select("code", clean_airport_name(name), "city", "state")
+    return (
+        airlines.toDF("airline", *AIRLINE_ATTRIBUTES).distinct(),
+        airports.toDF("airport", *AIRPORT_ATTRIBUTES).distinct(),
+    )
+
+
 def flight_days(staging: DataFrame) -> DataFrame:
     """Every ``date`` from the first to the last valid flight date, with or without flights."""
     return date_spine(staging, staged_date())

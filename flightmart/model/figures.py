@@ -4,6 +4,9 @@ Grouping the view itself would look up three names for every flight. Here the fa
 airline and route code first, and only those sums are joined to the dimensions. The result is the
 same, because a join drops or repeats all flights of a sum alike. It also means that only sums are
 shuffled and a hot airport's flights never reach a join, whatever the size of the dimensions.
+
+A route has only a few flights a day, so such sums would shrink nothing in a daily or weekly report.
+Those look up the names first and aggregate once.
 """
 
 from functools import cache
@@ -19,6 +22,7 @@ from flightmart.model.facts import flown
 from flightmart.model.star import Star
 
 _CODES = ["airline", "origairport", "destairport"]
+_FINE_KEYS = {"flightdate", "weekofyear"}
 
 # Each mean, and the fact column whose known values it averages.
 _MEANS = {"avg_delay": "depdelay", "avg_arr_delay": "arrdelay", "avg_distance": "distance"}
@@ -35,6 +39,8 @@ def figures_by(star: Star, *keys: str, flown_only: bool = False) -> DataFrame:
     # The calendar holds the day of every dated fact, so its columns can be computed without a join.
     facts = (flown(star.facts) if flown_only else star.facts).dropna(subset="flightdate")
     facts = facts.withColumns({key: column for key, column in _time_keys().items() if key in keys})
+    if not _FINE_KEYS.isdisjoint(keys):
+        return regroup(star.with_names(facts).groupBy(*keys).agg(*_sums().values()), *keys)
     further_keys = [key for key in keys if key in facts.columns and key not in _CODES]
     return regroup(star.with_names(facts.groupBy(*_CODES, *further_keys).agg(*_sums().values())), *keys)
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.inputs import read_facts, read_input, read_staging, read_star
+from flightmart.inputs import read_facts, read_input, read_staging
 from flightmart.model import changes, dimensions, facts, summaries
-from flightmart.model.star import replace_facts
+from flightmart.model.fact_table import replace_facts
+from flightmart.model.star import Star
 from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE
 from flightmart.sources.scratch import scratch_store
 
@@ -36,7 +37,7 @@ def fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and publish ``vw_flights``, so that analysts need no joins in their SQL."""
-    return read_star(spark, data_dir).save(scratch_store(spark)).publish()
+    return Star.derive(read_staging(spark, data_dir)).save(scratch_store(spark)).publish()
 
 
 def flight_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,31 @@
 """The four tables of the star together, and the flight view over them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
-from flightmart.model.dimensions import AIRPORT_ATTRIBUTES, dim_airline, dim_airport, dim_date
+from flightmart.model.dimensions import AIRPORT_ATTRIBUTES, airlines_and_airports, dim_airline, dim_airport, dim_date
+from flightmart.model.fact_table import PERIOD, replace_facts
 from flightmart.model.facts import fact_flights
-from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_ARCHIVE, FACT_FLIGHTS, FACTS, VIEW, VW_FLIGHTS
+from flightmart.schemas import (
+    ADDED_AIRLINES,
+    ADDED_AIRPORTS,
+    ADDED_FLIGHTS,
+    DIM_AIRLINE,
+    DIM_AIRPORT,
+    DIM_DATE,
+    FACT_FLIGHTS,
+    FACTS,
+    VIEW,
+    VW_FLIGHTS,
+)
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
 
-PERIOD = ["year", "quarter"]
-
 # Keeps two threads from leaving a session with half of each one's star.
 _PUBLISHING = Lock()
 
@@ -31,9 +40,14 @@ class Star:
     calendar: DataFrame
 
     @classmethod
-    def derive(cls, staging: DataFrame, *carry: str) -> "Star":
-        """The star of some staged flights, not yet computed. Its facts also hold the columns in ``carry``."""
-        return cls(fact_flights(staging, *carry), dim_airline(staging), dim_airport(staging), dim_date(staging))
+    def derive(cls, staging: DataFrame) -> "Star":
+        """The star of some staged flights, not yet computed. Each table reads only its own columns."""
+        return cls(fact_flights(staging), dim_airline(staging), dim_airport(staging), dim_date(staging))
+
+    @classmethod
+    def over(cls, staging: DataFrame) -> "Star":
+        """The same star for queries that store nothing: one pass finds both its airlines and its airports."""
+        return cls(fact_flights(staging), *airlines_and_airports(staging), dim_date(staging))
 
     @classmethod
     def read(cls, store: Store, period: tuple[date, date] | None = None) -> "Star":
@@ -53,8 +67,9 @@ class Star:
         return {FACT_FLIGHTS: self.facts.select(*FACTS.names)} | dimensions
 
     def save(self, store: Store, partitioned: bool = False) -> "Star":
-        """Create or replace the four tables together, and return them as stored."""
+        """Create or replace the four tables together, and return them as stored, any archived flights included."""
         with store.edit() as draft:
+            draft.forget(ADDED_FLIGHTS, ADDED_AIRLINES, ADDED_AIRPORTS)
             airlines, airports, calendar, facts = run_together(
                 store.spark,
                 lambda: draft.replace(DIM_AIRLINE, self.airlines),
@@ -66,8 +81,15 @@ class Star:
 
     def with_stored_dimensions(self) -> "Star":
         """The same star with its dimensions in scratch space, so that its view knows their size."""
-        dimensions = (partial(materialize, each) for each in (self.airlines, self.airports, self.calendar))
-        return Star(self.facts, *run_together(self.facts.sparkSession, *dimensions))
+        spark = self.facts.sparkSession
+        named, calendar = run_together(spark, self.with_stored_names, lambda: materialize(self.calendar))
+        return replace(named, calendar=calendar)
+
+    def with_stored_names(self) -> "Star":
+        """The same for just the airlines and airports, which are written in one job."""
+        both = materialize(self.airlines.unionByName(self.airports, allowMissingColumns=True))
+        airlines = both.dropna(subset="airline").select(*self.airlines.columns)
+        return replace(self, airlines=airlines, airports=both.dropna(subset="airport").select(*self.airports.columns))
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Join rows that carry the three codes of a flight to its airline, origin and destination.
@@ -98,31 +120,6 @@ class Star:
             return self.facts.sparkSession.table(VW_FLIGHTS)
 
 
-def by_period(facts: DataFrame) -> DataFrame:
-    """Add the ``PERIOD`` columns and gather each quarter's rows; Spark splits a quarter too big for a task."""
-    periods = {"year": F.year("flightdate"), "quarter": F.quarter("flightdate")}
-    return facts.withColumns(periods).hint("rebalance", *PERIOD)
-
-
-def replace_facts(store: Store, facts: DataFrame, partitioned: bool = False) -> DataFrame:
-    """Create or replace the fact table with all flights there are.
-
-    That includes the archived ones, so the archive starts anew and no flight is in both tables.
-    ``partitioned`` puts them in year and quarter folders, at the cost of a shuffle; a table that
-    has those keeps them anyway.
-    """
-    with store.edit() as draft:
-        draft.forget(FACT_ARCHIVE)
-        layout = PERIOD if partitioned else draft.partitioning(FACT_FLIGHTS)
-        arranged = by_period(facts) if layout else facts
-        return draft.replace(FACT_FLIGHTS, arranged, columns=[*FACTS.names, *layout], partition_by=layout).drop(*PERIOD)
-
-
-def append_facts(store: Store, facts: DataFrame) -> DataFrame:
-    """Add to the fact table, in the layout it has."""
-    return store.append(FACT_FLIGHTS, by_period(facts) if store.partitioning(FACT_FLIGHTS) else facts)
-
-
 def _in_period(stored: DataFrame, first_day: date, last_day: date) -> DataFrame:
     if set(PERIOD) <= set(stored.columns):
         first, last = (day.year * 4 + (day.month + 2) // 3 for day in (first_day, last_day))

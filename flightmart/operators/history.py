@@ -36,6 +36,20 @@ def scd2_history(sightings: DataFrame, key: str, attributes: Sequence[str], day:
     )
 
 
+def advance_history(
+    history: DataFrame, sightings: DataFrame, key: str, attributes: Sequence[str], day: str, weight: str
+) -> DataFrame:
+    """A history continued by the sightings after the start of each key's current version. Closed versions stay."""
+    current = history.where("is_current")
+    latest = current.select(key, F.col("version").alias("latest_version"), F.col("valid_from").alias("latest_day"))
+    later = sightings.join(latest, key, "left").where(F.isnull("latest_day") | (F.col(day) > F.col("latest_day")))
+    as_sighting = current.select(key, "valid_from", *attributes, F.lit(1))
+    from_current = later.select(key, day, *attributes, weight).union(as_sighting)
+    continued = scd2_history(from_current, key, attributes, day, weight).join(latest, key, "left")
+    renumbered = continued.withColumn("version", F.col("version") + F.zeroifnull(F.col("latest_version") - 1))
+    return history.where("NOT is_current").union(renumbered.select(*history.columns))
+
+
 def index_by_month(history: DataFrame) -> DataFrame:
     """Repeat each closed version for every ``month`` it touches; a current version gets a null month."""
     first, last = F.trunc("valid_from", "month"), F.date_sub("valid_to", 1)

@@ -28,7 +28,8 @@ def build_warehouse(spark: SparkSession, landing: str, warehouse: str, partition
     with store.edit() as draft:
         load_staging(draft, read_lines(spark, landing))
         staging = draft.read(STG_FLIGHTS)
-        star = Star.derive(staging).save(draft, partitioned)
+        Star.derive(staging).save(draft, partitioned)
+    star = Star.read(draft)
     view = star.publish()
     with store.edit() as draft:
         run_together(

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.measures import total
-from flightmart.model.star import PERIOD, by_period
+from flightmart.model.fact_table import PERIOD, is_old, replace_live_facts, set_archive_rule
 from flightmart.operators.intervals import with_overlaps
 from flightmart.operators.reshape import union_all
-from flightmart.schemas import FACT_ARCHIVE, FACT_FLIGHTS, FACTS
+from flightmart.schemas import FACT_ARCHIVE, FACT_FLIGHTS
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
 
@@ -49,7 +49,7 @@ def clustering_report(facts: DataFrame, unit: str | Column = "_metadata.file_pat
 
 def partition_by_period(store: Store, facts: DataFrame) -> DataFrame:
     """Store facts as the fact table, in year and quarter folders. Later loads and rebuilds keep that layout."""
-    return store.replace(FACT_FLIGHTS, by_period(facts), partition_by=PERIOD)
+    return replace_live_facts(store, facts, PERIOD)
 
 
 def period_summary(partitioned: DataFrame) -> DataFrame:
@@ -82,11 +82,12 @@ def archive_old_rows(store: Store, as_of: date, years: int = 5) -> None:
     """Move the facts from before ``years`` ago to the archive. Undated facts stay.
 
     Both tables change in one step, so no flight is ever in both or in neither. Of a table
-    partitioned by period, only the quarters with old flights are rewritten.
+    partitioned by period, only the quarters with old flights are rewritten. Later loads and
+    refreshes keep flights of that age out of the live table.
     """
-    is_old = F.col("flightdate") < F.add_months(F.lit(as_of), -12 * years)
     with store.edit() as draft:
-        draft.append(FACT_ARCHIVE, draft.extract(FACT_FLIGHTS, is_old).select(*FACTS.names))
+        set_archive_rule(draft, as_of, years)
+        draft.append(FACT_ARCHIVE, draft.extract(FACT_FLIGHTS, is_old(draft)).drop(*PERIOD))
 
 
 def table_inventory(store: Store) -> DataFrame:

@@ -1,12 +1,14 @@
 """Make a stored warehouse available to SQL, in this session or through the catalog in all of them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flightmart.functions.flags import delay_flag
 from flightmart.model.dimensions import AIRPORT_ATTRIBUTES
 from flightmart.model.star import Star
 from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_FLIGHTS, FACTS, VIEW, VW_FLIGHTS
-from flightmart.sources.files import Files, escape_glob
 from flightmart.sources.store import Store
+from flightmart.sources.views import quoted
 
 
 def publish_in_session(store: Store) -> DataFrame:
@@ -17,45 +19,36 @@ def publish_in_session(store: Store) -> DataFrame:
 
 
 def publish_in_catalog(store: Store, database: str) -> DataFrame:
-    """Create or replace lasting views of every stored table and the flight view, and return the latter.
+    """Give every stored table and the flight view a lasting name, and return that view.
 
-    Anyone who shares the metastore can query them without this library. They name the folders
-    that are current now, so publish again after a job has changed the warehouse.
+    Publishing once is enough: every later load, stream batch and refresh shows through those names.
     """
-    views = {table: _table_sql(store, table) for table in store.tables()}
-    views[VW_FLIGHTS] = _flight_view_sql(views)
-    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, definition in views.items():
-        store.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {definition}")
-    return store.spark.table(f"{_quoted(database)}.{VW_FLIGHTS}")
-
-
-def _table_sql(store: Store, table: str) -> str:
-    """The first branch has no rows; it fixes the column types, also for a table without files."""
-    types = {_quoted(column): data_type for column, data_type in store.read(table).dtypes}
-    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {column}" for column, data_type in types.items())
-    values = ", ".join(f"CAST({column} AS {data_type})" for column, data_type in types.items())
-    files = Files(store.spark, store.root)
-    folders = [escape_glob(files.qualified(f"{store.root}/{folder}")) for folder in store.folders(table)]
-    filled = [folder for folder in folders if files.last_matching(f"{folder}/[!_]*")]
-    scans = [f"SELECT {values} FROM parquet.{_quoted(folder)}" for folder in filled]
-    return " UNION ALL ".join([f"SELECT {nulls} WHERE false", *scans])
-
-
-def _flight_view_sql(tables: dict[str, str]) -> str:
+    store.keep_views(database, {VW_FLIGHTS: _flight_view_sql()})
+    return store.spark.table(f"{quoted(database)}.{VW_FLIGHTS}")
+
+
+def yearly_airline_totals(view: DataFrame) -> DataFrame:
+    """Sum up the flight view by airline and year, to confirm what its readers see."""
+    return view.groupBy("airline", "airlinename", "year").agg(
+        F.count("*").alias("flights"),
+        F.sum(delay_flag(F.col("depdelay"))).alias("delayed_flights"),
+        F.sum("cancelled").alias("cancelled_flights"),
+        F.max("flightdate").alias("latest_flightdate"),
+    )
+
+
+def _flight_view_sql() -> str:
+    tables = (FACT_FLIGHTS, DIM_AIRLINE, DIM_AIRPORT, DIM_DATE)
+    facts, airlines, airports, calendar = (f"({{{table}}})" for table in tables)
     origin, destination = (
         ", ".join(f"{column} AS {end}{column}" for column in ["airport", *AIRPORT_ATTRIBUTES])
         for end in ("orig", "dest")
     )
     return f"""
         SELECT {", ".join(VIEW.names)}
-        FROM (SELECT {", ".join(FACTS.names)} FROM ({tables[FACT_FLIGHTS]}))
-        JOIN ({tables[DIM_AIRLINE]}) USING (airline)
-        JOIN (SELECT {origin} FROM ({tables[DIM_AIRPORT]})) USING (origairport)
-        JOIN (SELECT {destination} FROM ({tables[DIM_AIRPORT]})) USING (destairport)
-        JOIN ({tables[DIM_DATE]}) ON date = flightdate
+        FROM (SELECT {", ".join(FACTS.names)} FROM {facts})
+        JOIN {airlines} USING (airline)
+        JOIN (SELECT {origin} FROM {airports}) USING (origairport)
+        JOIN (SELECT {destination} FROM {airports}) USING (destairport)
+        JOIN {calendar} ON date = flightdate
     """
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import run_together
 from flightmart.ingest.load import load_staging
 from flightmart.inputs import read_facts, read_input, read_staging, read_star, restore_landing_folder
+from flightmart.model.fact_table import PERIOD, append_facts, replace_facts
 from flightmart.model.facts import fact_flights
-from flightmart.model.star import PERIOD, Star, append_facts, replace_facts
-from flightmart.plans import build, layout, materialized, refresh
+from flightmart.model.star import Star
+from flightmart.plans import build, cycle, layout, materialized, refresh
 from flightmart.plans.increment import new_flights
 from flightmart.schemas import FACT_ARCHIVE, FACT_FLIGHTS, STG_FLIGHTS
 from flightmart.sources.scratch import scratch_folder, scratch_store
@@ -35,6 +36,24 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(scratch_store(spark), read_staging(spark, data_dir), deliveries)
 
 
+def refresh_keeping_archive(
+    spark: SparkSession, data_dir: str, archived_on: date = date(2025, 1, 1), as_of: date = date(2025, 2, 1)
+) -> DataFrame:
+    """Correct an archived warehouse a month later, and show where each flight was and where it is now."""
+    store = scratch_store(spark)
+    replace_facts(store, read_facts(spark, data_dir))
+    layout.archive_old_rows(store, archived_on)
+    deliveries = read_input(spark, data_dir, "flight_deliveries")
+    return refresh.refresh_as_of(store, read_staging(spark, data_dir), deliveries, as_of)
+
+
+def daily_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a warehouse through every day of the feed, and return the log of what each day held, added and left."""
+    store = scratch_store(spark)
+    Star.derive(read_staging(spark, data_dir)).save(store)
+    return cycle.run_daily_loads(store, read_input(spark, data_dir, "flight_deliveries"))
+
+
 def mv_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the view's rows, so that dashboards do not pay for its joins on every read."""
     view = read_star(spark, data_dir).with_stored_dimensions().view()

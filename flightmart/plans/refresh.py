@@ -1,11 +1,16 @@
 """Apply the corrections that the running feed has delivered, and rebuild the star from the result."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.model.fact_table import is_old, set_archive_rule
+from flightmart.model.facts import fact_flights
 from flightmart.model.star import Star
 from flightmart.operators.id_lookup import IdLookup
-from flightmart.schemas import STAGING, STG_FLIGHTS
+from flightmart.schemas import FACT_ARCHIVE, STAGING, STG_FLIGHTS
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
 
@@ -27,9 +32,29 @@ def merge_deliveries(staging: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def full_refresh(store: Store, staging: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Store the merged staging table, rebuild and publish the star, and return its facts with their ``action``."""
+    """Store the merged staging table, rebuild and publish the star, and return all facts with their ``action``.
+
+    If the warehouse has an archive, old flights are corrected there and stay out of the view.
+    """
     with store.edit() as draft:
         merged = draft.replace(STG_FLIGHTS, merge_deliveries(staging, deliveries), columns=STAGING.names)
-        star = Star.derive(merged, "action").save(draft)
-    star.publish()
-    return star.facts
+        stored = replace(Star.derive(merged), facts=fact_flights(merged, "action")).save(draft)
+    Star.read(draft).publish()
+    return stored.facts
+
+
+def refresh_as_of(store: Store, staging: DataFrame, deliveries: DataFrame, as_of: date) -> DataFrame:
+    """A :func:`full_refresh` that also archives the flights that have grown old by ``as_of``.
+
+    Each fact comes with the ``store`` it is now in, and whether it, or a row it replaces, ``was_archived``.
+    """
+    with store.edit() as draft:
+        was_old = is_old(draft)
+        archived = draft.read(FACT_ARCHIVE) if FACT_ARCHIVE in draft else fact_flights(staging).limit(0)
+        set_archive_rule(draft, as_of)
+        facts = full_refresh(draft, staging, deliveries)
+    facts = facts.withColumn("store", F.when(is_old(draft), "archive").otherwise("live"))
+    delivered = facts.where("action != 'kept'")
+    fetched = IdLookup(delivered, ID).matching(archived.select(ID).distinct()).withColumn("was_archived", F.lit(True))
+    kept = facts.where("action = 'kept'").withColumn("was_archived", was_old)
+    return kept.unionByName(delivered.join(fetched, ID, "left").fillna({"was_archived": False}))

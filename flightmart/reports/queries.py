@@ -18,7 +18,7 @@ def airline_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality per airline and day, as the on-time dashboard plots it."""
-    return airlines.daily_on_time(read_star(spark, data_dir))
+    return airlines.daily_on_time(read_star(spark, data_dir).with_stored_names())
 
 
 def worst_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def quarterly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each week's working days with its weekend."""
-    return trends.weekly_pattern(read_star(spark, data_dir))
+    return trends.weekly_pattern(read_star(spark, data_dir).with_stored_names())
 
 
 def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ FACT_FLIGHTS = "fact_flights"
 FACT_ARCHIVE = "fact_flights_archive"
 VW_FLIGHTS = "vw_flights"
 
+# What the feed has added since the star was last built.
+ADDED_FLIGHTS = "added_flights"
+ADDED_AIRLINES = "added_airlines"
+ADDED_AIRPORTS = "added_airports"
+
 BIGINT = LongType()
 BOOLEAN = BooleanType()
 DATE = DateType()

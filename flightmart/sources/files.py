@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +24,9 @@ class Files:
         """The paths that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last path in name order that matches a glob pattern, if any does."""
-        found = self._system.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().toString() if found else None
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
 
     def qualified(self, path: str) -> str:
         """The path with its scheme and authority, as another application has to name it."""
@@ -36,14 +36,22 @@ class Files:
         """The bytes of a file, or of all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def read_text(self, path: str) -> str:
-        """The whole of a small UTF-8 file."""
+    def modified_at(self, path: str) -> datetime:
+        """When a file was last written."""
+        return datetime.fromtimestamp(self._system.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
+
+    def read(self, path: str, limit: int = 2**31 - 1) -> bytes:
+        """The whole of a small file, or the first ``limit`` bytes of any."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
+        return self.read(path).decode()
+
     def create(self, path: str, content: bytes) -> None:
         """Make a small file appear complete or not at all; raise if it is there already."""
         unfinished = f"{path}.{uuid.uuid4().hex}.tmp"

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.concurrency import call_storage
 from flightmart.schemas import LINES
 from flightmart.sources.files import Files, escape_glob
 
@@ -36,49 +37,30 @@ _HEX_SUFFIX = ".hexname.gz"
 _EMPTY_GZIP_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 
 
-def read_lines(spark: SparkSession, *paths: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def read_lines(
+    spark: SparkSession, *paths: str, input_bytes: int | None = None, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """Every line of the given files or folders, blank ones too, numbered from 1 within its file.
 
-    Lines stay in the task that inflates them, so a load needs no shuffle. The exception is a file
-    that exceeds both ``large_file_bytes`` and one core's share of the input: it would hold up the
-    load, so its lines are dealt out before anything is done with them.
+    Lines stay in the task that inflates them, so a load needs no shuffle, and small files share a task.
+    The exception is a file that exceeds both ``large_file_bytes`` and one core's share of the input: it
+    would hold up the load, so its lines are dealt out first. Pass ``input_bytes`` if the size is known.
     """
-    text = _one_file_per_task(spark).read.text([escape_glob(path) for path in paths])
-    files = Files(spark, paths[0])
-    input_bytes = sum(files.size(path) for path in paths)
+    text = _one_file_per_partition(spark).read.text([escape_glob(path) for path in paths])
+    if input_bytes is None:
+        input_bytes = sum(call_storage(Files(spark, paths[0]).size, paths))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, input_bytes // LARGE_FILE_BYTES)
     if input_bytes <= large_file_bytes:
-        parts = [_numbered(text)]
+        parts = [_numbered(text).coalesce(tasks)]
     else:
-        cores = spark.sparkContext.defaultParallelism
         is_large = F.col("_metadata.file_size") > max(large_file_bytes, input_bytes // cores)
-        tasks = max(cores, input_bytes // LARGE_FILE_BYTES)
         dealt_out = _numbered(text.where(is_large)).repartition(tasks, "file_name", _run_of_lines())
-        parts = [_numbered(text.where(~is_large)), dealt_out]
+        parts = [_numbered(text.where(~is_large)).coalesce(tasks), dealt_out]
     # A union belongs to the session of its first frame, so this hands the lines back to the caller's.
     return reduce(DataFrame.union, parts, spark.createDataFrame([], LINES).limit(0))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in the folder, with its lines, its size as text and as stored, and its time."""
-    stored = spark.read.load(escape_glob(folder), format="binaryFile").select(
-        F.col("_metadata.file_name"),
-        F.col("length").alias("file_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    content = (
-        spark.read.text(escape_glob(folder), lineSep="\n")
-        .groupBy(F.col("_metadata.file_name"))
-        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("value") + 1).alias("text_bytes"))
-    )
-    return stored.join(content, "file_name", "left").select(
-        original_name(F.col("file_name")).alias("file_name"),
-        F.zeroifnull("line_count").alias("line_count"),
-        F.zeroifnull("text_bytes").alias("text_bytes"),
-        "file_bytes",
-        "modified_at",
-    )
-
-
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Turn archived lines back into one gzip file per file_name, to replay a load.
 
@@ -108,9 +90,13 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         .options(encoding="ISO-8859-1", maxRecordsPerFile=0)
         .text(f"{unfinished}/files", compression="none", lineSep=_EMPTY_GZIP_MEMBER)
     )
-    for path in files.matching(f"{escape_glob(unfinished)}/files/file_name=*/part-*"):
-        name = unquote(path.split("/")[-2].removeprefix("file_name="))
-        files.move(path, f"{folder}/{name}")
+
+    def put_in_place(uri: str) -> None:
+        path = unquote(uri)
+        files.move(path, f"{folder}/{unquote(path.split('/')[-2].removeprefix('file_name='))}")
+
+    written = lines.sparkSession.read.text(f"{escape_glob(unfinished)}/files", recursiveFileLookup=True)
+    call_storage(put_in_place, written.inputFiles())
     remove_unfinished()
 
 
@@ -123,10 +109,10 @@ def original_name(listed: Column) -> Column:
     )
 
 
-def _one_file_per_task(spark: SparkSession) -> SparkSession:
-    """A copy of the session that neither splits files nor packs several into one task.
+def _one_file_per_partition(spark: SparkSession) -> SparkSession:
+    """A copy of the session that neither splits files nor packs several into one partition.
 
-    A row's position in its task is then its line number, which Spark offers no other way.
+    A row's position in its partition is then its line number, which Spark offers no other way.
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():

@@ -10,7 +10,7 @@ import copy
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from pathlib import PurePosixPath
 from typing import Any
@@ -22,9 +22,14 @@ from pyspark.sql.types import StructType
 
 from flightmart.functions.clock import utc_now
 from flightmart.sources.files import Files, escape_glob
+from flightmart.sources.views import replace_views, table_sql
+
+type RowFilter = Callable[[DataFrame], DataFrame]
 
 TARGET = "target_table"
 
+_VIEWS = "catalog views"
+
 # The end of a data folder's path, which is how the listing names it: table/write=id[/key=value...]
 _FOLDER = r"[^/]+/write=[^/]+(?:/[^/=]+=[^/]*)*"
 
@@ -41,6 +46,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._draft: dict[str, Any] | None = None
+        self._last_seen = 0
 
     @contextmanager
     def edit(self) -> Iterator["Store"]:
@@ -53,8 +59,7 @@ class Store:
             yield self
             return
         before = self._listing()
-        draft = copy.copy(self)
-        draft._draft = copy.deepcopy(before)
+        draft = self._at(copy.deepcopy(before))
         yield draft
         if draft._draft != before:
             self._publish(before, draft._draft)
@@ -133,22 +138,35 @@ class Store:
         return written
 
     def extract(self, table: str, condition: Column) -> DataFrame:
-        """Take the rows that meet the condition out of a table, and return them.
+        """Take the rows that meet the condition out of a table, and return them."""
+        unmet = ~condition.eqNullSafe(True)
+        return self.split_off(table, lambda rows: rows.where(condition), lambda rows: rows.where(unmet))
+
+    def split_off(self, table: str, taken: RowFilter, left: RowFilter) -> DataFrame:
+        """Return the rows of a table that ``taken`` selects, and keep only the others, which ``left`` selects.
 
         Only the partitions or appended batches that hold such rows are rewritten.
         """
         with self.edit() as draft:
-            per_file = draft.read(table).where(condition).groupBy("_metadata.file_path").count()
+            per_file = taken(draft.read(table).select("*", "_metadata.file_path")).groupBy("file_path").count()
             per_folder = per_file.groupBy(F.regexp_extract("file_path", f"({_FOLDER})/[^/]+$", 1)).sum("count")
             affected = [unquote(folder) for folder, _ in per_folder.collect()]
             rows = draft.read(table, affected)
             if affected:
-                entry = draft._entry(table)
-                depth = 1 + len(entry["partition_by"])
-                patterns = [folder + "/*=*" * (depth - folder.count("/")) for folder in entry["folders"]]
-                entry["folders"] = sorted({leaf for each in patterns for leaf in draft._find(each)} - set(affected))
-                draft.append(table, rows.where(~condition.eqNullSafe(True)))
-        return rows.where(condition)
+                draft._entry(table)["folders"] = sorted(set(draft._leaves(table)) - set(affected))
+                draft.append(table, left(rows))
+        return taken(rows)
+
+    def keep_views(self, database: str, queries: Mapping[str, str]) -> None:
+        """Keep a catalog view of every table, and of each query, in which ``{table}`` stands for a table.
+
+        From now on, whichever job changes a table also points the views at its new folders. Should it die between
+        the two, readers see the state before it until the next change, or until this is called again.
+        """
+        wanted = {"database": database, "queries": dict(queries)}
+        if self.bookmark(_VIEWS) == wanted and self._draft is None:
+            self._at(self._listing())._update_views()
+        self.set_bookmark(_VIEWS, wanted)
 
     def forget(self, *tables: str) -> None:
         """Take tables off the listing. Their files stay."""
@@ -176,11 +194,32 @@ class Store:
 
         return list(unused("*/write=*"))
 
+    def _at(self, listing: dict[str, Any]) -> "Store":
+        pinned = copy.copy(self)
+        pinned._draft = listing
+        return pinned
+
     def _listing(self) -> dict[str, Any]:
         if self._draft is not None:
             return self._draft
-        newest = self._files.last_matching(f"{self._pattern('_versions')}/*.json")
-        return json.loads(self._files.read_text(newest)) if newest else {"version": 0, "tables": {}, "bookmarks": {}}
+        if version := self._newest_version():
+            return json.loads(self._files.read_text(self._version_file(version)))
+        return {"version": 0, "tables": {}, "bookmarks": {}}
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes in growing and then shrinking steps find the last."""
+        version, step, growing = self._last_seen, 1, True
+        while step:
+            if self._files.exists(self._version_file(version + step)):
+                version += step
+            else:
+                growing = False
+            step = step * 2 if growing else step // 2
+        self._last_seen = version
+        return version
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:010d}.json"
 
     def _publish(self, before: dict[str, Any], after: dict[str, Any]) -> None:
         """Save the next listing: the newest one, with whatever differs between ``before`` and ``after``."""
@@ -189,8 +228,28 @@ class Store:
             merged = {part: _merge(before[part], after[part], newest[part]) for part in ("tables", "bookmarks")}
             merged["version"] = newest["version"] + 1
             with suppress(FileExistsError):
-                self._files.create(f"{self.root}/_versions/{merged['version']:010d}.json", json.dumps(merged).encode())
-                return
+                self._files.create(self._version_file(merged["version"]), json.dumps(merged).encode())
+                break
+        # If another job publishes meanwhile, its views may have been overwritten with older ones, so go again.
+        shown = None
+        while _VIEWS in merged["bookmarks"] and merged != shown:
+            self._at(merged)._update_views()
+            shown, merged = merged, self._listing()
+
+    def _update_views(self) -> None:
+        root = self._files.qualified(self.root)
+        tables = {
+            table: table_sql(root, self._leaves(table), StructType.fromJson(entry["schema"]), entry["partition_by"])
+            for table, entry in self._listing()["tables"].items()
+        }
+        replace_views(self.spark, tables=tables, **self.bookmark(_VIEWS))
+
+    def _leaves(self, table: str) -> list[str]:
+        """The folders that directly hold the table's files."""
+        folders, depth = self.folders(table), len(self.partitioning(table))
+        if not depth:
+            return folders
+        return [leaf for folder in folders for leaf in self._find(folder + "/*=*" * (1 + depth - folder.count("/")))]
 
     def _entry(self, table: str) -> dict[str, Any]:
         entry = self._listing()["tables"].get(table)

@@ -17,11 +17,7 @@ LANDED_FACTS = "fact_flights_landed"
 
 
 def follow_deliveries(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Add each new flight of a delivery stream to the stored star.
-
-    A flight's first delivery is final here, so batches have to come in receipt order, as they do
-    when the feed writes its files in that order. Within a batch the order does not matter.
-    """
+    """Add each new flight of a delivery stream to the stored star. The order of the files does not matter."""
     return write_to_store(deliveries, store, "incremental_load", add_new_flights, every)
 
 
@@ -36,10 +32,11 @@ def follow_landing_files(arrivals: DataFrame, store: Store, every: str | None =
         if LOAD_HISTORY in draft:
             files = files.join(draft.read(LOAD_HISTORY), "file_name", "left_anti")
         # Spark repeats the files of a batch if one of their names looks like a glob pattern.
-        paths = sorted({file.path for file in files.collect()})
-        if not paths:
+        sizes = {file.path: file.length for file in files.collect()}
+        if not sizes:
             return
-        flights = load_staging(draft, read_lines(store.spark, *paths), append=True).rows
+        lines = read_lines(store.spark, *sorted(sizes), input_bytes=sum(sizes.values()))
+        flights = load_staging(draft, lines, append=True).rows
         draft.append(LANDED_FACTS, fact_flights(flights, "file_name"))
         if FACT_FLIGHTS in draft:
             extend_star(draft, flights, F.struct("file_name", "line_no"))

@@ -1,23 +1,69 @@
 """The streaming jobs, each run over all that a data folder holds; the result is the stored table."""
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightmart.inputs import input_path, read_star, restore_landing_folder
+from flightmart.inputs import input_path, read_facts, read_input, read_staging, restore_landing_folder
+from flightmart.model.fact_table import add_time_columns, replace_facts
 from flightmart.model.star import Star
-from flightmart.sources.scratch import scratch_store
-from flightmart.streaming import loads, monitors
-from flightmart.streaming.sources import FILES_PER_BATCH, delivery_stream, landing_stream
+from flightmart.operators.reshape import union_all
+from flightmart.plans.publish import publish_in_catalog, yearly_airline_totals
+from flightmart.plans.refresh import full_refresh
+from flightmart.schemas import FACT_FLIGHTS, VW_FLIGHTS
+from flightmart.sources.scratch import materialize, scratch_folder, scratch_store
+from flightmart.streaming import histories, loads, monitors
+from flightmart.streaming.sources import delivery_stream, landing_stream
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, stream the feed's new flights into it, and return the view that results."""
     store = scratch_store(spark)
-    read_star(spark, data_dir).save(store)
-    # The files of an extract need not be in receipt order, so they have to form one batch.
-    loads.follow_deliveries(_deliveries(spark, data_dir, files_per_batch=None), store).awaitTermination()
+    Star.derive(read_staging(spark, data_dir)).save(store)
+    loads.follow_deliveries(_deliveries(spark, data_dir), store).awaitTermination()
     return Star.read(store).publish()
 
 
+def lasting_flight_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the view once, and show what another session reads through it after a build, a stream and a refresh."""
+    store, staging, analyst = scratch_store(spark), read_staging(spark, data_dir), spark.newSession()
+    database = f"flightmart_{uuid.uuid4().hex}"
+
+    def reading(stage: str) -> DataFrame:
+        totals = yearly_airline_totals(analyst.table(f"{database}.{VW_FLIGHTS}"))
+        return materialize(totals.select(F.lit(stage).alias("stage"), "*"))
+
+    Star.derive(staging).save(store)
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=scratch_folder(spark))
+    publish_in_catalog(store, database)
+    built = reading("built")
+    loads.follow_deliveries(_deliveries(spark, data_dir), store).awaitTermination()
+    loaded = reading("loaded")
+    full_refresh(store, staging, read_input(spark, data_dir, "flight_deliveries"))
+    return union_all([built, loaded, reading("refreshed")])
+
+
+def maintain_time_columns(spark: SparkSession, data_dir: str, refreshed_on: date = date(2025, 1, 16)) -> DataFrame:
+    """Give the stored facts durations and UTC times, and return them after a refresh and a stream of later days."""
+    store, staging = scratch_store(spark), read_staging(spark, data_dir)
+    is_earlier = F.col("delivered_at") < F.lit(refreshed_on).cast("timestamp_ntz")
+    replace_facts(store, read_facts(spark, data_dir))
+    add_time_columns(store, read_input(spark, data_dir, "airport_zones"))
+    full_refresh(store, staging, read_input(spark, data_dir, "flight_deliveries").where(is_earlier))
+    loads.follow_deliveries(_deliveries(spark, data_dir).where(~is_earlier), store).awaitTermination()
+    return store.read(FACT_FLIGHTS)
+
+
+def advance_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the airline and airport histories, then let the feed close and open their versions."""
+    store = scratch_store(spark)
+    histories.start_histories(store, read_staging(spark, data_dir))
+    histories.follow_histories(_deliveries(spark, data_dir), store).awaitTermination()
+    return histories.both_histories(store)
+
+
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each gzip file that lands into facts exactly once, setting its bad lines aside."""
     store = scratch_store(spark)
@@ -48,5 +94,5 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(monitors.DELIVERY_MONITOR)
 
 
-def _deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-    return delivery_stream(spark, input_path(data_dir, "flight_deliveries"), files_per_batch)
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_stream(spark, input_path(data_dir, "flight_deliveries"))

@@ -15,7 +15,7 @@ from flightmart.ingest.load import LOAD_HISTORY, QUARANTINE, load_staging
 from flightmart.inputs import read_input, restore_landing_folder
 from flightmart.monitoring.loads import load_history
 from flightmart.schemas import STAGING, STG_FLIGHTS
-from flightmart.sources import landing
+from flightmart.sources import landing, listing
 from flightmart.sources.delimited import parse_records
 from tests.builders import HEADER, archived, flight, land, line
 from tests.compare import assert_matches_spec, assert_same_rows, assert_same_table, rows, run_sql
@@ -173,6 +173,24 @@ def test_the_listing_describes_each_restored_file(spark, awkward_dir):
     assert all(file.file_bytes > 0 and file.modified_at for file in listed.collect())
 
 
+@pytest.mark.parametrize("whole_file_bytes", [listing.WHOLE_FILE_BYTES, 1])
+def test_the_listing_counts_a_byte_order_mark_and_shows_empty_files(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "with mark.gz").write_bytes(gzip.compress("\ufeffA|B\n".encode()))
+    (tmp_path / "no text.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "no bytes.gz").touch()
+    listed = listing.list_files(spark, str(tmp_path), whole_file_bytes).dropna()
+    expected = [("no bytes.gz", 0, 0, 0), ("no text.gz", 0, 0, 20), ("with mark.gz", 1, 7, 27)]
+    assert rows(listed, "file_name", "line_count", "text_bytes", "file_bytes") == expected
+
+
+def test_many_small_files_share_their_staging_files(spark, store, tmp_path):
+    count = 5 * spark.sparkContext.defaultParallelism
+    landing.restore_files(archived(spark, {f"{n}.gz": [HEADER, line(n)] for n in range(count)}), str(tmp_path / "in"))
+    load = load_staging(store, landing.read_lines(spark, str(tmp_path / "in")))
+    assert rows(load.rows, "transactionid", "line_no") == [(n, 2) for n in range(count)]
+    assert len(store.read(STG_FLIGHTS).inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_second_load_replaces_the_rows_and_extends_the_log(spark, store):
     files = {"a.gz": [line(9), line(1), line(2, taxiin="x"), ""], "b.gz": [HEADER], "c.gz": [HEADER, ""]}
     lines = archived(spark, files)

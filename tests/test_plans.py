@@ -1,15 +1,16 @@
 """The warehouse jobs: what they store, and that stopping and repeating them does no harm."""
 
-from datetime import date
+from datetime import date, datetime
 from os.path import getsize
 
 from flightmart.ingest.load import LOAD_HISTORY, QUARANTINE
 from flightmart.inputs import read_facts
+from flightmart.model.fact_table import PERIOD, TIME_COLUMNS, add_time_columns, append_facts, replace_facts
 from flightmart.model.facts import fact_flights
-from flightmart.model.star import PERIOD, Star, append_facts, replace_facts
+from flightmart.model.star import Star
 from flightmart.plans import build, layout, materialized, publish, queries
 from flightmart.plans.increment import add_new_flights
-from flightmart.plans.refresh import full_refresh
+from flightmart.plans.refresh import full_refresh, refresh_as_of
 from flightmart.schemas import DIM_AIRLINE, FACT_ARCHIVE, FACT_FLIGHTS, STG_FLIGHTS
 from tests.builders import delivered, delivery, flight, land, line, staged
 from tests.compare import assert_same_rows, rows
@@ -108,6 +109,34 @@ def test_neither_a_resend_nor_a_rebuild_doubles_an_archived_flight(spark, store)
     assert all(check.passed for check in build.validate_warehouse(store, flights, star, star.view()).collect())
 
 
+def test_a_refresh_keeps_the_archive_the_layout_and_the_time_columns(spark, store):
+    days = {1: 20150101, 2: 20150101, 3: 20200115, 4: 20230615, 5: 20230615}
+    staging = store.replace(STG_FLIGHTS, staged(spark, *(flight(n, flightdate=day) for n, day in days.items())))
+    Star.derive(staging).save(store, partitioned=True)
+    layout.archive_old_rows(store, date(2025, 1, 1))
+    add_time_columns(store, spark.sql("VALUES ('AAA', 'Asia/Tokyo') AS zones(airport, tz_name)"))
+    deliveries = delivered(spark, delivery(1, 2, arrtime=1100), delivery(2, 4, flightdate=20150101))
+    with stopped_before_publishing():
+        refresh_as_of(store, staging, deliveries, date(2025, 2, 1))
+    refreshed = refresh_as_of(store, staging, deliveries, date(2025, 2, 1))
+    assert rows(refreshed, "transactionid", "was_archived", "store") == [
+        ("1", True, "archive"),
+        ("2", True, "live"),
+        ("3", False, "archive"),
+        ("4", False, "archive"),
+        ("5", False, "live"),
+    ]
+    assert rows(spark.table("vw_flights"), "transactionid") == [("2",), ("5",)]
+
+    add_new_flights(store, delivered(spark, delivery(3, 6, flightdate=20100101)))
+    left = datetime(2023, 6, 14, 23, 30)
+    assert rows(store.read(FACT_FLIGHTS), "transactionid", "year", *TIME_COLUMNS) == [
+        ("2", 2023, 150, left, None),
+        ("5", 2023, 90, left, None),
+    ]
+    assert rows(store.read(FACT_ARCHIVE), "transactionid", "duration_minutes") == [(n, 90) for n in "1346"]
+
+
 def test_compacting_merges_appended_batches(spark, store):
     for start in (4, 0, 2):
         store.append("numbers", spark.range(start, start + 2))

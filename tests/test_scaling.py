@@ -11,13 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.ingest.explore import preview_positional
-from flightmart.inputs import read_facts, read_input, read_staging
+from flightmart.inputs import read_facts, read_input, read_staging, read_star
 from flightmart.model.dimensions import dim_airline, dim_airport
+from flightmart.model.fact_table import replace_facts
 from flightmart.model.facts import fact_flights
-from flightmart.model.star import Star, replace_facts
+from flightmart.model.star import Star
+from flightmart.operators.graph import extend_paths
 from flightmart.operators.id_lookup import IdLookup
 from flightmart.plans import layout
+from flightmart.quality.integrity import orphan_counts
 from flightmart.reports.airlines import airline_summary, daily_on_time
+from flightmart.reports.routes import route_analysis
 from flightmart.schemas import FACT_FLIGHTS
 from flightmart.sources.delimited import parse_records
 from flightmart.sources.landing import read_lines
@@ -78,6 +82,33 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter(star):
     assert not re.search("distance|transactionid|airportname", steps)
 
 
+def test_a_daily_report_shuffles_only_its_own_groups(star):
+    steps = re.sub(r"#\d+", "", plan(daily_on_time(star)))
+    assert re.findall(r"hashpartitioning\((.*), \d+\)", steps) == ["airlinename, flightdate"]
+
+
+@pytest.mark.parametrize(("report", "most"), [(airline_summary, 2), (route_analysis, 2), (orphan_counts, 3)])
+def test_staging_is_scanned_once_for_the_facts_and_once_for_all_names(spark, sample_dir, report, most):
+    result = report(read_star(spark, sample_dir))
+    result.collect()
+    assert plan(result).partition("Initial Plan")[0].count("FileScan") <= most
+
+
+def test_the_paths_through_a_hub_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spokes = spark.range(1, 2001)
+    inbound = spokes.selectExpr("id AS source", "0L AS target")
+    outbound = spokes.selectExpr("0L AS source", "id AS target", "1 AS hops")
+    paths = extend_paths(materialize(inbound), materialize(outbound), [], spark.sql("SELECT 0L AS via, 2000 AS links"))
+    per_task = [row["count"] for row in paths.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2 and max(per_task) < 0.6 * sum(per_task)
+
+
+def test_a_few_old_ids_do_not_widen_the_lookup_of_a_batch(spark):
+    batch = spark.range(990_000, 991_000).union(spark.range(0, 990_000, 20_011))
+    assert spark.range(1_000_000).where(IdLookup(materialize(batch), "id").nearby).count() == batch.count()
+
+
 @pytest.mark.parametrize("dimension", [dim_airline, dim_airport])
 def test_names_are_cleaned_only_after_the_flights_are_reduced(spark, sample_dir, dimension):
     steps = plan(dimension(read_staging(spark, sample_dir)), "formatted")

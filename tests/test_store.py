@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from flightmart.sources.files import Files
 from flightmart.sources.scratch import materialize, shared_folder, short_lived_scratch
 from flightmart.sources.store import TARGET, ConflictError, Store
 from tests.compare import rows
@@ -136,3 +138,11 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_the_newest_of_many_versions_is_found_by_a_few_probes(spark, store):
+    for position in range(150):
+        store.set_bookmark("job", position)
+    with patch.object(Files, "exists", autospec=True, side_effect=Files.exists) as probe:
+        assert Store(spark, store.root).bookmark("job") == 149
+    assert probe.call_count <= 16

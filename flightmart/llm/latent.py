@@ -124,4 +124,5 @@ def _gram_products(
         weights = batch["weight"][part].to_numpy()[passages.rows] / np.maximum((entries**2).sum(axis=1), 1)
         rows, places = np.nonzero(columns)
         columns, entries = columns[rows, places], entries[rows, places] * weights[rows]
-        yield np.column_stack([np.bincount(columns, entries * one[rows], len(idf)) for one in space.project(passages).T])
+        latent = space.project(passages).T
+        yield np.column_stack([np.bincount(columns, entries * dimension[rows], len(idf)) for dimension in latent])

@@ -123,7 +123,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_set("family")).alias("licenses"), F.sort_array(F.collect_list(notice)).alias("notices")
     )
     judged = docs.select("doc_id").join(declared, "doc_id", "left")
-    return judged.select("doc_id", F.isnotnull("licenses").alias("has_license"), *map(_or_empty, ("licenses", "notices")))
+    has_license = F.isnotnull("licenses").alias("has_license")
+    return judged.select("doc_id", has_license, _or_empty("licenses"), _or_empty("notices"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Inputs and intermediate tables of the corpus operators."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,12 +46,11 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows"
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as afterwards:
+        if spark.conf.get(_FREE_SHUFFLE_FILES) != "true":
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+            afterwards.callback(spark.conf.set, _FREE_SHUFFLE_FILES, "false")
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from flightmart.llm import queries
 from flightmart.llm.decontamination import Settings, common_subsequence_length, decontaminate, find_contamination
 from flightmart.llm.latent import Passages, count_terms, fit_latent_space
+from tests.compare import rows
 from tests.llm.corpus import by_id, documents, prose, reworded, sample_table, sample_texts
 
 
@@ -73,7 +74,8 @@ def test_answers_decide_about_paraphrases_in_any_block(spark, small_batches):
         *[None, "", "ka"],
     ]
     found = find_contamination(documents(spark, texts), items, Settings(block_bytes=2000))
-    assert sorted(row[:3] for row in found.collect()) == [(0, 0, "paraphrase"), (2, 1, "copy"), (2, 2, "copy"), (3, 3, "copy")]
+    assert rows(found, "doc_id", "item_id") == [(0, 0), (2, 1), (2, 2), (3, 3)]
+    assert rows(found.where("kind = 'paraphrase'"), "doc_id") == [(0,)]
 
 
 def test_clean_rows_stay_whole_and_empty_tables_give_nothing(spark):
@@ -88,6 +90,6 @@ def test_clean_rows_stay_whole_and_empty_tables_give_nothing(spark):
 def test_the_sample_corpus_against_a_search_for_every_item(spark, sample_dir):
     items = {row["item_id"]: plain(row["text"]) for row in sample_table(sample_dir, "benchmark")}
     texts = {doc_id: plain(text) for doc_id, text in sample_texts(sample_dir).items()}
-    expected = {doc_id: [item for item, wording in sorted(items.items()) if wording in text] for doc_id, text in texts.items()}
+    expected = {doc_id: [item for item in sorted(items) if items[item] in text] for doc_id, text in texts.items()}
     found = by_id(queries.benchmark_leaks(spark, sample_dir), "matches.item_id")
     assert found == expected and any(expected.values())

@@ -35,7 +35,8 @@ def test_against_brute_force(spark, block_rows):
     labelled += [(bad, 3) for bad in (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0])] * 2
     labelled += [([1.0, 1.0], None)] * 2
     rows = [(vec_id, *row) for vec_id, row in zip((chance.permutation(len(labelled)) - 9).tolist(), labelled)]
-    given = spark.createDataFrame([*rows, rows[0], (None, [1.0] * 20, 1)], SCHEMA).selectExpr("*", "0 AS kept", "0 AS node")
+    given = spark.createDataFrame([*rows, rows[0], (None, [1.0] * 20, 1)], SCHEMA)
+    given = given.selectExpr("*", "0 AS kept", "0 AS node", "0 AS sequence")
     found = near_duplicate_vectors(given.coalesce(2), block_rows=block_rows)
     assert by_id(found, "n_links", "component_id", "kept") == brute_force(rows)
 
@@ -46,4 +47,5 @@ def test_an_empty_table(spark):
 
 def test_the_sample_table(spark, sample_dir):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in sample_table(sample_dir, "embeddings")]
-    assert by_id(queries.embedding_duplicates(spark, sample_dir), "n_links", "component_id", "kept") == brute_force(rows)
+    found = queries.embedding_duplicates(spark, sample_dir)
+    assert by_id(found, "n_links", "component_id", "kept") == brute_force(rows)

@@ -43,7 +43,8 @@ def test_divide_skip_finds_what_counting_finds(lists, threshold, eligible):
 )
 def test_against_brute_force(spark, small_batches, options):
     original, passage, long = prose(120, 0), prose(60, 1), prose(50_000, 2)
-    texts = [None, None, "", " \t\n", " ", "One", "oNE\x0b", "É", "é", "a b c d", "a  b c\td", "a b c", "x " * 9, "x " * 5]
+    texts = [None, None, "", " \t\n", " ", "One", "oNE\x0b", "É", "é"]
+    texts += ["a b c d", "a  b c\td", "a b c", "x " * 9, "x " * 5]
     texts += ["no\xa0break here", "no break here", long, reworded(long, 500, 0)]
     texts += [numbered(0, 7, "at"), numbered(0, 8, "at"), numbered(0, 78, "under"), numbered(0, 103, "under")]
     texts += [numbered(10 * step, 100, "chain") for step in range(25)]

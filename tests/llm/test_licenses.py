@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from flightmart.llm import queries
 from flightmart.llm.licenses import catalog_examples, classify_paragraphs, find_license_notices, train_license_model
+from tests.compare import rows
 from tests.llm.corpus import by_id, documents, prose, sample_texts
 
 UNSEEN = {
     "All code in this folder falls under the MIT licence.": "MIT",
-    "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and data": "MIT",
+    "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software or data": "MIT",
     "We offer the toolkit under the Apache License 2.0.": "Apache",
     "Covered by a BSD 3-Clause agreement.": "BSD",
     "Share it as the GNU General\nPublic License allows.": "GPL",
@@ -43,7 +44,8 @@ def test_probabilities_are_calibrated_on_new_examples(spark, model):
     new = new.select(F.col("family").alias("truth"), F.col("paragraph").alias("example"), "paragraph")
     judged = classify_paragraphs(new, ["truth", "example"], model)
     right = (F.col("family") == F.col("truth")).cast("int")
-    for _, accuracy, confidence in judged.groupBy(F.col("family") == "unknown").agg(F.avg(right), F.avg("probability")).collect():
+    known_and_unknown = judged.groupBy(F.col("family") == "unknown").agg(F.avg(right), F.avg("probability"))
+    for _, accuracy, confidence in known_and_unknown.collect():
         assert accuracy > 0.97 and abs(accuracy - confidence) < 0.03
 
 
@@ -51,7 +53,8 @@ def test_odd_rows(spark, model):
     mit, reserved = "Released under the MIT License.", "All rights reserved."
     texts = [None, "", "\n\n", f"{prose(200_000, 0)} {mit}", f"{mit}\r\n{reserved}", mit, mit, mit]
     found = find_license_notices(documents(spark, texts, [0, 1, 2, 3, 4, 5, 5, None]), model)
-    assert sorted(row[:3] for row in found.collect()) == [(3, 0, "MIT"), (4, 0, "MIT"), (4, 1, "proprietary"), (5, 0, "MIT")]
+    expected = [(3, 0, "MIT"), (4, 0, "MIT"), (4, 1, "proprietary"), (5, 0, "MIT")]
+    assert rows(found, "doc_id", "position", "family") == expected
     assert find_license_notices(documents(spark, []), model).collect() == []
 
 
@@ -64,5 +67,5 @@ def test_the_sample_corpus(spark, sample_dir):
         "proprietary": "All rights reserved",
     }
     texts = sample_texts(sample_dir)
-    expected = {doc_id: [family for family, phrase in phrases.items() if phrase in text] for doc_id, text in texts.items()}
+    expected = {doc_id: [family for family in phrases if phrases[family] in text] for doc_id, text in texts.items()}
     assert by_id(queries.license_scan(spark, sample_dir), "licenses") == expected and any(expected.values())

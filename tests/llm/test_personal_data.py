@@ -40,7 +40,9 @@ def plain_spans(text):
         luhn = sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
         if kind == "ip":
             return all(int(part) <= 255 for part in match.split("."))
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or ""))
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
@@ -58,7 +60,8 @@ def test_plain_spans_are_those_of_the_patterns(spark):
 
 def test_disguises_map_back_to_their_source_characters(spark):
     before = "😀 Ｓee​ two [dot] things: "
-    found = by_id(find_personal_data(documents(spark, [f"{before}{text}, thanks" for _, text in DISGUISED])), "personal_data")
+    docs = documents(spark, [f"{before}{text}, thanks" for _, text in DISGUISED])
+    found = by_id(find_personal_data(docs), "personal_data")
     for n, (kind, text) in enumerate(DISGUISED):
         assert [tuple(span) for span in found[n]] == [(kind, len(before), len(before + text), True)], text
 
@@ -84,7 +87,8 @@ def test_redaction_changes_nothing_else(spark):
     redacted = redact_personal_data(docs)
     assert [row.text for row in redacted.collect()] == ["Mail <EMAIL> or <IP>.", "<PHONE> overlaps", *texts[2:]]
     assert redacted.drop("text").collect() == docs.drop("text").collect() and redacted.columns == docs.columns
-    assert redact_personal_data(documents(spark, [])).collect() == find_personal_data(documents(spark, [])).collect() == []
+    nothing = documents(spark, [])
+    assert redact_personal_data(nothing).collect() == find_personal_data(nothing).collect() == []
 
 
 def test_the_sample_corpus(spark, sample_dir):

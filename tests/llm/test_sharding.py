@@ -49,5 +49,6 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
 def test_the_sample_corpus(spark, sample_dir):
     found = by_id(queries.balanced_shards(spark, sample_dir), "text_crc32", "size", "shard", "slot")
     encoded = {doc_id: text.encode() for doc_id, text in sample_texts(sample_dir).items()}
-    assert {n: row[:2] for n, row in found.items()} == {n: (zlib.crc32(text), len(text) + 8) for n, text in encoded.items()}
+    expected = {doc_id: (zlib.crc32(text), len(text) + 8) for doc_id, text in encoded.items()}
+    assert {doc_id: row[:2] for doc_id, row in found.items()} == expected
     assert_balanced([row[1:] for row in found.values()], queries.SHARDS)

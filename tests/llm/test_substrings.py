@@ -47,8 +47,9 @@ def test_against_brute_force(spark, small_batches, length, hot_frequency):
     texts = [None, "", "short", "short", f"<{just_enough}>", f"[{just_enough}]", f"<{one_short}>", f"[{one_short}]"]
     texts += ["q" * length, "z" * (length + 1), "ab" * 40_000, "è😀" * 30, passage[:60], passage[60:]]
     texts += [original] * 40 + [reworded(original, 3, seed) for seed in range(40)]
-    texts += [f"{prose(seed % 30, seed)} {passage} {prose(20, -seed)} {line} {prose(20, seed)}" for seed in range(10, 90)]
-    texts += [prose(20_000, 5) + original + prose(900, 5), *("".join(chance.choices("01", [20, 1], k=400)) for _ in range(20))]
+    texts += [f"{prose(n % 30, n)} {passage} {prose(20, 1000 + n)} {line} {prose(20, n)}" for n in range(10, 90)]
+    texts += [prose(20_000, 5) + original + prose(900, 5)]
+    texts += ["".join(chance.choices("01", [20, 1], k=400)) for _ in range(20)]
     ids = chance.sample(range(-500, 500), len(texts))
     result = remove_repeated_substrings(documents(spark, texts, ids), length, hot_frequency)
     assert by_id(result, "removed", "kept") == brute_force(dict(zip(ids, texts)), length)

@@ -46,8 +46,8 @@ def catalog_examples(spark: SparkSession, count: int = _CATALOG_EXAMPLES) -> Dat
 
     def thinned(sentence: Column) -> Column:
         words = F.split(sentence, " ")
-        stays = lambda word, at: (word == "{}") | (F.size(words) < 6) | (hashed_share("id", word, at) > 0.1)
-        return F.array_join(F.filter(words, stays), " ")
+        most = F.filter(words, lambda word, at: (word == "{}") | (hashed_share("id", word, at) > 0.1))
+        return F.when(F.size(words) < 6, sentence).otherwise(F.array_join(most, " "))
 
     named, quoted = _pairs({**NAMES, UNKNOWN: OTHER_NAMES}), _pairs({**CLAUSES, UNKNOWN: ORDINARY})
     families, wordings = (any_of(list(column), 0) for column in zip(*named, *quoted))
@@ -69,7 +69,8 @@ def train_license_model(examples: DataFrame, max_rows: int = 50_000) -> LicenseM
     label = F.greatest(F.array_position(F.lit(FAMILIES), F.col("family")) - 1, F.lit(0)).cast("int").alias("label")
     drawn = examples.where(hashed_share("paragraph") * examples.count() < max_rows)
     held_out = (hashed_share("paragraph", F.lit(1)) < _HELD_OUT).alias("held_out")
-    sample = stored(_with_grams(drawn.select(label, held_out, F.monotonically_increasing_id().alias("row"), "paragraph")))
+    row = F.monotonically_increasing_id().alias("row")
+    sample = stored(_with_grams(drawn.select(row, label, held_out, "paragraph")))
     training = sample.where(~F.col("held_out"))
     if training.isEmpty():
         raise ValueError("there are no examples to learn from")
@@ -79,19 +80,23 @@ def train_license_model(examples: DataFrame, max_rows: int = 50_000) -> LicenseM
     regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, tol=1e-4)
     fitted = regression.fit(vocabulary.transform(training).withMetadata("label", _label_metadata()))
     weights = list(zip(vocabulary.vocabulary, fitted.coefficientMatrix.toArray().T.round(4).tolist()))
-    model = LicenseModel(stored(_table(spark, weights, gram="string", weights="array<double>")), fitted.interceptVector.toArray().tolist())
+    weights = stored(_table(spark, weights, gram="string", weights="array<double>"))
+    return _calibrated(LicenseModel(weights, fitted.interceptVector.toArray().tolist()), sample.where("held_out"))
 
-    trials = _logits(sample.where("held_out"), ["row", "label"], model)
+
+def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
+    trials = _logits(held_out, ["row", "label"], model)
     trials = trials.withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
     trials = trials.withColumn("unknown_shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
-    losses = _with_probabilities(trials, F.col("temperature"), F.col("unknown_shift")).groupBy("temperature", "unknown_shift")
-    losses = losses.agg(F.avg(-F.log(F.col("probabilities")[F.col("label")] + 1e-12)).alias("loss"))
+    trials = _with_probabilities(trials, F.col("temperature"), F.col("unknown_shift"))
+    loss = F.avg(-F.log(F.col("probabilities")[F.col("label")] + 1e-12)).alias("loss")
+    losses = trials.groupBy("temperature", "unknown_shift").agg(loss)
     best = losses.orderBy("loss", "temperature", "unknown_shift").drop("loss").first()
     return replace(model, **best.asDict()) if best else model
 
 
 def classify_paragraphs(paragraphs: DataFrame, keys: list[str], model: LicenseModel) -> DataFrame:
-    """The likeliest ``family`` of each ``paragraph``, perhaps unknown, and its ``probability``, by the unique ``keys``."""
+    """The likeliest ``family`` of each ``paragraph``, perhaps unknown, and its ``probability``, by unique ``keys``."""
     logits = _logits(_with_grams(paragraphs.select(*keys, "paragraph")), keys, model)
     scored = _with_probabilities(logits, F.lit(model.temperature), F.lit(model.unknown_shift))
     highest = F.array_max("probabilities")
@@ -156,7 +161,7 @@ def _words() -> Column:
 def _with_grams(paragraphs: DataFrame) -> DataFrame:
     """Add the distinct words and pairs of neighbouring words of each ``paragraph`` as ``grams``."""
     words = F.col("grams")
-    pairs = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1)))
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat_ws(" ", word, after))
     return paragraphs.withColumn("grams", _words()).withColumn("grams", F.array_union(words, pairs))
 
 
@@ -179,7 +184,7 @@ def _logits(paragraphs: DataFrame, keys: list[str], model: LicenseModel) -> Data
 
 
 def _with_probabilities(scored: DataFrame, temperature: Column, unknown_shift: Column) -> DataFrame:
-    shifted = F.transform("logits", lambda logit, at: (logit + F.when(at == 0, unknown_shift).otherwise(0)) / temperature)
+    shifted = F.transform("logits", lambda logit, at: (logit + (at == 0).cast("int") * unknown_shift) / temperature)
     scored = scored.withColumn("logits", shifted)
     scored = scored.withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
     total = F.array_repeat(F.aggregate("odds", F.lit(0.0), lambda sum_so_far, odds: sum_so_far + odds), len(FAMILIES))

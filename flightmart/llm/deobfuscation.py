@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -29,6 +29,9 @@ _NUMBER_WORDS = {**_DIGITS, "plus": "+", "dash": "-"}
 
 _NAME = "|".join(_DIGITS)
 _NUMERAL = rf"(?:{_NAME}|[0-9]++)\b"
+_NUMBER_GAP = r"(?: dash |[ ().-]{1,3})"
+_NUMBER = re.compile(rf"\b(?:plus )?{_NUMERAL}(?:{_NUMBER_GAP}{_NUMERAL})++", re.IGNORECASE)
+_NUMBER_WORD = re.compile(rf"plus | dash |\b(?:{_NAME})\b", re.IGNORECASE)
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 _HIDDEN_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot | \. )"
 # A plain "at" is an everyday word. It counts only before a domain whose well-known ending is disguised too.
@@ -38,7 +41,7 @@ _HIDDEN_DOMAIN = rf"(?:[a-z0-9-]++(?:\.|{_HIDDEN_DOT})){{0,4}}[a-z0-9-]++{_HIDDE
 # In RE2 syntax: a text without a match has no digit and no @, and the transducers give it none.
 MAY_HOLD_IDENTIFIER = (
     rf"[0-9@]|[^\x00-\x7F\x{{C0}}-\x{{12F}}\x{{132}}-\x{{17E}}]"
-    rf"|(?i:{_OPEN}at{_CLOSE}|{_HIDDEN_DOT}|(?:{_NAME})(?: dash |[ ().-]{{1,3}})(?:{_NAME}))"
+    rf"|(?i:{_OPEN}at{_CLOSE}|{_HIDDEN_DOT}|(?:{_NAME}){_NUMBER_GAP}(?:{_NAME}))"
 )
 
 
@@ -51,15 +54,15 @@ class _Edit(NamedTuple):
 
 @dataclass(frozen=True)
 class Transducer:
-    """Copies a text, but writes ``output(match)`` for every match of ``pattern``."""
+    """Copies a text, but writes the ``output`` for every match that ``find`` gives."""
 
-    pattern: re.Pattern[str]
+    find: Callable[[str], Iterable[re.Match[str]]]
     output: Callable[[str], str]
 
     def apply(self, text: str) -> tuple[str, list[_Edit]]:
         """The new text, and where in it each change stands."""
         parts, edits, copied, growth = [], [], 0, 0
-        for match in self.pattern.finditer(text):
+        for match in self.find(text):
             if (written := self.output(match[0])) != match[0]:
                 start = match.start() + growth
                 edits.append(_Edit(start, start + len(written), *match.span()))
@@ -110,17 +113,18 @@ def _plain_character(character: str) -> str:
     return _LOOKALIKES.get(character) or _MARKS.get(character, character)
 
 
-def _number_sign(word: str) -> str:
-    return _NUMBER_WORDS.get(word.strip().lower(), word)
-
-
-def _transducer(pattern: str, output: Callable[[str], str]) -> Transducer:
-    return Transducer(re.compile(pattern, re.IGNORECASE), output)
+def _number_words(text: str) -> Iterator[re.Match[str]]:
+    """The words in numbers that have at least two. A single "one" or "un" beside digits is ordinary prose."""
+    for number in _NUMBER.finditer(text):
+        if len(words := list(_NUMBER_WORD.finditer(text, *number.span()))) > 1:
+            yield from words
 
 
+_AT = re.compile(rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ | at (?={_HIDDEN_DOMAIN})", re.IGNORECASE)
+_DOT = re.compile(rf"{_HIDDEN_DOT}(?=[^\W_])", re.IGNORECASE)
 _TRANSDUCERS = [
-    Transducer(re.compile(r"[^\x00-\x7F]"), _plain_character),
-    _transducer(rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ | at (?={_HIDDEN_DOMAIN})", lambda _: "@"),
-    _transducer(rf"{_HIDDEN_DOT}(?=[^\W_])", lambda _: "."),
-    _transducer(rf"\b(?:(?:{_NAME})\b|(?:plus| dash) (?={_NUMERAL}))", _number_sign),
+    Transducer(re.compile(r"[^\x00-\x7F]").finditer, _plain_character),
+    Transducer(_AT.finditer, lambda _: "@"),
+    Transducer(_DOT.finditer, lambda _: "."),
+    Transducer(_number_words, lambda word: _NUMBER_WORDS.get(word.strip().lower(), word)),
 ]

@@ -57,7 +57,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     rows_before = [0, *(rows for _, rows in cuts)]
     first_slots = [rows - rows_before[part - part % per_shard] for part, rows in enumerate(rows_before)]
     # Until the exchange is over, two result columns carry the key and the part, so no other name can clash.
-    placed = docs.withColumns({"size": size, "shard": key, "slot": key})
+    placed = docs.withColumns({"size": size, "slot": key})
     placed = placed.withColumn("shard", _count_up_to(F.col("slot"), [splitter for splitter, _ in cuts]))
     part = F.col("shard")
     within = F.row_number().over(Window.partitionBy(part).orderBy("slot")) - 1

@@ -69,7 +69,7 @@ def test_disguises_map_back_to_their_source_characters(spark):
 def test_ordinary_and_very_long_texts_are_left_alone(spark):
     texts = [
         "Look at example.com or at polka dot dresses, one at a time, for two plus two days.",
-        "Это обычный текст.",
+        "Это обычный текст, avec un 4111111111111110.",
         "a" * 1_000_000 + " @",
         "1" * 1_000_000 + ".1.1.1",
     ]

@@ -24,29 +24,38 @@ class InvertedList(NamedTuple):
     weight: int
 
 
-def spanning_links(elements: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of sets with a Jaccard similarity of ``percent`` or more, that connect all sets which such pairs do.
-
-    Each set in turn is a query against those that nothing has reached yet. A group of near copies is so found by
-    its first member, and the others have nothing left to compare themselves with.
-    """
-    sizes, lists = np.diff(offsets), _inverted_lists(elements, offsets)
-    shared = np.array([sum(each.weight for each in own) for own in lists])
-    waiting = (shared > 0) & (100 * shared >= percent * sizes)
-    for seed in np.argsort(-shared / np.maximum(sizes, 1)).tolist():
-        queries = [seed] if waiting[seed] else []
-        waiting[seed] = False
-        while queries and waiting.any():
-            query = queries.pop()
-            needed = -(-percent * (sizes + sizes[query]) // (100 + percent))
-            eligible = np.flatnonzero(waiting & (np.minimum(shared, shared[query]) >= needed))
-            if not len(eligible):
-                continue
-            for member, overlap in divide_skip(lists[query], int(needed[eligible].min()), eligible.tolist()):
-                if overlap >= needed[member]:
-                    waiting[member] = False
-                    queries.append(member)
-                    yield query, member
+class SimilaritySearch:
+    """Inverted lists over the sets of a ragged array, for pairs with a Jaccard similarity of ``percent`` or more."""
+
+    def __init__(self, elements: np.ndarray, offsets: np.ndarray, percent: int) -> None:
+        self._percent, self._sizes, self._lists = percent, np.diff(offsets), _inverted_lists(elements, offsets)
+        self._shared = np.array([sum(each.weight for each in own) for own in self._lists])
+
+    def partners(self, query: int, among: np.ndarray) -> list[int]:
+        """The sets marked in ``among`` that are similar to the set ``query``."""
+        needed = -(-self._percent * (self._sizes + self._sizes[query]) // (100 + self._percent))
+        eligible = np.flatnonzero(among & (np.minimum(self._shared, self._shared[query]) >= needed))
+        if not len(eligible):
+            return []
+        found = divide_skip(self._lists[query], int(needed[eligible].min()), eligible.tolist())
+        return [member for member, overlap in found if overlap >= needed[member]]
+
+    def spanning_links(self) -> Iterator[tuple[int, int]]:
+        """Enough of the similar pairs to connect all sets that they connect.
+
+        Each set in turn is a query against those that nothing has reached yet. A group of near copies is so found
+        by its most typical member, and the others have nothing left to compare themselves with.
+        """
+        waiting = 100 * self._shared >= self._percent * self._sizes
+        for seed in np.argsort(-self._shared / self._sizes).tolist():
+            queries = [seed] if waiting[seed] else []
+            waiting[seed] = False
+            while queries and waiting.any():
+                query = queries.pop()
+                found = self.partners(query, waiting)
+                waiting[found] = False
+                queries += found
+                yield from ((query, member) for member in found)
 
 
 def divide_skip(lists: list[InvertedList], threshold: int, eligible: list[int]) -> Iterator[tuple[int, int]]:

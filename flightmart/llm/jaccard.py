@@ -8,17 +8,18 @@
    linear time. Whoever is then outside its largest group is searched against all the others, so no link is lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import as_binaries, hash_words, mix, offsets_of, positions_in, raw_bytes, run_offsets, slices
 from flightmart.llm.components import connected_components
-from flightmart.llm.divide_skip import spanning_links
+from flightmart.llm.divide_skip import SimilaritySearch
 from flightmart.llm.recurring import PACKED, KeySource, cell_count, cell_of, pack, report_recurring, unpack
 from flightmart.llm.tables import keeping_only_result, one_row_per_id, stored
 from flightmart.llm.tasks import Columns, map_batches, map_groups
@@ -26,10 +27,43 @@ from flightmart.llm.tasks import Columns, map_batches, map_groups
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BYTES_PER_WORD = 6
 _TILE_SHINGLES = 1 << 18
+_PACK_BYTES = 1 << 19
+_SET = ["digest", "n_shingles"]
 _OCCURRENCE = np.dtype([("doc_id", "<i8"), ("key", "<u4")])
 _TALLY = np.dtype([("doc_id", "<i8"), ("rarity", "u1"), ("home", "<i8"), ("shingles", "<u4")])
 
 
+class _Buckets:
+    """A corpus made ready for searching: its ``sets``, the ``leaders`` of equal ones, and the buckets' ``members``."""
+
+    def __init__(self, docs: DataFrame, percent: int, width: int, tile_docs: int, hot_frequency: int) -> None:
+        if not 0 < percent <= 100 or width < 1:
+            raise ValueError("percent must be from 1 to 100, and width at least 1")
+        self._percent, self._width = percent, width
+        texts = one_row_per_id(docs, "doc_id", "text")
+        described = partial(_describe_sets, width=width)
+        self.sets = stored(map_batches(texts, described, "doc_id long, n_shingles long, digest binary"))
+        equal = self.sets.where("n_shingles > 0").groupBy(*_SET)
+        self.leaders = stored(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+        self.members = _bucket_members(_prefix_homes(texts, width, hot_frequency), self.leaders, percent, tile_docs)
+        self._texts = stored(texts.join(self.members, "doc_id", "semi"))
+
+    def search(self, tiles: DataFrame, find: Callable[[SimilaritySearch, pa.Table], list], schema: str) -> DataFrame:
+        """The pairs of integers that ``find`` gives for the rows of each ``tile``."""
+        width, percent, names = self._width, self._percent, [field.split()[0] for field in schema.split(",")]
+
+        def search_pack(pack_of_tiles: pa.Table) -> Iterator[Columns]:
+            shingles, offsets = shingle_sets(pack_of_tiles["text"], width)
+            found = []
+            for first, end in pairwise(run_offsets(pack_of_tiles["tile"].to_numpy()).tolist()):
+                edges = offsets[first : end + 1]
+                search = SimilaritySearch(shingles[edges[0] : edges[-1]], edges - edges[0], percent)
+                found += find(search, pack_of_tiles[first:end])
+            yield dict(zip(names, np.array(found, np.int64).reshape(-1, 2).T))
+
+        return stored(map_groups(tiles.join(self._texts, "doc_id"), "tile", search_pack, schema, _PACK_BYTES))
+
+
 @keeping_only_result
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 75, width: int = 5, tile_docs: int = 256, hot_frequency: int = 4096
@@ -42,32 +76,38 @@ def near_duplicate_groups(
     Rows without an id are left out, a repeated id counts once with its greatest text, other columns are ignored,
     and an empty table gives an empty result. ``tile_docs`` and ``hot_frequency`` change only how work is split.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must be from 1 to 100, and width at least 1")
-    texts = one_row_per_id(docs, "doc_id", "text")
-    described = partial(_describe_sets, width=width)
-    sets = stored(map_batches(texts, described, "doc_id long, n_shingles long, digest binary"))
-    leaders = stored(sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
-    members = _bucket_members(_prefix_homes(texts, width, hot_frequency), leaders, percent, tile_docs)
-    candidates = stored(texts.join(members, "doc_id", "semi"))
-
-    def search(tiles: DataFrame) -> DataFrame:
-        in_tiles = partial(_search_tiles, width=width, percent=percent)
-        return stored(map_groups(tiles.join(candidates, "doc_id"), "tile", in_tiles, "left long, right long", 1 << 19))
-
-    groups = connected_components(search(_first_tiles(members)))
-    split = members.where("tiles > 1")
-    if split.count() and (missed := search(_remaining_tiles(split, groups))).count():
+    buckets = _Buckets(docs, percent, width, tile_docs, hot_frequency)
+    links_in = partial(buckets.search, find=_spanning_links, schema="left long, right long")
+    groups = connected_components(links_in(_first_tiles(buckets.members)))
+    split = buckets.members.where("tiles > 1")
+    if split.count() and (missed := links_in(_remaining_tiles(split, groups))).count():
         groups = connected_components(missed.union(groups))
 
-    labels = leaders.join(groups, F.col("doc_id") == F.col("node"), "left")
-    labels = stored(labels.select("digest", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    labels = buckets.leaders.join(groups, F.col("doc_id") == F.col("node"), "left")
+    labels = stored(labels.select(*_SET, F.coalesce("component", "doc_id").alias("component")))
     component = F.coalesce("component", "doc_id")
-    return sets.join(labels, ["digest", "n_shingles"], "left").select(
+    return buckets.sets.join(labels, _SET, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
 
+@keeping_only_result
+def count_links(
+    docs: DataFrame, percent: int = 75, width: int = 5, tile_docs: int = 256, hot_frequency: int = 4096
+) -> DataFrame:
+    """Each ``doc_id`` of :func:`near_duplicate_groups` with ``n_links``, the other documents it links with directly.
+
+    Exact copies are counted by multiplying, and no pair leaves its task. But unlike grouping, this has to compare
+    every two different texts of a group, so its work grows with the square of a flood of near copies.
+    """
+    buckets = _Buckets(docs, percent, width, tile_docs, hot_frequency)
+    tiles = _all_tiles(buckets.members).join(buckets.leaders.drop(*_SET), "doc_id")
+    counted = buckets.search(tiles, _link_counts, "doc_id long, links long").groupBy("doc_id").sum("links")
+    totals = buckets.leaders.join(counted.toDF("doc_id", "links"), "doc_id", "left")
+    totals = stored(totals.select(*_SET, (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")))
+    return buckets.sets.join(totals, _SET, "left").select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """The rows, unchanged, but for those whose id is not the least of its group."""
     later = near_duplicate_groups(docs, percent, width).where(~F.col("kept")).select("doc_id")
@@ -193,16 +233,37 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
         .withColumn("block", F.when(inside, outer + _drawn(inner, 3)).otherwise(_drawn(outer, 3)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
         .where("block != other")
-        .select("doc_id", F.xxhash64("home", F.least("block", "other"), F.greatest("block", "other")).alias("tile"))
+        .select("doc_id", _tile_of_blocks())
+    )
+
+
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """Pair each block of a bucket with every block, itself included. Rows name their document's ``earlier`` buckets."""
+    blocks = 2 * F.col("tiles") - 1
+    before = Window.partitionBy("doc_id").orderBy("home").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        members.withColumns({"block": _drawn(blocks, 4), "earlier": F.collect_list("home").over(before)})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("doc_id", "block", "other", "earlier", _tile_of_blocks())
     )
 
 
-def _search_tiles(tiles: pa.Table, width: int, percent: int) -> Iterator[Columns]:
-    shingles, offsets = shingle_sets(tiles["text"], width)
-    doc_ids, bounds, links = tiles["doc_id"].to_numpy(), run_offsets(tiles["tile"].to_numpy()).tolist(), []
-    for first, end in zip(bounds, bounds[1:]):
-        found = spanning_links(shingles[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first], percent)
-        links += [(first + left, first + right) for left, right in found]
-    if links:
-        left, right = doc_ids[np.array(links).T]
-        yield {"left": left, "right": right}
+def _tile_of_blocks() -> Column:
+    return F.xxhash64("home", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
+
+
+def _spanning_links(search: SimilaritySearch, tile: pa.Table) -> list[tuple[int, int]]:
+    doc_ids = tile["doc_id"].to_pylist()
+    return [(doc_ids[left], doc_ids[right]) for left, right in search.spanning_links()]
+
+
+def _link_counts(search: SimilaritySearch, tile: pa.Table) -> list[tuple[int, int]]:
+    """A pair counts in the first bucket that both are in, and there in the tile of their two blocks."""
+    doc_ids, blocks, others, copies = (tile[name].to_numpy() for name in ("doc_id", "block", "other", "copies"))
+    earlier, links = list(map(set, tile["earlier"].to_pylist())), np.zeros(len(doc_ids), np.int64)
+    for query, own in enumerate(earlier):
+        meet_here = (doc_ids > doc_ids[query]) & (blocks == others[query]) & list(map(own.isdisjoint, earlier))
+        found = search.partners(query, meet_here)
+        links[found] += copies[query]
+        links[query] += copies[found].sum()
+    return list(zip(doc_ids[links > 0], links[links > 0]))

@@ -8,20 +8,26 @@ from hypothesis import strategies as st
 
 from flightmart.llm import queries
 from flightmart.llm.divide_skip import InvertedList, divide_skip
-from flightmart.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from flightmart.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_groups
+from tests.failures import dying_once
 from tests.llm.corpus import by_id, documents, prose, reworded, sample_texts
 from tests.llm.graphs import least_reachable
 
 MEMBERS = st.sets(st.integers(0, 25), min_size=1).map(sorted)
 
 
-def brute_force(texts, percent=75, width=5):
+def sets_and_links(texts, percent=75, width=5):
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
         sets[doc_id] = {b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2) if not sets[a].isdisjoint(sets[b]))
     links = [(a, b) for a, b, common in overlaps if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)]
+    return sets, links
+
+
+def brute_force(texts, percent=75, width=5):
+    sets, links = sets_and_links(texts, percent, width)
     return {doc_id: (len(sets[doc_id]), least) for doc_id, least in least_reachable(sets, links).items()}
 
 
@@ -55,6 +61,14 @@ def test_against_brute_force(spark, small_batches, options):
     assert found == brute_force(dict(zip(ids, texts)), options.get("percent", 75), options.get("width", 5))
 
 
+def test_every_link_is_counted_once_even_when_tasks_die(spark):
+    texts = [None, "", *[prose(120, 0)] * 5, *(numbered(5 * step, 100, "chain") for step in range(20))]
+    texts += [reworded(prose(120, 0), 1 + seed % 4, seed % 50) for seed in range(110)]
+    degrees = Counter(end for link in sets_and_links(dict(enumerate(texts)))[1] for end in link)
+    found = count_links(dying_once(documents(spark, texts)), tile_docs=16)
+    assert by_id(found, "n_links") == {doc_id: degrees[doc_id] for doc_id in range(len(texts))}
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     text = prose(100, 0)
     docs = documents(spark, [text, text, reworded(text, 1, 0), text, None, None], [1, 1, 2, None, 3, 4])

@@ -41,7 +41,8 @@ def forecast_departures(facts: DataFrame, first_month: date) -> DataFrame:
     past = sorted(monthly.where(month < 0).groupBy("month").sum("count").collect())
     months, totals = np.array(past or [(-1, 1)]).T
     usual, ahead = _network_traffic(months, totals, start)
-    # Scaled to the network's usual traffic, a month has its usual say in the shares, whatever happened in it.
+    # All of a month's flights count, but together they have no more say in the shares than its usual traffic.
+    usual = np.minimum(usual, totals)
     scales = facts.sparkSession.createDataFrame(pa.table({"month": months, "scale": usual / totals}))
     scaled = flights * F.col("scale")
     slots = (

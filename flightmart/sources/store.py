@@ -10,7 +10,7 @@ import copy
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from pathlib import PurePosixPath
 from typing import Any
@@ -157,6 +157,14 @@ class Store:
                 draft.append(table, left(rows))
         return taken(rows)
 
+    def merge_newest(self, table: str, count: int, *order: str) -> None:
+        """Rewrite the table's last ``count`` folders as one, sorted across its files."""
+        with self.edit() as draft:
+            folders = draft.folders(table)
+            rows = draft.read(table, folders[-count:]).repartitionByRange(*order).sortWithinPartitions(*order)
+            draft._entry(table)["folders"] = folders[:-count]
+            draft.append(table, rows)
+
     def keep_views(self, database: str, queries: Mapping[str, str]) -> None:
         """Keep a catalog view of every table, and of each query, in which ``{table}`` stands for a table.
 
@@ -233,16 +241,16 @@ class Store:
         # If another job publishes meanwhile, its views may have been overwritten with older ones, so go again.
         shown = None
         while _VIEWS in merged["bookmarks"] and merged != shown:
-            self._at(merged)._update_views()
+            self._at(merged)._update_views(forgotten=before["tables"].keys() - merged["tables"].keys())
             shown, merged = merged, self._listing()
 
-    def _update_views(self) -> None:
+    def _update_views(self, forgotten: Iterable[str] = ()) -> None:
         root = self._files.qualified(self.root)
         tables = {
             table: table_sql(root, self._leaves(table), StructType.fromJson(entry["schema"]), entry["partition_by"])
             for table, entry in self._listing()["tables"].items()
         }
-        replace_views(self.spark, tables=tables, **self.bookmark(_VIEWS))
+        replace_views(self.spark, tables=tables, dropped=forgotten, **self.bookmark(_VIEWS))
 
     def _leaves(self, table: str) -> list[str]:
         """The folders that directly hold the table's files."""

@@ -1,7 +1,7 @@
 """Catalog views over Parquet folders, which anyone who shares the metastore can query without this library."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -14,11 +14,14 @@ from flightmart.sources.files import escape_glob
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def replace_views(spark: SparkSession, database: str, tables: Mapping[str, str], queries: Mapping[str, str]) -> None:
+def replace_views(
+    spark: SparkSession, database: str, tables: Mapping[str, str], queries: Mapping[str, str], dropped: Iterable[str]
+) -> None:
     """Create or replace a view of each table and query. A query spells its tables out, so it changes in one step."""
     views = {**tables, **{name: query.format_map(tables) for name, query in queries.items()}}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    statements = (f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {text}" for name, text in views.items())
+    statements = [f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {text}" for name, text in views.items()]
+    statements += [f"DROP VIEW IF EXISTS {quoted(database)}.{quoted(name)}" for name in dropped]
     run_together(spark, *(partial(spark.sql, statement) for statement in statements))
 
 

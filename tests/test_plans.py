@@ -197,3 +197,5 @@ def test_other_sessions_can_query_what_is_published_in_the_catalog(spark, store)
     analyst = spark.newSession()
     for name, count in {"vw_flights": 3, "fact_flights": 4, "still_empty": 0}.items():
         assert analyst.table(f"mart.{name}").count() == count
+    store.forget("still_empty")
+    assert not analyst.catalog.tableExists("mart.still_empty")

@@ -90,7 +90,7 @@ def fit_latent_space(texts: DataFrame, terms: np.ndarray, counts: np.ndarray, ra
     """The leading right singular vectors of the TF-IDF matrix A, over ``terms``, of the passages of ``text``.
 
     Each passage has the squared length ``weight``. A is never held anywhere: every step is one job that sums
-    A'AQ over the tasks, and the driver only orthogonalises that terms-by-rank product.
+    A'AQ over the tasks, and only that terms-by-rank product is collected, to be orthogonalised.
     """
     terms = np.union1d(terms, [0])
     row_of_term = np.zeros(1 << _TERM_BITS, np.int32)

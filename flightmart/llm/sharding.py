@@ -1,7 +1,7 @@
 """Shards of nearly equal bytes, by histogram sort (Kale and Krishnan, 1993).
 
 Documents are ordered by a hash of their text and then of their id. That mixes the sources and puts equal
-texts side by side. Rounds of exact counts over the narrow keys find the splitters; the texts then move once.
+texts side by side. Repeated exact counts over the narrow keys find the splitters; the texts then move once.
 """
 
 from bisect import bisect_right

@@ -105,7 +105,7 @@ def with_fields(rows: DataFrame, source: Column, function: Callable[[pa.Array],
 
 
 def sum_arrays(rows: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[np.ndarray]], shape: tuple) -> np.ndarray:
-    """The sum of all arrays that ``terms`` makes of the batches, on the driver.
+    """Collect the sum of all arrays that ``terms`` makes of the batches.
 
     Each task adds up its own, and each reducer one slice of those sums, so no process holds more than one array.
     """

@@ -18,16 +18,13 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from flightmart.llm.arrays import as_binaries, as_lists, offsets_of, raw_bytes
 from flightmart.llm.tables import valid_text
 from flightmart.llm.tasks import Columns, with_fields
-from flightmart.llm.word_encoder import WordEncoder
+from flightmart.llm.word_encoder import BYTE_CHARACTERS, WordEncoder
 from flightmart.sources.files import Files
 
 # The GPT-2 pattern: contractions, then runs of letters, digits or marks with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Visible Latin-1 bytes stand for themselves; the others get the code points from 256 on, in order.
-_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_BYTE_TO_CHARACTER = {byte: 256 + place for place, byte in enumerate(_HIDDEN_BYTES)}
-_CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
+_CHARACTER_TO_BYTE = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -73,8 +70,7 @@ class _Codec:
         lines = (line.rpartition(" ") for line in vocabulary.ranks.splitlines() if line)
         self._pattern = vocabulary.pattern
         self._ids = {
-            base64.b64decode(token).decode("latin-1").translate(_BYTE_TO_CHARACTER): int(rank)
-            for token, _, rank in lines
+            base64.b64decode(token).decode("latin-1").translate(BYTE_CHARACTERS): int(rank) for token, _, rank in lines
         }
         if sum(len(token) == 1 for token in self._ids) < 256:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")

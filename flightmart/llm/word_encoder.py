@@ -1,27 +1,40 @@
 """Encode batches of texts with the tokenizers library, sending it each distinct word only once."""
 
+import json
+from collections.abc import Iterable, Sized
+from itertools import chain
+from operator import attrgetter
+
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 
-from flightmart.llm.arrays import as_binaries, raw_bytes
+from flightmart.llm.arrays import as_binaries, offsets_of, raw_bytes
+
+# The byte-level alphabet: visible Latin-1 bytes stand for themselves, the others get the code points from 256 on.
+_HIDDEN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
 
+_ALPHABET = pa.array(list(BYTE_CHARACTERS))
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
+_SEPARATOR = "\0"
 
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives for the whole texts, without special tokens.
 
-    The tokenizer must itself split before a space that precedes a visible character, and must not
-    treat the start of a text specially. Byte-level and word-end BPE tokenizers are of that kind.
+    The tokenizer must itself split at a space next to a visible character, and must not treat the
+    start of a text specially. Byte-level and word-end BPE tokenizers are of that kind.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._pattern = tokenizer, _plain_split_pattern(tokenizer)
+        self._reserved = [_SEPARATOR, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
         self._known: dict[str, bytes] = {}
         trial = "It's  a trial,\n of 12 words. \tÉté - «ok» "
         if self.encode(pa.array([trial]))[0].tolist() != tokenizer.encode(trial, add_special_tokens=False).ids:
@@ -35,8 +48,8 @@ class WordEncoder:
         cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
-        words = as_binaries(data, bounds).view(pa.string()).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        words = as_binaries(data, bounds).dictionary_encode()
+        packed = pa.array(self._packed_ids(_strings(words.dictionary)), pa.large_binary())
         ids, byte_offsets = raw_bytes(packed.take(words.indices))
         return ids.view(np.int32), byte_offsets[np.searchsorted(bounds, offsets)] // 4
 
@@ -46,11 +59,48 @@ class WordEncoder:
         for start in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[start : start + _WORDS_PER_CALL]
             new = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))).tolist()
-            for place, word, first, end in zip(places, new, bounds, bounds[1:]):
-                packed[place] = ids[first:end]
-                if len(word) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_WORDS:
-                    self._known[word] = packed[place]
+            is_plain = self._pattern and not any(map("".join(new).__contains__, self._reserved))
+            encoded = as_binaries(*(self._by_model if is_plain else self._by_pipeline)(new))
+            for place, ids in zip(places, encoded.to_numpy(zero_copy_only=False).tolist()):
+                packed[place] = ids
+            if len(self._known) < _REMEMBERED_WORDS:
+                self._known |= {word: packed[at] for word, at in zip(new, places) if len(word) <= _LONGEST_REMEMBERED}
         return packed
+
+    def _by_pipeline(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+
+    def _by_model(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same ids, with each step of the pipeline run over all the words. That spares its aligning of offsets."""
+        if (normalizer := self._tokenizer.normalizer) is not None:
+            words = normalizer.normalize_str(_SEPARATOR.join(words)).split(_SEPARATOR)
+        pieces = list(map(self._pattern.findall, words))
+        distinct = pa.array(chain.from_iterable(pieces), pa.string()).dictionary_encode()
+        data, offsets = raw_bytes(distinct.dictionary)
+        characters, edges = raw_bytes(_ALPHABET.take(data))
+        tokens = list(map(self._tokenizer.model.tokenize, _strings(as_binaries(characters, edges[offsets]))))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
+        ids, edges = raw_bytes(as_binaries(ids, _offsets(tokens)).take(distinct.indices))
+        return ids.view(np.int32), edges[_offsets(pieces)] // 4
+
+
+def _plain_split_pattern(tokenizer: Tokenizer) -> regex.Pattern | None:
+    """The tokenizer's pattern, if it does no more before merging than take its matches to the byte-level alphabet."""
+    match json.loads(tokenizer.to_str())["pre_tokenizer"]:
+        case {
+            "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        } if not any(token.normalized for token in tokenizer.get_added_tokens_decoder().values()):
+            return regex.compile(pattern)
+    return None
+
+
+def _strings(binaries: pa.Array) -> list[str]:
+    return binaries.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _offsets(rows: Iterable[Sized]) -> np.ndarray:
+    return offsets_of(np.fromiter(map(len, rows), np.int64))

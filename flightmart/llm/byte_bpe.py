@@ -6,7 +6,7 @@ A vocabulary of ranked byte strings is translated through that table, and decodi
 
 import base64
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from flightmart.sources.files import Files
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CHARACTER_TO_BYTE = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
+_ENCODED = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
+_DECODED = "decoded_bytes binary"
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -40,6 +42,11 @@ class Vocabulary:
         """Load a ``.tiktoken`` file. Only this process has to reach it."""
         return cls(Files(spark, path).read_text(path), pattern)
 
+    @cached_property
+    def codec(self) -> "_Codec":
+        """Built once in each worker, and freed with the broadcast when the worker turns to other work."""
+        return _Codec(self)
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row plus ``token_ids``, ``token_starts`` and ``token_ends``, replacing columns of those names.
@@ -49,8 +56,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     is shuffled or truncated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return with_fields(docs, valid_text(), lambda texts: _codec(shared.value).encode(texts), schema)
+    return with_fields(docs, valid_text(), lambda texts: shared.value.codec.encode(texts), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -60,11 +66,23 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     that is cut off at either end is U+FFFD in the text. So is a null or unknown id; a null list is empty.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-    ids = F.col("token_ids").cast("array<int>")
-    decoded = with_fields(encoded, ids, lambda lists: _codec(shared.value).decode(lists), "decoded_bytes binary")
+    ids = F.col("token_ids").try_cast("array<int>")
+    decoded = with_fields(encoded, ids, lambda lists: shared.value.codec.decode(lists), _DECODED)
     return decoded.withColumn("decoded_text", valid_text("decoded_bytes"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker for each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        encoded = shared.value.codec.encode(texts)
+        return encoded | shared.value.codec.decode(encoded["token_ids"])
+
+    both = with_fields(docs, valid_text(), there_and_back, f"{_ENCODED}, {_DECODED}")
+    return both.withColumn("decoded_text", valid_text("decoded_bytes"))
+
+
 class _Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         lines = (line.rpartition(" ") for line in vocabulary.ranks.splitlines() if line)
@@ -117,8 +135,3 @@ class _Codec:
         data, edges = raw_bytes(self._pieces.take(ids))
         counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         return {"decoded_bytes": as_binaries(data, edges[offsets_of(counts)])}
-
-
-@lru_cache(maxsize=1)
-def _codec(vocabulary: Vocabulary) -> _Codec:
-    return _Codec(vocabulary)

@@ -130,14 +130,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode the ids again."""
     vocabulary = byte_bpe.Vocabulary.read(spark, vocabulary_path(BYTE_RANKS))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    covered = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_chars_covered")
-    return byte_bpe.decode(encoded.select("doc_id", "token_ids", covered), vocabulary).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "n_chars_covered",
+        F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).cast("long").alias("n_chars_covered"),
     )
 
 

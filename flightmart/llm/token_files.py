@@ -7,7 +7,8 @@ in the result. The folder must be on storage that PyArrow reaches too: a shared
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote
 
 import numpy as np
@@ -43,13 +44,13 @@ def write_token_files(
     folder = files.qualified(folder)
     if files.matching(f"{escape_glob(folder)}/manifest"):
         raise FileExistsError(f"{folder} already holds a tokenised corpus")
-    definition = spark.sparkContext.broadcast(Files(spark, tokenizer_file).read_text(tokenizer_file))
+    shared = spark.sparkContext.broadcast(_Definition(Files(spark, tokenizer_file).read_text(tokenizer_file)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting = []
         for batch in batches:
             for part in slices(batch["text"], max(1, tokens_per_file // 2)):
-                ids, offsets = _encoder(definition.value).encode(batch["text"][part])
+                ids, offsets = shared.value.encoder.encode(batch["text"][part])
                 ended = np.insert(ids, offsets[1:], end_id)
                 waiting.append((np.array(batch["doc_id"][part]), np.diff(offsets) + 1, ended))
                 if sum(len(tokens) for _, _, tokens in waiting) >= tokens_per_file:
@@ -121,9 +122,15 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return map_batches(located.sortWithinPartitions("position"), look_up, "position long, token_id long")
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(Tokenizer.from_str(definition))
+@dataclass
+class _Definition:
+    """A tokenizer's JSON. Each worker builds the encoder once, and frees it with the broadcast."""
+
+    json: str
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(Tokenizer.from_str(self.json))
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:

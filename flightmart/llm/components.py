@@ -1,6 +1,7 @@
 """Connected components by alternating small-star and large-star steps (Kiveris and others, 2014)."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import cycle
 
 import numpy as np
@@ -15,19 +16,20 @@ from flightmart.llm.tasks import Columns, map_tasks
 def connected_components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """Each ``node`` that the links (``left``, ``right``) tie to another, with the least it reaches, ``component``.
 
-    Each task first contracts its own range of links. The steps are then partial aggregates and joins of stored
-    tables, which adaptive execution splits, so a node with very many links does not gather them in one task.
+    Tasks first contract the links that they read, ``links_per_task`` at a time. The steps are then partial aggregates
+    and joins of stored tables, which adaptive execution splits, so no node gathers its links in one task.
     """
     high, low, node, component = map(F.col, ("high", "low", "node", "component"))
     edges = links.select(F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
     edges = edges.where(high != low)
-    ranges = edges.repartitionByRange(edges.count() // links_per_task + 1, "low", "high")
-    edges = map_tasks(ranges, _contract, "high long, low long")
+    tasks = edges.count() // links_per_task + 1
+    edges = map_tasks(edges.coalesce(tasks), partial(_contract, limit=links_per_task), "high long, low long")
     small_star, large_star = (high, F.when(low == component, high).otherwise(low)), (low, high)
     for centre, moved in cycle([small_star, large_star]):
-        edges = stored(edges)
+        edges = stored(edges.coalesce(tasks))
         ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
-        nodes = stored(ends.groupBy(node).agg(F.min(low).alias("component"), F.count("*").alias("degree")))
+        nodes = ends.groupBy(node).agg(F.min(low).alias("component"), F.count("*").alias("degree"))
+        nodes = stored(nodes.coalesce(tasks))
         if not nodes.where((component < node) & (F.col("degree") > 1)).count():
             return nodes.select(node, component)
         edges = edges.join(nodes, centre == node).select(moved.alias("high"), component.alias("low")).distinct()
@@ -42,10 +44,19 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = jumped
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if ends := [np.stack([batch["high"], batch["low"]]) for batch in batches]:
-        nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-        roots = np.arange(len(nodes))
-        unite(roots, *places.reshape(2, -1))
-        below = roots < np.arange(len(nodes))
-        yield {"high": nodes[below], "low": nodes[roots[below]]}
+def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Columns]:
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, np.stack([batch["high"], batch["low"]])])
+        while held.shape[1] > limit:
+            yield _stars(held[:, :limit])
+            held = held[:, limit:]
+    yield _stars(held)
+
+
+def _stars(links: np.ndarray) -> Columns:
+    nodes, places = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *places.reshape(links.shape))
+    below = roots < np.arange(len(nodes))
+    return {"high": nodes[below], "low": nodes[roots[below]]}

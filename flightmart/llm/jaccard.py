@@ -29,6 +29,7 @@ _BYTES_PER_WORD = 6
 _TILE_SHINGLES = 1 << 18
 _PACK_BYTES = 1 << 19
 _SET = ["digest", "n_shingles"]
+_MEMBERS_PER_TASK = 1 << 18
 _OCCURRENCE = np.dtype([("doc_id", "<i8"), ("key", "<u4")])
 _TALLY = np.dtype([("doc_id", "<i8"), ("rarity", "u1"), ("home", "<i8"), ("shingles", "<u4")])
 
@@ -199,7 +200,14 @@ def _bucket_members(homes: DataFrame, leaders: DataFrame, percent: int, tile_doc
     buckets = members.groupBy("home").agg(
         F.count("*").alias("size"), F.ceil(F.sum("load")).alias("tiles"), F.max_by("doc_id", "common").alias("hub")
     )
-    return stored(members.join(stored(buckets.where("size > 1")), "home").drop("size", "common"))
+    tasks = _tasks_for(members)
+    buckets = stored(buckets.where("size > 1").coalesce(tasks))
+    return stored(members.join(buckets, "home").drop("size", "common").coalesce(tasks))
+
+
+def _tasks_for(members: DataFrame) -> int:
+    """These tables are far narrower than the texts for which the session's partitions are meant."""
+    return members.count() // _MEMBERS_PER_TASK + 1
 
 
 def _drawn(count: Column, salt: int) -> Column:
@@ -219,7 +227,8 @@ def _first_tiles(members: DataFrame) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Pair each block of a bucket's outsiders with every other block. Its largest group needs no more inner links."""
-    labelled = members.join(groups, F.col("doc_id") == F.col("node"), "left")
+    tasks = _tasks_for(members)
+    labelled = members.join(groups, F.col("doc_id") == F.col("node"), "left").coalesce(tasks)
     labelled = stored(labelled.select("doc_id", "home", "load", F.coalesce("component", "doc_id").alias("group")))
     loads = labelled.groupBy("home", "group").agg(F.sum("load").alias("load"))
     plans = loads.groupBy("home").agg(
@@ -229,7 +238,7 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
     )
     inner, outer, inside = F.col("inner"), F.col("outer"), F.col("group") == F.col("largest")
     return (
-        labelled.join(stored(plans.where(outer > 0)), "home")
+        labelled.join(stored(plans.where(outer > 0).coalesce(tasks)), "home")
         .withColumn("block", F.when(inside, outer + _drawn(inner, 3)).otherwise(_drawn(outer, 3)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
         .where("block != other")

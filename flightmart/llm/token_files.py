@@ -26,6 +26,7 @@ from flightmart.llm.word_encoder import WordEncoder
 from flightmart.sources.files import Files, escape_glob
 
 _FILE_COLUMNS = "file string, first_doc_id long, n_docs long, n_tokens long"
+_REMEMBERED_WORDS = 1_200_000
 _TOKENS_PER_READ = 1 << 19
 _TOKENS_PER_PAGE = 1 << 20
 
@@ -49,7 +50,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting = []
         for batch in batches:
-            for part in slices(batch["text"], max(1, tokens_per_file // 2)):
+            for part in slices(batch["text"], tokens_per_file):
                 ids, offsets = shared.value.encoder.encode(batch["text"][part])
                 ended = np.insert(ids, offsets[1:], end_id)
                 waiting.append((np.array(batch["doc_id"][part]), np.diff(offsets) + 1, ended))
@@ -130,7 +131,7 @@ class _Definition:
 
     @cached_property
     def encoder(self) -> WordEncoder:
-        return WordEncoder(Tokenizer.from_str(self.json))
+        return WordEncoder(Tokenizer.from_str(self.json), _REMEMBERED_WORDS)
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:

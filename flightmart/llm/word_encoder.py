@@ -17,37 +17,34 @@ _HIDDEN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprinta
 BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
 
 _ALPHABET = pa.array(list(BYTE_CHARACTERS))
-_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 768
 _SEPARATOR = "\0"
 
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives for the whole texts, without special tokens.
 
-    The tokenizer must itself split at a space next to a visible character, and must not treat the
-    start of a text specially. Byte-level and word-end BPE tokenizers are of that kind.
+    The tokenizer must itself split where :func:`_word_bounds` does, and must not treat the start of a text
+    specially. Byte-level and word-end BPE tokenizers are of that kind. The first ``remembered`` distinct words,
+    among which are the frequent ones, are kept from call to call, at about 150 bytes each.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, remembered: int = 400_000) -> None:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer, self._pattern = tokenizer, _plain_split_pattern(tokenizer)
         self._reserved = [_SEPARATOR, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
         self._known: dict[str, bytes] = {}
-        trial = "It's  a trial,\n of 12 words. \tÉté - «ok» "
+        self._remembered = remembered
+        trial = "It's  a trial,\n of 12 words.\nAnd so.. \tÉté - «ok» "
         if self.encode(pa.array([trial]))[0].tolist() != tokenizer.encode(trial, add_special_tokens=False).ids:
             raise ValueError("this tokenizer does not encode the words of a text independently")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text as a ragged array."""
         data, offsets = raw_bytes(texts)
-        visible = (data > 0x20) & (data < 0x7F)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-        cut[offsets] = True
-        bounds = np.flatnonzero(cut)
+        bounds = _word_bounds(data, offsets)
         words = as_binaries(data, bounds).dictionary_encode()
         packed = pa.array(self._packed_ids(_strings(words.dictionary)), pa.large_binary())
         ids, byte_offsets = raw_bytes(packed.take(words.indices))
@@ -63,7 +60,7 @@ class WordEncoder:
             encoded = as_binaries(*(self._by_model if is_plain else self._by_pipeline)(new))
             for place, ids in zip(places, encoded.to_numpy(zero_copy_only=False).tolist()):
                 packed[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS:
+            if len(self._known) < self._remembered:
                 self._known |= {word: packed[at] for word, at in zip(new, places) if len(word) <= _LONGEST_REMEMBERED}
         return packed
 
@@ -85,6 +82,18 @@ class WordEncoder:
         return ids.view(np.int32), edges[_offsets(pieces)] // 4
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Cut before a space with a visible neighbour, before a word's closing comma or stop, and after a line break."""
+    visible = (data > ord(" ")) & (data < 0x7F)
+    letter = (data | 0x20) - ord("a") < 26
+    middle, cut = data[1:-1], np.zeros(len(data) + 1, bool)
+    cut[1:-2] = (middle == ord(" ")) & (visible[:-2] | visible[2:])
+    cut[1:-2] |= ((middle == ord(",")) | (middle == ord("."))) & letter[:-2] & (data[2:] <= ord(" "))
+    cut[2:-1] |= (middle == ord("\n")) & visible[:-2] & letter[2:]
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
 def _plain_split_pattern(tokenizer: Tokenizer) -> regex.Pattern | None:
     """The tokenizer's pattern, if it does no more before merging than take its matches to the byte-level alphabet."""
     match json.loads(tokenizer.to_str())["pre_tokenizer"]:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from flightmart.llm import byte_bpe, queries
 from tests.llm.corpus import by_id, documents, prose, sample_texts
 
-FRAGMENTS = [*" " * 6, *"\n\t\r\x00\x1c\x85\xa0　'.!1٣²aZéß中😀", "'s", "'ll", "the", "aaaa", "<|endoftext|>"]
+FRAGMENTS = [*" " * 6, *"\n\t\r\x00\x1c\x85\xa0　'.,!1٣²aZéß中😀", "'s", "'ll", "the", "aaaa", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

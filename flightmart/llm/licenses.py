@@ -166,11 +166,11 @@ def _with_grams(paragraphs: DataFrame) -> DataFrame:
 
 
 def _needed_words(templates: list[list[str]], min_similarity: float) -> list[str]:
-    """The longest words of each template, so many that too little of it is left without them."""
-    needed = set()
+    """The longest and rarest words of each template, so many that too little of it is left without them."""
+    needed, everyday = set(), set(" ".join(ORDINARY).lower().split())
     for words in templates:
         left = grams = {(word,) for word in words} | set(pairwise(words))
-        for word in sorted(words, key=len, reverse=True):
+        for word in sorted(words, key=lambda word: (-len(word), word in everyday)):
             if len(left) / len(grams) >= min_similarity:
                 needed.add(word)
                 left = {gram for gram in left if word not in gram}

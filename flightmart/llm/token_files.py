@@ -26,7 +26,7 @@ from flightmart.llm.word_encoder import WordEncoder
 from flightmart.sources.files import Files, escape_glob
 
 _FILE_COLUMNS = "file string, first_doc_id long, n_docs long, n_tokens long"
-_REMEMBERED_WORDS = 1_200_000
+_REMEMBERED_WORDS = 650_000
 _TOKENS_PER_READ = 1 << 19
 _TOKENS_PER_PAGE = 1 << 20
 

@@ -70,6 +70,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, block
         for side in ("left", "right")
     )
     tiles = _close_blocks(blocks, reach).join(left, ["sequence", "left"]).join(right, ["sequence", "right"])
+    # Adaptive execution splits these joins very finely, which would leave a Python task and a file for each tile.
+    tiles = tiles.coalesce(task_count(embeddings.sparkSession))
     join = partial(_join_blocks, threshold=threshold, reach=reach)
     found = stored(map_batches(tiles, join, "left long, right long, links long"))
 

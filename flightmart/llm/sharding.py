@@ -2,6 +2,7 @@
 
 Documents are ordered by a hash of their text and then of their id. That mixes the sources and puts equal
 texts side by side. Repeated exact counts over the narrow keys find the splitters; the texts then move once.
+Where a cut must fall among rows that are equal in both, those rows get serial numbers as a third part of their key.
 """
 
 from bisect import bisect_right
@@ -30,12 +31,19 @@ class _Bin(NamedTuple):
     size: int
 
 
+class _Splitters(NamedTuple):
+    """Each cut's key with the rows below it, and the keys that have too many rows for a cut to come near its place."""
+
+    cuts: list[tuple[int, int]]
+    floods: set[int]
+
+
 def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> DataFrame:
     """Every row plus its ``size``, its ``shard`` and its ``slot``, which counts from 0 without gaps in each shard.
 
     The size is the UTF-8 bytes of ``text`` (none for null) plus 8. Each cut between shards misses its ideal place
     by at most ``tolerance`` of a shard, or half the largest document. Equal texts share a shard unless that
-    forbids it. Null ids and repeated rows are kept; rows equal in id and text count as one large document.
+    forbids it. Null ids and repeated rows are kept, and a flood of them is split like any other copies.
     With few rows some shards stay empty. Columns of the three names are replaced.
 
     A shard is cut further into parts, so that no task has to sort a whole one.
@@ -43,25 +51,20 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     if shards < 1:
         raise ValueError("there must be at least one shard")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    key = F.concat(*(F.lpad(F.hex(F.xxhash64(part)), 16, "0") for part in (text, "doc_id"))).alias("key")
-    size = (F.octet_length(text).cast("long") + ROW_OVERHEAD).alias("size")
-    with short_lived_scratch():
-        keys = stored(docs.select(key, size))
-        total, largest = (value or 0 for value in keys.agg(F.sum("size"), F.max("size")).first())
-        wanted = min(_MAX_PARTS, max(task_count(docs.sparkSession), total // _PART_BYTES))
-        per_shard = -(-wanted // shards)
-        parts = shards * per_shard
-        targets = [total * part // parts for part in range(1, parts)]
-        cuts = _find_splitters(keys, targets, max(tolerance * total / shards, largest / 2))
+    key = F.concat(*map(_field, (F.xxhash64(text), F.xxhash64("doc_id"), F.lit(0))))
+    # Until the exchange is over, two result columns carry the key and the part, so no other name can clash.
+    placed = docs.withColumns({"size": F.octet_length(text).cast("long") + ROW_OVERHEAD, "slot": key})
+    per_shard, (cuts, floods) = _plan_parts(placed, shards, tolerance)
+    if floods:
+        placed = _told_apart(placed, floods)
+        per_shard, (cuts, _) = _plan_parts(placed, shards, tolerance)
 
     rows_before = [0, *(rows for _, rows in cuts)]
     first_slots = [rows - rows_before[part - part % per_shard] for part, rows in enumerate(rows_before)]
-    # Until the exchange is over, two result columns carry the key and the part, so no other name can clash.
-    placed = docs.withColumns({"size": size, "slot": key})
     placed = placed.withColumn("shard", _count_up_to(F.col("slot"), [splitter for splitter, _ in cuts]))
     part = F.col("shard")
     within = F.row_number().over(Window.partitionBy(part).orderBy("slot")) - 1
-    return placed.repartitionById(parts, part).withColumns(
+    return placed.repartitionById(shards * per_shard, part).withColumns(
         {"shard": F.floor(part / per_shard).cast("int"), "slot": _constants(first_slots)[part].cast("long") + within}
     )
 
@@ -71,26 +74,61 @@ def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     assign_shards(docs, shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _find_splitters(keys: DataFrame, targets: list[int], slack: float) -> list[tuple[int, int]]:
-    """For each target, a key with that many bytes below it, give or take ``slack``, and the rows below it.
+def _field(value: Column) -> Column:
+    """One of the three 64-bit fields of a key, in hexadecimal."""
+    return F.lpad(F.hex(value), 16, "0")
+
+
+def _told_apart(placed: DataFrame, floods: set[int]) -> DataFrame:
+    """Number the rows of each of these keys from 1, in the key's last field.
+
+    The rows that one task read form a lane, which is numbered by itself, on from the count of the lanes before it.
+    They are stored first, so that a retried task gives them the same numbers.
+    """
+    flooded, lane = F.col("slot").isin([f"{flood:048X}" for flood in floods]), ["slot", "task"]
+    origin = {"task": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}
+    copies = stored(placed.where(flooded).select(F.struct("*").alias("row"), "slot").withColumns(origin))
+    before = F.sum("count").over(Window.partitionBy("slot").orderBy("task")) - F.col("count")
+    counted = copies.join(copies.groupBy(lane).count().withColumn("before", before), lane)
+    serial = F.col("before") + F.row_number().over(Window.partitionBy(lane).orderBy("arrival"))
+    numbered = F.col("row").withField("slot", F.concat(F.substring("slot", 1, 32), _field(serial)))
+    return placed.where(~flooded).union(counted.select(numbered.alias("row")).select("row.*"))
+
+
+def _plan_parts(placed: DataFrame, shards: int, tolerance: float) -> tuple[int, _Splitters]:
+    """The number of parts in each shard, and where all parts meet."""
+    with short_lived_scratch():
+        keys = stored(placed.select(F.col("slot").alias("key"), "size"))
+        total, largest = (value or 0 for value in keys.agg(F.sum("size"), F.max("size")).first())
+        wanted = min(_MAX_PARTS, max(task_count(placed.sparkSession), total // _PART_BYTES))
+        per_shard = -(-wanted // shards)
+        parts = shards * per_shard
+        targets = [total * part // parts for part in range(1, parts)]
+        return per_shard, _find_splitters(keys, targets, max(tolerance * total / shards, largest / 2))
+
+
+def _find_splitters(keys: DataFrame, targets: list[int], slack: float) -> _Splitters:
+    """For each target, a key with that many bytes below it, give or take ``slack``.
 
     Targets that are best met after the last row get none.
     """
-    probes = _evenly(0, (1 << 64) - 1, _PROBES_PER_BIN * (len(targets) + 1), shift=64)
+    probes = _evenly(0, (1 << 64) - 1, _PROBES_PER_BIN * (len(targets) + 1), shift=128)
     while bins := _histogram(keys, sorted(probes)):
         below = list(accumulate((found.size for found in bins), initial=0))
-        edges, probes, settled = [], set(), True
+        edges, probes, crowded = [], set(), set()
         for target in targets:
             holder = bisect_right(below, target) - 1
             edges.append(min(holder, holder + 1, key=lambda edge: abs(below[edge] - target)))
             probes.update(found.first for found in bins[holder : holder + 2])
-            if abs(below[edges[-1]] - target) > slack and bins[holder].first < bins[holder].last:
-                probes.update(_finer_probes(bins[holder]))
-                settled = False
-        if settled:
+            if abs(below[edges[-1]] - target) > slack:
+                crowded.add(bins[holder])
+        divisible = [found for found in crowded if found.first < found.last]
+        if not divisible:
             rows_below = list(accumulate((found.rows for found in bins), initial=0))
-            return [(bins[edge].first, rows_below[edge]) for edge in edges if edge < len(bins)]
-    return []
+            cuts = [(bins[edge].first, rows_below[edge]) for edge in edges if edge < len(bins)]
+            return _Splitters(cuts, {found.first for found in crowded})
+        probes.update(*map(_finer_probes, divisible))
+    return _Splitters([], set())
 
 
 def _histogram(keys: DataFrame, probes: list[int]) -> list[_Bin]:
@@ -100,10 +138,9 @@ def _histogram(keys: DataFrame, probes: list[int]) -> list[_Bin]:
 
 
 def _finer_probes(crowded: _Bin) -> set[int]:
-    """Probes between the texts of a bin or, once it holds only one text, between its copies."""
-    if crowded.first >> 64 < crowded.last >> 64:
-        return _evenly(crowded.first >> 64, crowded.last >> 64, _PROBES_PER_BIN, shift=64)
-    return _evenly(crowded.first, crowded.last, _PROBES_PER_BIN, shift=0)
+    """Probes between the texts of a bin or, once it holds only one text, between its ids, and then their serials."""
+    shift = next(shift for shift in (128, 64, 0) if crowded.first >> shift < crowded.last >> shift)
+    return _evenly(crowded.first >> shift, crowded.last >> shift, _PROBES_PER_BIN, shift)
 
 
 def _evenly(first: int, last: int, count: int, shift: int) -> set[int]:
@@ -119,7 +156,7 @@ def _count_up_to(key: Column, bounds: list[int]) -> Column:
     """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
     if not bounds:
         return F.lit(0)
-    texts = _constants([f"{bound:032X}" for bound in bounds])
+    texts = _constants([f"{bound:048X}" for bound in bounds])
     steps = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))])
     return F.aggregate(
         steps, F.lit(0), lambda count, step: count + F.when(F.get(texts, count + step - 1) <= key, step).otherwise(0)

@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 from flightmart.llm import queries
@@ -28,6 +28,20 @@ def test_a_flood_of_copies_is_split_and_small_groups_stay_together(spark, small_
     assert by_id(assign_shards(documents(spark, texts, partitions=1), 5), "size", "shard", "slot") == placed
 
 
+def test_floods_of_repeated_rows_and_of_null_ids_are_split(spark, small_batches):
+    texts = [prose(30, 0)] * 2000 + [prose(20, 1)] * 2000 + [prose(20, seed) for seed in range(2000)]
+    ids = [7] * 2000 + [None] * 2000 + list(range(2000))
+
+    def placed(partitions):
+        sharded = assign_shards(documents(spark, texts, ids, partitions), 24)
+        return sorted(sharded.select("size", "shard", "slot", "doc_id", "text").collect())
+
+    found = placed(3)
+    assert_balanced([row[:3] for row in found], 24)
+    assert Counter(row[3:] for row in found) == Counter(zip(ids, texts))
+    assert placed(1) == found
+
+
 def test_odd_rows_are_all_kept(spark):
     docs = documents(spark, [None, "", "é", "é", "x" * 2_000_000, "no id"], [0, 1, 2, 2, 3, None])
     placed = assign_shards(docs, 24).select("size", "shard", "slot", "key").collect()

@@ -80,13 +80,16 @@ def train_language_filter(
 ) -> LanguageFilter:
     """Learn from ``text`` and ``lang``; rows that lack either are ignored.
 
-    ``rows_per_language`` bounds the sample, which is drawn by a hash of the text; copies count once. A language
-    contains an n-gram that makes up ``min_share`` of its n-grams, so it has ``1 / min_share`` at most. That share
-    must also be ``min_ratio`` of the highest in any language, which keeps out quoted foreign passages.
+    The sample has about ``rows_per_language`` different texts at most, drawn by their hash. Copies count once, so a
+    flood of them neither fills the sample nor thins it out.
+
+    A language contains an n-gram that makes up ``min_share`` of its n-grams, so it has ``1 / min_share`` at most. That
+    share must also be ``min_ratio`` of the highest in any language, which keeps out quoted foreign passages.
     """
     spark = labelled.sparkSession
     labelled = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_MAX_LANGUAGES + 1)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    sizes = sizes.orderBy(F.desc("rows"), "lang").take(_MAX_LANGUAGES + 1)
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     if not sizes:
@@ -95,7 +98,7 @@ def train_language_filter(
     def per_language(values: list) -> DataFrame:
         return F.broadcast(spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in values])))
 
-    drawn = hashed_share("text") * F.col("count") < rows_per_language
+    drawn = hashed_share("text") * F.col("texts") < rows_per_language
     sample = labelled.join(per_language(sizes), "lang").where(drawn).select("lang", "text").distinct()
     partial = map_batches(sample, _count_grams, "lang string, gram long, n long")
     with short_lived_scratch():

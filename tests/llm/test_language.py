@@ -38,6 +38,15 @@ def test_the_filter_keeps_whole_rows_in_known_languages(spark, model):
     assert kept.collect() == docs.where("doc_id = 7").collect() and kept.columns == docs.columns
 
 
+def test_a_flood_of_copies_does_not_thin_out_the_sample_of_its_language(spark):
+    languages = ["north", "south"] * 20
+    texts = [prose(150, seed, language) for seed, language in enumerate(languages)]
+    flooded = documents(spark, texts + ["be do"] * 30_000, lang=languages + ["south"] * 30_000)
+    trained = train_language_filter(flooded, rows_per_language=10)
+    (judged,) = identify_language(documents(spark, [prose(50, 99, "south")]), trained).collect()
+    assert judged.lang_pred == "south" and judged.score > 0.7
+
+
 def test_nothing_to_learn_from_and_nothing_to_predict(spark, model):
     nothing = documents(spark, [], lang=[])
     assert identify_language(nothing, model).count() == 0

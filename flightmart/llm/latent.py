@@ -20,8 +20,10 @@ _TERM_BITS = 20
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-# The first byte and the length of the UTF-8 forms of U+0080-00BF and U+2000-2FFF: quotes, dashes, spaces and signs.
-_PUNCTUATION = {0xC2: 2, 0xE2: 3}
+# Quotes, dashes, spaces and signs: the first UTF-8 byte of U+0080-00BF, then the general and the East Asian ranges.
+_LATIN_SIGNS = 0xC2
+_SIGNS = [(0x2000, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+_IDEOGRAPHS = [(0x3400, 0x9FFF), (0xF900, 0xFAFF)]
 
 
 class Passages:
@@ -65,12 +67,20 @@ class LatentSpace:
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased runs of letters and digits of each text, as a ragged array."""
+    """Hashes of the lower-cased runs of letters and digits of each text, as a ragged array.
+
+    Chinese and Japanese put no spaces between words, so each ideograph counts as one.
+    """
     data, offsets = raw_bytes(pc.utf8_lower(texts))
     in_word = _IN_WORD.take(data)
-    for lead, size in _PUNCTUATION.items():
-        in_word[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
-    return hash_words(data, offsets, in_word)
+    in_word[np.flatnonzero(data == _LATIN_SIGNS)[:, None] + np.arange(2)] = False
+    triples = np.flatnonzero(data >> 4 == 0xE)[:, None] + np.arange(3)
+    code_points = (data[triples] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+    in_word[triples[_within(code_points, _SIGNS)]] = False
+    alone = triples[_within(code_points, _IDEOGRAPHS), 0]
+    cuts = np.unique(np.concatenate([offsets, alone, alone + 3]))
+    words, words_before = hash_words(data, cuts, in_word)
+    return words, words_before[np.searchsorted(cuts, offsets)]
 
 
 def count_terms(texts: DataFrame) -> np.ndarray:
@@ -113,6 +123,10 @@ def fit_latent_space(texts: DataFrame, terms: np.ndarray, counts: np.ndarray, ra
     return LatentSpace(row_of_term, (idf[:, None] * (directions @ leading)).astype(np.float32))
 
 
+def _within(code_points: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
+    return np.logical_or.reduce([(first <= code_points) & (code_points <= last) for first, last in ranges])
+
+
 def _gram_products(
     batch: pa.RecordBatch, row_of_term: np.ndarray, idf: np.ndarray, directions: np.ndarray
 ) -> Iterator[np.ndarray]:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from flightmart.llm import queries
 from flightmart.llm.decontamination import Settings, common_subsequence_length, decontaminate, find_contamination
-from flightmart.llm.latent import Passages, count_terms, fit_latent_space
+from flightmart.llm.latent import Passages, count_terms, fit_latent_space, split_words
 from tests.compare import rows
 from tests.llm.corpus import by_id, documents, prose, reworded, sample_table, sample_texts
 
@@ -31,6 +31,15 @@ def test_the_bit_parallel_subsequence_equals_the_table(first, second):
     assert common_subsequence_length(first, second) == row[-1]
 
 
+@given(st.lists(st.text("aB1é한の山川，。“« ."), min_size=1))
+def test_words_are_runs_of_letters_or_single_ideographs(texts):
+    expected = [re.findall("[山川]|[ab1é한の]+", text.lower()) for text in texts]
+    hashes, offsets = split_words(pa.array(texts))
+    assert np.diff(offsets).tolist() == list(map(len, expected))
+    words = [word for own in expected for word in own]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     texts = [prose(16, seed % 12) + " " + prose(3, seed) for seed in range(150)]
     docs, passages = documents(spark, texts).selectExpr("text", "1D AS weight"), Passages(pa.array(texts))
@@ -78,6 +87,20 @@ def test_answers_decide_about_paraphrases_in_any_block(spark, small_batches):
     assert rows(found.where("kind = 'paraphrase'"), "doc_id") == [(0,)]
 
 
+def test_items_are_found_in_text_without_spaces(spark):
+    chance, alphabet = random.Random(0), [chr(0x4E00 + rank) for rank in range(3000)]
+
+    def ideographs(count):
+        return "".join(chance.choices(alphabet, [1 / (rank + 3) for rank in range(3000)], k=count))
+
+    items = [ideographs(40) for _ in range(40)]
+    copies = [f"「{item[:20]}，{item[20:]}」" for item in items[:20]]
+    paraphrases = [item[:8] + ideographs(5) + item[13:25] + ideographs(4) + item[29:] for item in items[20:]]
+    docs = documents(spark, [ideographs(150) + middle + ideographs(70) for middle in copies + paraphrases + [""] * 200])
+    found = find_contamination(docs, benchmark_of(spark, items))
+    assert rows(found, "doc_id", "item_id") == [(n, n) for n in range(40)]
+
+
 def test_clean_rows_stay_whole_and_empty_tables_give_nothing(spark):
     item = prose(20, 0)
     docs = documents(spark, [item, item, item, None, prose(20, 1), prose(20, 1)], [0, 0, None, 1, 2, 2])

@@ -1,5 +1,6 @@
 """Transducers that undo the disguises of identifiers and remember where every character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -7,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, each followed by the Latin letter that it looks like.
 _LOOKALIKES = dict(
@@ -24,23 +26,28 @@ _DIGIT_NAMES = [
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 ]
-_DIGITS = {name: str(value) for names in _DIGIT_NAMES for value, name in enumerate(names.split())}
+_DIGITS = {name: str(value) for names in _DIGIT_NAMES for value, name in enumerate(names.split())} | {"oh": "0"}
 _NUMBER_WORDS = {**_DIGITS, "plus": "+", "dash": "-"}
+_REPEATS = {"double": 2, "triple": 3}
 
-_NAME = "|".join(_DIGITS)
+# Characters as HTML escapes them, and the marks of identifiers as URLs do.
+_NAMED_ESCAPE = "&(?:commat|period|plus|hyphen|ndash|nbsp|shy|zwnj|zwj);"
+_ESCAPE = re.compile(rf"&#[0-9]{{1,7}};|&#[xX][0-9a-fA-F]{{1,6}};|{_NAMED_ESCAPE}|%40|%2[0BDEbde]")
+
+_NAME = f"(?:(?:{'|'.join(_REPEATS)}) )?(?:{'|'.join(_DIGITS)})"
 _NUMERAL = rf"(?:{_NAME}|[0-9]++)\b"
 _NUMBER_GAP = r"(?: dash |[ ().-]{1,3})"
 _NUMBER = re.compile(rf"\b(?:plus )?{_NUMERAL}(?:{_NUMBER_GAP}{_NUMERAL})++", re.IGNORECASE)
 _NUMBER_WORD = re.compile(rf"plus | dash |\b(?:{_NAME})\b", re.IGNORECASE)
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_HIDDEN_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot | \. )"
+_HIDDEN_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |_dot_| \. )"
 # A plain "at" is an everyday word. It counts only before a domain whose well-known ending is disguised too.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu"
 _HIDDEN_DOMAIN = rf"(?:[a-z0-9-]++(?:\.|{_HIDDEN_DOT})){{0,4}}[a-z0-9-]++{_HIDDEN_DOT}(?:{_ENDINGS})\b"
 
 # In RE2 syntax: a text without a match has no digit and no @, and the transducers give it none.
 MAY_HOLD_IDENTIFIER = (
-    rf"[0-9@]|[^\x00-\x7F\x{{C0}}-\x{{12F}}\x{{132}}-\x{{17E}}]"
+    rf"[0-9@]|{_NAMED_ESCAPE}|[^\x00-\x7F\x{{C0}}-\x{{12F}}\x{{132}}-\x{{17E}}]"
     rf"|(?i:{_OPEN}at{_CLOSE}|{_HIDDEN_DOT}|(?:{_NAME}){_NUMBER_GAP}(?:{_NAME}))"
 )
 
@@ -120,11 +127,18 @@ def _number_words(text: str) -> Iterator[re.Match[str]]:
             yield from words
 
 
-_AT = re.compile(rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ | at (?={_HIDDEN_DOMAIN})", re.IGNORECASE)
+def _spoken(words: str) -> str:
+    """What a number's word, or a pair such as "double five", stands for."""
+    repeat, _, name = words.strip().lower().rpartition(" ")
+    return _NUMBER_WORDS[name] * _REPEATS.get(repeat, 1) if name in _NUMBER_WORDS else words
+
+
+_AT = re.compile(rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ |(?: at |_at_)(?={_HIDDEN_DOMAIN})", re.IGNORECASE)
 _DOT = re.compile(rf"{_HIDDEN_DOT}(?=[^\W_])", re.IGNORECASE)
 _TRANSDUCERS = [
+    Transducer(_ESCAPE.finditer, lambda escape: html.unescape(unquote(escape))),
     Transducer(re.compile(r"[^\x00-\x7F]").finditer, _plain_character),
     Transducer(_AT.finditer, lambda _: "@"),
     Transducer(_DOT.finditer, lambda _: "."),
-    Transducer(_number_words, lambda word: _NUMBER_WORDS.get(word.strip().lower(), word)),
+    Transducer(_number_words, _spoken),
 ]

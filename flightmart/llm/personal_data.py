@@ -1,7 +1,7 @@
 """Find and redact e-mail addresses, IP addresses, card numbers and phone numbers, plain or disguised.
 
 The detectors run on the text as it is, and again after :mod:`flightmart.llm.deobfuscation` has undone
-look-alike characters, spelled digits and "at" or "dot". Spans always refer to the original characters.
+escapes, look-alike characters, spelled digits and "at" or "dot". Spans always refer to the original characters.
 """
 
 import re

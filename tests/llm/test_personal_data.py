@@ -25,11 +25,18 @@ DISGUISED = [
     ("email", "ann @ example . org"),
     ("email", "аnn@еxаmplе.оrg"),
     ("email", "ａｎｎ＠example．o​rg"),
+    ("email", "&#97;nn&#x40;example&#46;or&#103;"),
+    ("email", "ann&commat;example&period;org"),
+    ("email", "ann%40example.org"),
+    ("email", "ann_at_example_dot_org"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "10 dot zero dot zero dot one"),
     ("card", "４１１１ 1111 ١١١١ 1111"),
     ("card", "four one one one 1111–1111–1111"),
     ("phone", "plus one five five five five five five zero one nine nine"),
+    ("card", "four triple one double one double one 1111 1111"),
+    ("phone", "plus one triple five triple five oh one double nine"),
+    ("phone", "%2B1%20555%20555%200199"),
     ("phone", "+49 drei null 555 dash 0199"),
 ]
 
@@ -70,10 +77,11 @@ def test_ordinary_and_very_long_texts_are_left_alone(spark):
     texts = [
         "Look at example.com or at polka dot dresses, one at a time, for two plus two days.",
         "Это обычный текст, avec un 4111111111111110.",
+        "Oh, a double one is 20%20 off &#9999999; when created_at_time is set.",
         "a" * 1_000_000 + " @",
         "1" * 1_000_000 + ".1.1.1",
     ]
-    assert by_id(find_personal_data(documents(spark, texts)), "personal_data") == dict.fromkeys(range(4), [])
+    assert by_id(find_personal_data(documents(spark, texts)), "personal_data") == dict.fromkeys(range(5), [])
 
 
 def test_the_first_scan_lets_through_every_character_that_is_normalised():
@@ -81,6 +89,10 @@ def test_the_first_scan_lets_through_every_character_that_is_normalised():
     assert pc.all(pc.match_substring_regex(pa.array(characters), MAY_HOLD_IDENTIFIER)).as_py()
 
 
+def test_the_first_scan_lets_through_every_disguise():
+    assert pc.all(pc.match_substring_regex(pa.array([text for _, text in DISGUISED]), MAY_HOLD_IDENTIFIER)).as_py()
+
+
 def test_redaction_changes_nothing_else(spark):
     texts = ["Mail ann [at] example.org or 192.0.2.1.", "+1.555.55.50.199 overlaps", "clean", "", None, None]
     docs = documents(spark, texts, [0, 1, 2, 3, None, None])

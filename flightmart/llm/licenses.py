@@ -21,6 +21,8 @@ FAMILIES = [UNKNOWN, *(NAMES | CLAUSES)]
 
 # A blank line, or a line that ends a sentence. Notices that are wrapped over several lines stay whole.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
+# What parts the licences of a choice in prose, or of an SPDX expression.
+_ALTERNATIVE_BREAK = r"\s(?:or|and/or|OR|AND)\s"
 _MAX_GRAMS = 20_000
 _CATALOG_EXAMPLES = 5000
 _HELD_OUT = 0.2
@@ -109,17 +111,21 @@ def find_license_notices(docs: DataFrame, model: LicenseModel, min_similarity: f
 
     Similarity is the share of a template's n-grams that the paragraph holds. Every paragraph of every whole text is
     read. One that lacks the words to reach ``min_similarity`` with any template cannot be confirmed, and is not scored.
+    The alternatives of a paragraph, as in "MIT or Apache", are also judged singly, so a dual licence gives two rows.
 
     Null and empty texts have no notices. Rows without an id are left out, a repeated id counts once with its greatest
     text, other columns are ignored, and an empty table gives an empty result. Ties go to the family listed first.
     """
-    keys = ["doc_id", "position"]
+    keys = ["doc_id", "position", "reading"]
     templates = _table(docs.sparkSession, [*_pairs(NAMES), *_pairs(CLAUSES)], family="string", paragraph="string")
     needed = _needed_words([row[0] for row in templates.select(_words()).collect()], min_similarity)
     paragraphs = one_row_per_id(docs, "doc_id", "text").select(
         "doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("position", "paragraph")
     )
-    candidates = stored(paragraphs.where(F.exists(_words(), lambda word: word.isin(needed))))
+    promising = F.exists(_words(), lambda word: word.isin(needed))
+    readings = F.posexplode(F.array_union(F.array("paragraph"), F.split("paragraph", _ALTERNATIVE_BREAK)))
+    candidates = paragraphs.where(promising).select("doc_id", "position", readings.alias("reading", "paragraph"))
+    candidates = stored(candidates.where((F.col("reading") == 0) | promising))
 
     template_grams = _with_grams(templates).select(
         "family", F.col("paragraph").alias("template"), F.size("grams").alias("size"), F.explode("grams").alias("gram")
@@ -134,7 +140,9 @@ def find_license_notices(docs: DataFrame, model: LicenseModel, min_similarity: f
         .groupBy(*keys, "family")
         .agg(F.max("similarity").alias("similarity"))
     )
-    return classify_paragraphs(candidates, keys, model).join(similarities, [*keys, "family"])
+    confirmed = classify_paragraphs(candidates, keys, model).join(similarities, [*keys, "family"])
+    best = (F.max(measure).alias(measure) for measure in ("probability", "similarity"))
+    return confirmed.groupBy("doc_id", "position", "family").agg(*best)
 
 
 def _pairs(wordings: dict[str, list[str]]) -> list[tuple[str, str]]:

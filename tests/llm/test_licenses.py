@@ -39,6 +39,18 @@ def test_unseen_wordings(spark, model):
     assert found == {n: (1, family) for n, family in enumerate(UNSEEN.values()) if family}
 
 
+def test_each_licence_of_a_choice_is_reported_once(spark, model):
+    choices = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "Use it under the Mozilla Public License or the GNU Lesser General Public License.": ["LGPL", "MPL"],
+        "Under the GNU General Public License, version 2, or any later GNU General Public License.": ["GPL"],
+        "Text under CC BY-SA 4.0 or a commercial license.": ["CC-BY-SA"],
+        "Bring a driving license or an Apache helicopter.": [],
+    }
+    found = rows(find_license_notices(documents(spark, list(choices)), model), "doc_id", "family")
+    assert found == [(n, family) for n, families in enumerate(choices.values()) for family in families]
+
+
 def test_probabilities_are_calibrated_on_new_examples(spark, model):
     new = catalog_examples(spark, 8000).subtract(catalog_examples(spark))
     new = new.select(F.col("family").alias("truth"), F.col("paragraph").alias("example"), "paragraph")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from flightmart.llm.arrays import hash_words, offsets_of, positions_in, raw_bytes, slices
+from flightmart.llm.arrays import hash_words, mix, offsets_of, positions_in, raw_bytes, slices
 from flightmart.llm.tasks import sum_arrays
 
 HALF = 16
@@ -38,7 +38,7 @@ class Passages:
         counts = np.where(lengths > 0, np.maximum(-(-lengths // HALF), 2), 0)
         bounds = offsets_of(counts)
         terms = np.zeros(bounds[-1] * HALF, np.int32)
-        terms[positions_in(bounds[:-1] * HALF, lengths)] = np.maximum(self._words >> 64 - _TERM_BITS, 1)
+        terms[positions_in(bounds[:-1] * HALF, lengths)] = terms_of(self._words)
         self.halves = np.sort(terms.reshape(-1, HALF))
         self.halves[:, 1:][self.halves[:, 1:] == self.halves[:, :-1]] = 0
         passages = np.maximum(counts - 1, 0)
@@ -50,6 +50,20 @@ class Passages:
         """The word hashes of one whole text."""
         return self._words[self._offsets[row] : self._offsets[row + 1]]
 
+    def runs(self, length: int, sieve: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+        """The hash of each run of ``length`` words within a text, with the passage in which it begins.
+
+        A ``sieve`` marks the hashes that are wanted, by their remainder of its length.
+        """
+        count, factors = max(0, len(self._words) - length + 1), mix(np.arange(length)) | 1
+        hashes = sum(self._words[place : place + count] * factor for place, factor in enumerate(factors))
+        firsts = np.arange(count) if sieve is None else np.flatnonzero(sieve[hashes % len(sieve)])
+        rows = np.searchsorted(self._offsets, firsts, "right") - 1
+        passages = np.searchsorted(self.rows, rows) + (firsts - self._offsets[rows]) // HALF
+        passages = np.minimum(passages, np.searchsorted(self.rows, rows, "right") - 1)
+        whole = firsts + length <= self._offsets[rows + 1]
+        return zip(hashes[firsts[whole]].tolist(), passages[whole].tolist())
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -83,6 +97,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, words_before[np.searchsorted(cuts, offsets)]
 
 
+def terms_of(words: np.ndarray) -> np.ndarray:
+    """The term of each word hash, from 1 to below 2^20."""
+    return np.maximum(words >> 64 - _TERM_BITS, 1)
+
+
 def count_terms(texts: DataFrame) -> np.ndarray:
     """The number of halves in all of ``text`` that hold each of the 2^20 terms. Entry 0 counts all halves."""
 

@@ -87,6 +87,31 @@ def test_answers_decide_about_paraphrases_in_any_block(spark, small_batches):
     assert rows(found.where("kind = 'paraphrase'"), "doc_id") == [(0,)]
 
 
+def test_an_item_without_an_answer_may_be_reworded_at_its_end(spark):
+    """The items and their rewordings are made up for the test."""
+    items = [prose(24, seed, "south") for seed in range(20)]
+    paraphrases = [reworded(item.rpartition(" ")[0], 6, seed) + " otherwise" for seed, item in enumerate(items)]
+    docs = documents(spark, [f"{prose(n, n)} {middle} {prose(40, n)}" for n, middle in enumerate(paraphrases + [""])])
+    found = find_contamination(docs, benchmark_of(spark, items))
+    assert set(rows(found, "doc_id", "item_id")) == {(n, n) for n in range(20)}
+
+
+def test_scattered_frequent_words_are_no_paraphrase(spark):
+    frequent = "the to a of is was that in it and".split()
+    item = f"{' '.join(frequent)} {prose(8, 0, 'south')}"
+    texts = [" ".join(f"{word} {prose(3, 10 * n + at)}" for at, word in enumerate(frequent)) for n in range(30)]
+    found = find_contamination(documents(spark, texts), benchmark_of(spark, [item]), Settings(min_cosine=0))
+    assert found.collect() == []
+
+
+def test_thirteen_words_in_a_row_are_a_copy_wherever_they_stand(spark):
+    item = prose(100, 0, "south").split()
+    texts = [f"{prose(at * 7 % 50, at)} {' '.join(item[at : at + 13])} {prose(at % 3 * 20, at)}" for at in range(88)]
+    texts += [" ".join(item[:12]), " ".join(item[12:24])]
+    found = find_contamination(documents(spark, texts), benchmark_of(spark, [" ".join(item)]))
+    assert set(rows(found, "doc_id", "kind")) == {(n, "copy") for n in range(88)}
+
+
 def test_items_are_found_in_text_without_spaces(spark):
     chance, alphabet = random.Random(0), [chr(0x4E00 + rank) for rank in range(3000)]
 

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -112,6 +113,23 @@ def test_thirteen_words_in_a_row_are_a_copy_wherever_they_stand(spark):
     assert set(rows(found, "doc_id", "kind")) == {(n, "copy") for n in range(88)}
 
 
+def test_short_items_are_found_whole_and_with_their_answers(spark):
+    """The questions and answers are made up for the test."""
+    questions = ["Which animal is the largest?", "Name three rivers of Peru", "Ephemeral", "ka"]
+    items = benchmark_of(spark, questions, answer=["blue whale", None, "short-lived", None])
+    texts = [
+        f"{prose(45, 0)} which animal is the LARGEST: the blue whale {prose(30, 1)}",
+        "Which animal is the largest? The grey heron.",
+        f"{prose(27, 2)} name three rivers of Peru",
+        "Name three long rivers of Peru",
+        f"{prose(15, 3)} ephemeral means short-lived",
+        "ka",
+    ]
+    with pytest.warns(UserWarning, match=r"not searched: \['ka'\]"):
+        found = find_contamination(documents(spark, texts), items)
+    assert rows(found, "doc_id", "item_id", "kind") == [(0, 0, "copy"), (2, 1, "copy"), (4, 2, "copy")]
+
+
 def test_items_are_found_in_text_without_spaces(spark):
     chance, alphabet = random.Random(0), [chr(0x4E00 + rank) for rank in range(3000)]
 

@@ -77,11 +77,11 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document a slot in one of 24 shards of nearly equal bytes."""
-    docs = read_table(spark, data_dir, "documents")
-    summed = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    """Move every document to a slot in one of 24 shards of nearly equal bytes, and digest the text that arrives."""
+    placed = assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)
+    digest = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(summed, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return placed.select("doc_id", "size", digest, law, "shard", "slot", grown_shard)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -60,6 +61,13 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
         assert slots == list(range(slots[0], slots[-1] + 1))
 
 
+def test_the_texts_pass_through_the_exchange(spark, tmp_path, capsys):
+    documents(spark, [prose(20, seed) for seed in range(50)]).write.parquet(str(tmp_path / "documents.parquet"))
+    queries.balanced_shards(spark, str(tmp_path)).explain("formatted")
+    (moved,) = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert re.search(r"\btext#", moved) and "text_crc32" not in moved
+
+
 def test_the_sample_corpus(spark, sample_dir):
     found = by_id(queries.balanced_shards(spark, sample_dir), "text_crc32", "size", "shard", "slot")
     encoded = {doc_id: text.encode() for doc_id, text in sample_texts(sample_dir).items()}

@@ -38,12 +38,25 @@ _NAME = f"(?:(?:{'|'.join(_REPEATS)}) )?(?:{'|'.join(_DIGITS)})"
 _NUMERAL = rf"(?:{_NAME}|[0-9]++)\b"
 _NUMBER_GAP = r"(?: dash |[ ().-]{1,3})"
 _NUMBER = re.compile(rf"\b(?:plus )?{_NUMERAL}(?:{_NUMBER_GAP}{_NUMERAL})++", re.IGNORECASE)
+_NUMBER_OR_PHONE = re.compile(rf"{_NUMBER.pattern}|\bplus [0-9]++", re.IGNORECASE)
 _NUMBER_WORD = re.compile(rf"plus | dash |\b(?:{_NAME})\b", re.IGNORECASE)
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_HIDDEN_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |_dot_| \. )"
+_SPELLED_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |_dot_)"
+_HIDDEN_DOT = rf"(?:{_SPELLED_DOT}| \. )"
 # A plain "at" is an everyday word. It counts only before a domain whose well-known ending is disguised too.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu"
-_HIDDEN_DOMAIN = rf"(?:[a-z0-9-]++(?:\.|{_HIDDEN_DOT})){{0,4}}[a-z0-9-]++{_HIDDEN_DOT}(?:{_ENDINGS})\b"
+_COUNTRIES = "|".join(
+    """
+    a[cdefgilmoqrstuwxz] b[abdefghijmnoqrstvwyz] c[acdfghiklmnoruvwxyz] d[ejkmoz] e[ceghrstu] f[ijkmor]
+    g[abdefghilmnpqrstuwy] h[kmnrtu] i[delmnoqrst] j[emop] k[eghimnprwyz] l[abcikrstuvy] m[acdeghklmnopqrstuvwxyz]
+    n[acefgilopruz] om p[aefghklmnrstwy] qa r[eosuw] s[abcdeghijklmnorstuvxyz] t[cdfghjklmnortvwz] u[agksyz]
+    v[aceginu] w[fs] y[et] z[amw]
+    """.split()
+)
+# Many country endings are words as well, as in "look at the dot in the middle" or "at noon . It rained".
+_DOT_IN_PROSE = r"(?:the|a|this|that|each|every) dot (?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us)\b(?! dot )"
+_HIDDEN_ENDING = rf"(?:{_HIDDEN_DOT}(?:{_ENDINGS})|{_SPELLED_DOT}(?:{_COUNTRIES}))\b"
+_HIDDEN_DOMAIN = rf"(?!{_DOT_IN_PROSE})(?:[a-z0-9-]++(?:\.|{_HIDDEN_DOT})){{0,4}}[a-z0-9-]++{_HIDDEN_ENDING}"
 
 # In RE2 syntax: a text without a match has no digit and no @, and the transducers give it none.
 MAY_HOLD_IDENTIFIER = (
@@ -88,6 +101,15 @@ class PlainText:
             self._steps.append(edits)
         self.changed = any(self._steps)
 
+    def read_lone_words(self) -> bool:
+        """Also undo the numbers that have just one spelled word, and say whether there was any.
+
+        That is a second reading, because such a word may as well be prose beside a number that is whole without it.
+        """
+        self.text, edits = Transducer(_lone_words, _spoken).apply(self.text)
+        self._steps.append(edits)
+        return bool(edits)
+
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The source characters behind a non-empty span of the plain text."""
         for edits in reversed(self._steps):
@@ -121,12 +143,21 @@ def _plain_character(character: str) -> str:
 
 
 def _number_words(text: str) -> Iterator[re.Match[str]]:
-    """The words in numbers that have at least two. A single "one" or "un" beside digits is ordinary prose."""
+    """The words in numbers that have at least two."""
     for number in _NUMBER.finditer(text):
         if len(words := list(_NUMBER_WORD.finditer(text, *number.span()))) > 1:
             yield from words
 
 
+def _lone_words(text: str) -> Iterator[re.Match[str]]:
+    """The words that are left in numbers. A leading "one", "un" or "oh" is prose: bank cards begin with 2 or more."""
+    for number in _NUMBER_OR_PHONE.finditer(text):
+        for word in _NUMBER_WORD.finditer(text, *number.span()):
+            leading = word.start() == number.start() and not text.endswith("+", 0, word.start())
+            if not (leading and _spoken(word[0]) in ("0", "1")):
+                yield word
+
+
 def _spoken(words: str) -> str:
     """What a number's word, or a pair such as "double five", stands for."""
     repeat, _, name = words.strip().lower().rpartition(" ")

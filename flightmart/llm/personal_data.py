@@ -102,13 +102,19 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
+def _disguised_spans(plain: PlainText) -> list[Span]:
+    return [Span(kind, *plain.source_span(*span), disguised=True) for kind, *span in _matches(plain.text)]
+
+
 def _spans(text: str) -> list[Span]:
     found = [Span(*match, disguised=False) for match in _matches(text)]
     plain = PlainText(text)
     if plain.changed:
-        found += [Span(kind, *plain.source_span(*span), disguised=True) for kind, *span in _matches(plain.text)]
+        found += _disguised_spans(plain)
+    if plain.read_lone_words():
+        found += _disguised_spans(plain)
     kept, reached = [], dict.fromkeys(KINDS, 0)
-    for span in sorted(found, key=lambda span: (KINDS.index(span.kind), span.start, span.disguised)):
+    for span in sorted(found, key=lambda span: (KINDS.index(span.kind), span.start, span.disguised, -span.end)):
         if not span.disguised or span.end > reached[span.kind]:
             kept.append(span)
             reached[span.kind] = max(reached[span.kind], span.end)

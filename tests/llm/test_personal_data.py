@@ -38,6 +38,16 @@ DISGUISED = [
     ("phone", "plus one triple five triple five oh one double nine"),
     ("phone", "%2B1%20555%20555%200199"),
     ("phone", "+49 drei null 555 dash 0199"),
+    *(("email", f"ann at example dot {country}") for country in "ca it nl ru jp in za".split()),
+    ("email", "ann_at_example_dot_ch"),
+    ("email", "ann at example [dot] ac [dot] nz"),
+    ("phone", "plus 1 555 555 0199"),
+    ("phone", "plus 15555550199"),
+    ("phone", "+one 555 555 0199"),
+    ("phone", "+1 555 five 55 0199"),
+    ("card", "four 111 1111 1111 1111"),
+    ("card", "4111 1111 1111 111 one"),
+    ("ip", "192 dot 0 dot two dot 17"),
 ]
 
 
@@ -84,6 +94,12 @@ def test_ordinary_and_very_long_texts_are_left_alone(spark):
     assert by_id(find_personal_data(documents(spark, texts)), "personal_data") == dict.fromkeys(range(5), [])
 
 
+def test_words_beside_a_dot_or_a_whole_number_stay_prose(spark):
+    prose = ["Look at the dot in the middle.", "We met at noon . It rained.", "It is 12 plus 30, or two 21s."]
+    redacted = redact_personal_data(documents(spark, [*prose, "４１１１ 1111 1111 1111 two days ago"]))
+    assert [row.text for row in redacted.collect()] == [*prose, "<CARD> two days ago"]
+
+
 def test_the_first_scan_lets_through_every_character_that_is_normalised():
     characters = [chr(code) for code in range(0x80, 0xD800) if PlainText(chr(code)).changed]
     assert pc.all(pc.match_substring_regex(pa.array(characters), MAY_HOLD_IDENTIFIER)).as_py()

@@ -77,7 +77,10 @@ def near_duplicate_groups(
     Rows without an id are left out, a repeated id counts once with its greatest text, other columns are ignored,
     and an empty table gives an empty result. ``tile_docs`` and ``hot_frequency`` change only how work is split.
     """
-    buckets = _Buckets(docs, percent, width, tile_docs, hot_frequency)
+    return _groups(_Buckets(docs, percent, width, tile_docs, hot_frequency))
+
+
+def _groups(buckets: _Buckets) -> DataFrame:
     links_in = partial(buckets.search, find=_spanning_links, schema="left long, right long")
     groups = connected_components(links_in(_first_tiles(buckets.members)))
     split = buckets.members.where("tiles > 1")
@@ -101,7 +104,19 @@ def count_links(
     Exact copies are counted by multiplying, and no pair leaves its task. But unlike grouping, this has to compare
     every two different texts of a group, so its work grows with the square of a flood of near copies.
     """
+    return _links(_Buckets(docs, percent, width, tile_docs, hot_frequency))
+
+
+@keeping_only_result
+def groups_with_link_counts(
+    docs: DataFrame, percent: int = 75, width: int = 5, tile_docs: int = 256, hot_frequency: int = 4096
+) -> DataFrame:
+    """:func:`near_duplicate_groups` with the ``n_links`` of :func:`count_links`, from one set of buckets."""
     buckets = _Buckets(docs, percent, width, tile_docs, hot_frequency)
+    return _groups(buckets).join(_links(buckets), "doc_id")
+
+
+def _links(buckets: _Buckets) -> DataFrame:
     tiles = _all_tiles(buckets.members).join(buckets.leaders.drop(*_SET), "doc_id")
     counted = buckets.search(tiles, _link_counts, "doc_id long, links long").groupBy("doc_id").sum("links")
     totals = buckets.leaders.join(counted.toDF("doc_id", "links"), "doc_id", "left")

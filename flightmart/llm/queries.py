@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightmart.llm import byte_bpe
 from flightmart.llm.decontamination import find_contamination
 from flightmart.llm.embeddings import near_duplicate_vectors
-from flightmart.llm.jaccard import near_duplicate_groups
+from flightmart.llm.jaccard import groups_with_link_counts
 from flightmart.llm.language import identify_language, train_language_filter
 from flightmart.llm.licenses import catalog_examples, find_license_notices, train_license_model
 from flightmart.llm.personal_data import KINDS, find_personal_data
@@ -85,8 +85,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share three quarters of their five-word shingles, directly or through others."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """Group the documents that share three quarters of their five-word shingles, and count each one's direct links."""
+    return groups_with_link_counts(read_table(spark, data_dir, "documents"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,5 +81,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    found = by_id(queries.near_duplicates(spark, sample_dir), "n_shingles", "component_id")
-    assert found == brute_force(sample_texts(sample_dir))
+    found, texts = queries.near_duplicates(spark, sample_dir), sample_texts(sample_dir)
+    assert by_id(found, "n_shingles", "component_id") == brute_force(texts)
+    degrees = Counter(end for link in sets_and_links(texts)[1] for end in link)
+    assert by_id(found, "n_links") == {doc_id: degrees[doc_id] for doc_id in texts} and degrees

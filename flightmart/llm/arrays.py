@@ -3,7 +3,7 @@
 A ragged array is a flat array of values plus ``offsets``: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
+_CACHED_VECTORS = 1 << 12
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -73,6 +74,27 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return portions(sizes.fill_null(0).to_numpy(), limit)
 
 
+def vector_adder(picks: np.ndarray, offsets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function of some vectors that adds up, for each row of the ragged array ``picks``, those that it numbers.
+
+    Rows of one size are added up together, few enough at a time to stay in the processor's cache.
+    """
+    order = np.argsort(np.diff(offsets), kind="stable")
+    sizes, starts, places = np.diff(offsets)[order], offsets[order], np.argsort(order)
+    bounds = pairwise(run_offsets(sizes, offsets_of(sizes)[:-1] // _CACHED_VECTORS).tolist())
+    groups = [(first, end, picks.take(starts[first:end] + np.arange(sizes[first])[:, None])) for first, end in bounds]
+
+    def add(vectors: np.ndarray) -> np.ndarray:
+        sums = np.empty((len(sizes), vectors.shape[1]), vectors.dtype)
+        ones = np.ones(sizes.max(initial=0), vectors.dtype)
+        for first, end, picked in groups:
+            target = sums[first:end].ravel()
+            np.dot(ones[: len(picked)], vectors.take(picked, axis=0).reshape(len(picked), len(target)), out=target)
+        return sums.take(places, axis=0)
+
+    return add
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers, with the constants of SplitMix64."""
     mixed = values.astype(np.uint64)

@@ -2,7 +2,8 @@
 
 Every passage of every document is projected into a latent space (:mod:`flightmart.llm.latent`) and compared by
 cosine with the items' passages. The same task then checks each candidate on the words themselves, so the corpus
-is never shuffled. The benchmark is sent to the executors in blocks of bounded size, one scan of the corpus each.
+is never shuffled. The benchmark is sent to the executors in blocks of bounded size. Each takes two scans of the
+corpus, one to fit its space and one to search.
 A brief quotation is too small a part of a passage to show in its cosine, so runs of words are also looked up by hash.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import slices
 from flightmart.llm.latent import HALF, LatentSpace, Passages, count_terms, fit_latent_space, split_words, terms_of
-from flightmart.llm.tables import hashed_share, keeping_only_result, stored, valid_text
+from flightmart.llm.tables import keeping_only_result, stored, valid_text
 from flightmart.llm.tasks import Columns, map_batches
 from flightmart.operators.reshape import union_all
 
@@ -34,8 +35,8 @@ _PASSAGES_PER_PRODUCT = 2048
 class Settings:
     """How items are searched for, and what counts as a find.
 
-    The space has ``rank`` dimensions. It is fitted on ``block_bytes`` of the benchmark and about ``sample_passages``
-    of the corpus; term weights come from all documents. A candidate has a passage with ``min_cosine``.
+    The space has ``rank`` dimensions. It is fitted on ``block_bytes`` of the benchmark and on every passage of
+    the corpus; term weights also come from all documents. A candidate has a passage with ``min_cosine``.
 
     Overlap is the longest common subsequence of words, as a share of the item, or of 64 words of a longer one.
     A copy has ``copy_overlap``, or ``copy_words`` words in order, or, whatever its cosine, ``run_words`` in a row.
@@ -48,7 +49,6 @@ class Settings:
 
     rank: int = 128
     block_bytes: int = 1 << 18
-    sample_passages: int = 10_000
     min_cosine: float = 0.4
     copy_overlap: float = 0.8
     copy_words: int = 28
@@ -74,9 +74,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Settings
     blocks = size // settings.block_bytes + 1
 
     counts = count_terms(texts)
-    sample = stored(texts.where(hashed_share("doc_id", F.lit(1)) * counts[0] < settings.sample_passages).select("text"))
     found = union_all(
-        _search_block(texts, wordings.where(F.pmod("wording", F.lit(blocks)) == block), sample, counts, settings)
+        _search_block(texts, wordings.where(F.pmod("wording", F.lit(blocks)) == block), counts, settings)
         for block in range(blocks)
     )
     kind = F.when(F.bool_or("copied"), "copy").otherwise("paraphrase").alias("kind")
@@ -101,16 +100,14 @@ def common_subsequence_length(first: list[int], second: list[int]) -> int:
     return len(first) - (row & everything).bit_count()
 
 
-def _search_block(
-    texts: DataFrame, block: DataFrame, sample: DataFrame, counts: np.ndarray, settings: Settings
-) -> DataFrame:
+def _search_block(texts: DataFrame, block: DataFrame, counts: np.ndarray, settings: Settings) -> DataFrame:
     items = block.toArrow()
     passages = Passages(items["text"])
     common = np.argpartition(counts, -_COMMON_TERMS)[-_COMMON_TERMS:]
     terms = np.union1d(passages.halves, common[counts[common] > 0])
-    # The sample teaches which words go together. All of it weighs as much as the items, which it would else drown.
-    weight = len(passages.rows) / max(len(passages.rows), min(counts[0], settings.sample_passages), 1)
-    weighted = block.select("text", F.lit(1.0).alias("weight")).union(sample.withColumn("weight", F.lit(weight)))
+    # The corpus teaches which words go together. All of it weighs as much as the items, which it would else drown.
+    weight = len(passages.rows) / max(len(passages.rows), counts[0], 1)
+    weighted = block.select("text", F.lit(1.0).alias("weight")).union(texts.select("text", F.lit(weight)))
     space = fit_latent_space(weighted, terms, counts, settings.rank)
     prepared = _Index(items, passages, space, counts, settings)
     if prepared.unsearched:

@@ -11,14 +11,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from flightmart.llm.arrays import hash_words, mix, offsets_of, positions_in, raw_bytes, slices
-from flightmart.llm.tasks import sum_arrays
+from flightmart.llm.arrays import as_binaries, hash_words, mix, offsets_of, positions_in, raw_bytes, slices, vector_adder
+from flightmart.llm.tables import stored
+from flightmart.llm.tasks import Columns, map_batches, sum_arrays
+from flightmart.sources.scratch import short_lived_scratch
 
 HALF = 16
 
 _TERM_BITS = 20
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
+_SLICE_BYTES = 1 << 19
+_CACHED_DIMENSIONS = 48
+_HALVES_PER_TASK = 1 << 21
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # Quotes, dashes, spaces and signs: the first UTF-8 byte of U+0080-00BF, then the general and the East Asian ranges.
 _LATIN_SIGNS = 0xC2
@@ -30,13 +35,14 @@ class Passages:
     """The passages of some texts. Passage ``i`` begins at word ``starts[i]`` of text ``rows[i]``.
 
     ``halves`` has a row of terms (hashed words) for each half, with 0 for padding and for repeats within it.
+    ``half_offsets`` parts those rows by text.
     """
 
     def __init__(self, texts: pa.Array) -> None:
         self._words, self._offsets = split_words(texts)
         lengths = np.diff(self._offsets)
         counts = np.where(lengths > 0, np.maximum(-(-lengths // HALF), 2), 0)
-        bounds = offsets_of(counts)
+        self.half_offsets = bounds = offsets_of(counts)
         terms = np.zeros(bounds[-1] * HALF, np.int32)
         terms[positions_in(bounds[:-1] * HALF, lengths)] = terms_of(self._words)
         self.halves = np.sort(terms.reshape(-1, HALF))
@@ -116,27 +122,34 @@ def count_terms(texts: DataFrame) -> np.ndarray:
 
 
 def fit_latent_space(texts: DataFrame, terms: np.ndarray, counts: np.ndarray, rank: int) -> LatentSpace:
-    """The leading right singular vectors of the TF-IDF matrix A, over ``terms``, of the passages of ``text``.
+    """The leading right singular vectors of the TF-IDF matrix A, over ``terms``, of all passages of ``text``.
 
-    Each passage has the squared length ``weight``. A is never held anywhere: every step is one job that sums
-    A'AQ over the tasks, and only that terms-by-rank product is collected, to be orthogonalised.
+    Each passage has the squared length ``weight``. The texts are read once, and A lies sparse in scratch space during
+    the fit. Every step is one job that sums A'AQ over the tasks, and only that terms-by-rank product is collected,
+    to be orthogonalised.
     """
+    context = texts.sparkSession.sparkContext
     terms = np.union1d(terms, [0])
-    row_of_term = np.zeros(1 << _TERM_BITS, np.int32)
+    row_of_term = np.zeros(1 << _TERM_BITS, np.min_scalar_type(len(terms)))
     row_of_term[terms] = np.arange(len(terms))
     idf = np.where(terms > 0, 1 + np.log((1 + counts[0]) / (1 + counts[terms])), 0)
 
-    def gram_times(directions: np.ndarray) -> np.ndarray:
-        shared = texts.sparkSession.sparkContext.broadcast((row_of_term, idf, directions.astype(np.float32)))
+    def gram_times(matrix: DataFrame, directions: np.ndarray) -> np.ndarray:
+        shared = context.broadcast((row_of_term.dtype, (idf[:, None] * directions).astype(np.float32)))
         try:
-            return sum_arrays(texts, lambda batch: _gram_products(batch, *shared.value), directions.shape)
+            sums = sum_arrays(matrix, lambda batch: _gram_products(batch, *shared.value), directions.shape)
+            return idf[:, None] * sums
         finally:
             shared.unpersist()
 
+    # Every task hands on a whole product however little it reads, so each is given a large part of the matrix.
+    tasks = max(context.defaultParallelism, int(counts[0]) // _HALVES_PER_TASK)
     product = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING))
-    for _ in range(1 + _POWER_STEPS):
-        directions = np.linalg.qr(product).Q
-        product = gram_times(directions)
+    with short_lived_scratch():
+        matrix = _stored_matrix(texts, row_of_term, idf).coalesce(tasks)
+        for _ in range(1 + _POWER_STEPS):
+            directions = np.linalg.qr(product).Q
+            product = gram_times(matrix, directions)
     squares, rotation = np.linalg.eigh(directions.T @ product)
     leading = rotation[:, squares > 1e-6 * squares.max()][:, -rank:]
     return LatentSpace(row_of_term, (idf[:, None] * (directions @ leading)).astype(np.float32))
@@ -146,16 +159,47 @@ def _within(code_points: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarra
     return np.logical_or.reduce([(first <= code_points) & (code_points <= last) for first, last in ranges])
 
 
-def _gram_products(
-    batch: pa.RecordBatch, row_of_term: np.ndarray, idf: np.ndarray, directions: np.ndarray
-) -> Iterator[np.ndarray]:
-    space = LatentSpace(row_of_term, idf[:, None].astype(np.float32) * directions)
-    for part in slices(batch["text"]):
+def _stored_matrix(texts: DataFrame, row_of_term: np.ndarray, idf: np.ndarray) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast((row_of_term, idf**2))
+    schema = "columns binary, scales binary"
+    try:
+        return stored(map_batches(texts, lambda batch: _matrix_rows(batch, *shared.value), schema))
+    finally:
+        shared.unpersist()
+
+
+def _matrix_rows(batch: pa.RecordBatch, row_of_term: np.ndarray, squares: np.ndarray) -> Iterator[Columns]:
+    """For each half of a text, its columns of A, and the weight over the squared length of the passage it begins."""
+    for part in slices(batch["text"], _SLICE_BYTES):
         passages = Passages(batch["text"][part])
-        columns = row_of_term[np.hstack([passages.halves[passages.first_halves + step] for step in (0, 1)])]
-        entries = idf[columns]
-        weights = batch["weight"][part].to_numpy()[passages.rows] / np.maximum((entries**2).sum(axis=1), 1)
-        rows, places = np.nonzero(columns)
-        columns, entries = columns[rows, places], entries[rows, places] * weights[rows]
-        latent = space.project(passages).T
-        yield np.column_stack([np.bincount(columns, entries * dimension[rows], len(idf)) for dimension in latent])
+        columns, firsts = row_of_term.take(passages.halves), passages.first_halves
+        lengths, weights = squares.take(columns).sum(axis=1), batch["weight"][part].to_numpy()
+        scales = np.zeros(len(columns), np.float32)
+        scales[firsts] = weights[passages.rows] / np.maximum(lengths[firsts] + lengths[firsts + 1], 1)
+        bounds = passages.half_offsets
+        yield {"columns": as_binaries(columns.ravel(), bounds * HALF), "scales": as_binaries(scales, bounds)}
+
+
+def _gram_products(batch: pa.RecordBatch, column_type: np.dtype, basis: np.ndarray) -> Iterator[np.ndarray]:
+    """For each term, the scaled latent vectors of the passages that hold it, added up.
+
+    The last half of a text has the scale 0, so no passage reaches into the next text.
+    """
+    bands = [basis[:, at : at + _CACHED_DIMENSIONS].copy() for at in range(0, basis.shape[1], _CACHED_DIMENSIONS)]
+    for part in slices(batch["columns"], _SLICE_BYTES):
+        columns = raw_bytes(batch["columns"][part])[0].view(column_type)
+        scales = raw_bytes(batch["scales"][part])[0].view(np.float32)
+        places = np.flatnonzero(columns)
+        halves, columns = places // HALF, columns[places]
+        by_term = np.argsort(columns, kind="stable")
+        add_by_half = vector_adder(columns.astype(np.intp), offsets_of(np.bincount(halves, minlength=len(scales))))
+        add_by_term = vector_adder(halves[by_term], offsets_of(np.bincount(columns, minlength=len(basis))))
+        factors, products = np.repeat(scales[:-1, None], _CACHED_DIMENSIONS, axis=1), []
+        for band in bands:
+            vectors = add_by_half(band)
+            passages = vectors[:-1] + vectors[1:]
+            passages *= factors[:, : band.shape[1]]
+            vectors[:1], vectors[1:] = 0, passages
+            vectors[:-1] += passages
+            products.append(add_by_term(vectors))
+        yield np.hstack(products)

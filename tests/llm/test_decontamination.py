@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from flightmart.llm import queries
+from flightmart.llm.arrays import offsets_of, vector_adder
 from flightmart.llm.decontamination import Settings, common_subsequence_length, decontaminate, find_contamination
 from flightmart.llm.latent import Passages, count_terms, fit_latent_space, split_words
 from tests.compare import rows
@@ -41,6 +42,13 @@ def test_words_are_runs_of_letters_or_single_ideographs(texts):
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
+@given(st.lists(st.lists(st.integers(0, 5))), st.sampled_from([1, 300]))
+def test_vectors_are_summed_for_rows_of_any_size(picks, repeats):
+    vectors, picks = np.arange(18.0).reshape(6, 3) ** 2, [own * repeats for own in picks]
+    add = vector_adder(np.array(sum(picks, []), int), offsets_of(np.array(list(map(len, picks)), int)))
+    assert add(vectors).tolist() == [vectors[own].sum(axis=0).tolist() for own in picks]
+
+
 def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     texts = [prose(16, seed % 12) + " " + prose(3, seed) for seed in range(150)]
     docs, passages = documents(spark, texts).selectExpr("text", "1D AS weight"), Passages(pa.array(texts))
@@ -53,6 +61,31 @@ def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     assert 0.99 * best < kept < 1.001 * best
 
 
+def test_cosines_are_those_of_the_exact_svd_of_a_whole_large_corpus(spark, small_batches):
+    """The words are made up for the test, and so few that the randomised SVD is exact."""
+    chance, vocabulary = random.Random(0), [f"w{number}" for number in range(18)]
+    item = " ".join(vocabulary[:13])
+    texts = [f"{item} {' '.join(chance.choices(vocabulary[13:], k=count))}" for count in range(1, 11)]
+    texts += [" ".join(chance.choices(chance.sample(vocabulary, 4), k=chance.randint(0, 8000))) for _ in range(200)]
+    corpus, known = Passages(pa.array(texts)), Passages(pa.array([item]))
+    terms = np.unique(corpus.halves)[1:]
+    idf = 1 + np.log((1 + len(corpus.halves)) / (1 + np.bincount(corpus.halves.ravel())[terms]))
+
+    def tf_idf(passages):
+        halves = (passages.halves[:, :, None] == terms).sum(axis=1) * idf
+        return halves[passages.first_halves[:, None] + np.arange(2)]
+
+    pairs = np.vstack([tf_idf(known), tf_idf(corpus)])
+    matrix = pairs.sum(axis=1)
+    weighted = matrix / np.linalg.norm(pairs, axis=(1, 2))[:, None]
+    weighted[1:] /= np.sqrt(len(corpus.halves))
+    vectors = matrix[:11] @ np.linalg.svd(weighted, full_matrices=False).Vh[:4].T
+    lengths = np.linalg.norm(vectors, axis=1)
+    cosines = vectors[1:] @ vectors[0] / lengths[0] / np.maximum(lengths[1:], lengths[0])
+    found = find_contamination(documents(spark, [*texts, None, ""]), benchmark_of(spark, [item]), Settings(rank=4))
+    assert by_id(found, "cosine") == pytest.approx(dict(enumerate(cosines)), abs=1e-4)
+
+
 def test_recall_of_planted_copies_and_paraphrases(spark, sample_dir):
     """Items and hosts are cut from the generated prose, so that both have its word frequencies."""
     chance = random.Random(0)

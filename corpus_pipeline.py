@@ -30,7 +30,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy or reword an item of the benchmark. Null and empty texts stay."""
+    """Drop the documents that copy or reword an item of the benchmark. Null and empty texts stay.
+
+    The search learns its term weights and its latent space from every document that reaches this stage.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -11,7 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from flightmart.llm.arrays import as_binaries, hash_words, mix, offsets_of, positions_in, raw_bytes, slices, vector_adder
+from flightmart.llm.arrays import (
+    as_binaries,
+    hash_words,
+    mix,
+    offsets_of,
+    positions_in,
+    raw_bytes,
+    slices,
+    vector_adder,
+)
 from flightmart.llm.tables import stored
 from flightmart.llm.tasks import Columns, map_batches, sum_arrays
 from flightmart.sources.scratch import short_lived_scratch

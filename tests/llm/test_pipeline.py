@@ -1,5 +1,6 @@
 """Every stage's decision reaches the token ids. The e-mail address is made up for the test."""
 
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,5 +30,15 @@ def test_only_clean_first_copies_come_through_with_their_addresses_masked(spark,
     assert by_id(decoded, "decoded_text", "round_trip") == {doc_id: (text, True) for doc_id, text in enumerate(kept)}
 
 
+def test_faint_leaks_are_dropped_when_one_document_holds_most_of_the_corpus(spark, tmp_path):
+    """The words are made up for the test. The leaks stand out only in a space that has learned the long document."""
+    items = [[f"i{item}w{place}" for place in range(16)] for item in range(30)]
+    leaks = [" ".join([*item[:9], *(f"d{n}w{place}" for place in range(23))]) for n, item in enumerate(items)]
+    long = " ".join(random.Random(0).choices([f"w{number}" for number in range(1000)], k=800_000))
+    pq.write_table(pa.table({"item_id": range(30), "text": list(map(" ".join, items))}), tmp_path / "benchmark.parquet")
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, documents(spark, [long, *leaks]), str(tmp_path))
+    assert by_id(kept, "text") == {0: long}
+
+
 def test_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
